@@ -45,22 +45,21 @@ def ranked(rows: DataFrame, name: str, *order_by: Column | str, group_by: Sequen
 def count_by_reports(rows: DataFrame, reports: Mapping[str, Sequence[str]], weight: str | None = None) -> DataFrame:
     """Many counts in one pass over a table or stream, as rows of ``report, key_1, key_2, event_count``.
 
-    ``reports`` names one or two key columns for each report, and no two reports have the same columns. Keys are
-    given as text, and null is a key like any other.
+    ``reports`` names one or two key columns for each report. Keys are given as text, and null is a key like any other.
     """
-    columns = list(dict.fromkeys(column for keys in reports.values() for column in keys))
-    counts = rows.groupingSets([list(keys) for keys in reports.values()], *columns).agg(
-        F.grouping_id().alias("_grouping"), F.sum(row_weight(weight)).alias("event_count")
-    )
-
-    def label(report: str, keys: Sequence[str]) -> Column:
-        grouping = sum(2**bit for bit, column in enumerate(reversed(columns)) if column not in keys)
-        key_1, key_2 = F.col(keys[0]), F.col(keys[1]) if len(keys) > 1 else F.lit(None)
-        names = {"report": F.lit(report), "key_1": key_1.cast("string"), "key_2": key_2.cast("string")}
-        return F.when(F.col("_grouping") == grouping, F.struct(*[value.alias(name) for name, value in names.items()]))
 
-    labelled = counts.withColumn("_label", F.coalesce(*[label(report, keys) for report, keys in reports.items()]))
-    return labelled.select("_label.*", "event_count")
+    def entry(report: str, first: str, second: str | None = None) -> Column:
+        key_1, key_2 = F.col(first), F.col(second) if second else F.lit(None)
+        return F.struct(
+            F.lit(report).alias("report"), key_1.cast("string").alias("key_1"), key_2.cast("string").alias("key_2")
+        )
+
+    entries = F.inline(F.array(*[entry(report, *keys) for report, keys in reports.items()]))
+    return (
+        rows.select(entries, row_weight(weight).alias("event_count"))
+        .groupBy("report", "key_1", "key_2")
+        .agg(F.sum("event_count").alias("event_count"))
+    )
 
 
 def without_null_keys(counts: DataFrame, reports: Mapping[str, Sequence[str]]) -> DataFrame:
