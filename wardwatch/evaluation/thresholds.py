@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.evaluation.metrics import finite_scores
 from wardwatch.operators.lookup import attach
-from wardwatch.operators.quantiles import SKETCH_ACCURACY, summarise_numbers
+from wardwatch.operators.quantiles import SKETCH_ACCURACY, exact_quantile
 from wardwatch.session import settle
 
 ALARM_SHARE = 0.95
@@ -16,8 +16,8 @@ ALARM_SHARE = 0.95
 def above_percentile(scores: DataFrame, share: float = ALARM_SHARE) -> DataFrame:
     """The cases that score strictly above their version's exact percentile, with that ``threshold``."""
     cases = finite_scores(scores).select("model_version", "case_id", "score")
-    summary = summarise_numbers(cases, "model_version", "score", {"threshold": share}, "case_id")
-    thresholds = settle(summary.select("model_version", "threshold"))
+    quantiles = exact_quantile(cases, "model_version", "score", share, "case_id")
+    thresholds = settle(quantiles.withColumnRenamed("quantile", "threshold"))
     return attach(cases, thresholds, ["model_version"], "case_id").where(F.col("score") > F.col("threshold"))
 
 

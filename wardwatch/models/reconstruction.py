@@ -17,7 +17,7 @@ from wardwatch.features.splits import part, with_split
 from wardwatch.models.inputs import fit_inputs, spread_for_training, vocabularies
 from wardwatch.models.scoring import Trained
 from wardwatch.operators.counting import without_nulls
-from wardwatch.operators.quantiles import summarise_numbers
+from wardwatch.operators.quantiles import exact_quantile
 from wardwatch.schema import CATEGORY_COLUMNS
 from wardwatch.session import settle
 
@@ -60,8 +60,8 @@ def train_reconstruction(history: DataFrame, size: int = 32, alarm_share: float
     model = Pipeline(stages=[*inputs.stages, *compression]).fit(train)
 
     errors = settle(with_rebuild_error(model, rows).select("row_no", "split_name", "is_anomaly", "rebuild_error"))
-    summary = summarise_numbers(part(errors, "test"), "split_name", "rebuild_error", {"alarm": alarm_share}, "row_no")
-    threshold = summary.agg(F.max("alarm")).first()[0]
+    alarm = exact_quantile(part(errors, "test"), "split_name", "rebuild_error", alarm_share, "row_no")
+    threshold = alarm.agg(F.max("quantile")).first()[0]
     judged = errors.withColumn("threshold", F.lit(threshold).cast("double")).withColumn(
         "prediction", F.when(F.col("rebuild_error") > F.col("threshold"), 1).otherwise(0)
     )

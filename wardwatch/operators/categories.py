@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.operators.counting import ranked, row_weight, stack_columns
-from wardwatch.operators.lookup import attach
+from wardwatch.operators.lookup import attach, fits_broadcast
 from wardwatch.session import settle
 
 
@@ -47,7 +47,8 @@ def dictionary_sizes(dictionary: DataFrame, columns: Sequence[str]) -> dict[str,
 
 def with_codes(rows: DataFrame, dictionary: DataFrame, code_names: Mapping[str, str], row_key: str) -> DataFrame:
     """Add each column's code under its name in ``code_names``; null for null and for values not in the dictionary."""
+    small = fits_broadcast(dictionary)
     for column, code_name in code_names.items():
-        codes = dictionary.where(F.col("column_name") == column)
-        rows = attach(rows, codes.select(F.col("value").alias(column), F.col("code").alias(code_name)), [column], row_key)
+        codes = dictionary.where(F.col("column_name") == column).select("value", "code").toDF(column, code_name)
+        rows = attach(rows, codes, [column], row_key, small)
     return rows

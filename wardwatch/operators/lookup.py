@@ -1,4 +1,9 @@
-"""Left joins from a large table to a table with one row per key, whatever the size of either."""
+"""Joins between a large table and a table with one row per key, whatever the size of either.
+
+A lookup that is measured to be small is broadcast. A larger one is joined by shuffle, with the rows of hot keys spread
+over many tasks by ``row_key``. Measuring reads the lookup, so settle it first if it is costly to compute. A null key
+matches a null key.
+"""
 
 from collections.abc import Sequence
 
@@ -6,45 +11,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 100_000
 HOT_KEY_SAMPLES = 100
 MAX_HOT_KEYS = 4_096
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of flat columns measures at most ``BROADCAST_BYTES``."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = sum(texts, F.lit(16 * len(table.columns)).cast("bigint"))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str) -> DataFrame:
-    """Add the columns of ``lookup`` to ``rows``, null where no key matches. A null key matches a null key.
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str, small: bool | None = None) -> DataFrame:
+    """Add the columns of ``lookup`` to ``rows``, null where no key matches.
 
-    A lookup that is measured to be small is broadcast. A larger one is joined by shuffle, with the rows of hot keys
-    spread over many tasks by ``row_key``. Measuring reads the lookup, so settle it first if it is costly to compute.
+    A caller that has measured the lookup with :func:`fits_broadcast` passes the answer as ``small``.
     """
-    if fits_broadcast(lookup):
-        return _left_join(rows, lookup, on, "broadcast")
-    return _salted_join(rows, lookup, on, row_key)
+    if fits_broadcast(lookup) if small is None else small:
+        return _join(rows, F.broadcast(lookup), on, "left")
+    return _salted_join(rows, lookup, on, row_key, "left")
+
+
+def attach_or_add(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str) -> DataFrame:
+    """Like :func:`attach`, but a lookup row that matches nothing becomes a new row, null in the other columns."""
+    if not fits_broadcast(lookup):
+        return _salted_join(rows, lookup, on, row_key, "full")
+    found = _join(rows.select(*on), F.broadcast(lookup), on, "left_semi").distinct()
+    new = _join(lookup, F.broadcast(found), on, "left_anti")
+    return attach(rows, lookup, on, row_key, small=True).unionByName(new, allowMissingColumns=True)
 
 
-def _left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], strategy: str) -> DataFrame:
-    twins = {key: f"_lookup_{key}" for key in on}
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_right_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(lookup.withColumnsRenamed(twins).hint(strategy), matches, "left").drop(*twins.values())
+    joined = left.join(right.withColumnsRenamed(twins), matches, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return joined.drop(*twins.values())
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str, how: str) -> DataFrame:
     """Split each of the hottest keys into parts of about ``HOT_KEY_ROWS`` rows and copy its lookup row to all parts.
 
     A key that doesn't make the list holds less than one ``MAX_HOT_KEYS``-th of the rows and is joined unsplit.
     """
-    key_hash = F.xxhash64(*on)
+    key = F.struct(*on)
     stride = max(1, HOT_KEY_ROWS // HOT_KEY_SAMPLES)
     hot_keys = (
         rows.where(F.xxhash64(F.lit("sample"), row_key) % stride == 0)
-        .groupBy(key_hash.alias("_hot_key"))
+        .groupBy(key.alias("_hot_key"))
         .agg(F.ceil(F.count("*") * stride / HOT_KEY_ROWS).alias("_parts"))
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_hot_key")
@@ -52,9 +68,24 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key:
     )
 
     def with_parts(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+        return frame.join(F.broadcast(hot_keys), key == F.col("_hot_key"), "left")
 
     parts = F.coalesce("_parts", F.lit(1))
-    spread = with_parts(rows).select(*rows.columns, F.pmod(F.xxhash64(row_key), parts).alias("_salt"))
-    copied = with_parts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt"))
-    return _left_join(spread, copied, [*on, "_salt"], "merge").drop("_salt")
+    # The hash comes first among the join keys, so that sorting seldom has to compare texts.
+    salted_hash = F.xxhash64("_salt", *on).alias("_hash")
+    spread = (
+        with_parts(rows)
+        .withColumn("_salt", F.pmod(F.xxhash64(row_key), parts))
+        .select(*rows.columns, salted_hash, F.lit(True).alias("_is_row"))
+    )
+    copied = (
+        with_parts(lookup)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(*lookup.columns, salted_hash, (parts == 1).alias("_is_only_copy"))
+    )
+    # A hot key has rows, so a copy of its lookup row that met none of them is no new key.
+    return (
+        _join(spread, copied.hint("merge"), ["_hash", *on], how)
+        .where(F.col("_is_row") | F.col("_is_only_copy"))
+        .drop("_hash", "_is_row", "_is_only_copy")
+    )

@@ -1,8 +1,8 @@
 """Window functions for groups of any size.
 
-A plain window sorts each group in one task, which fails for a hot key or for an order over a whole table. Here the
-order is cut into slices of about equal size. The window runs inside each slice, and what a slice needs from the
-slices before it (a total, a maximum, a last row) comes from a summary with one row per group and slice.
+A plain window sorts each group in one task, which fails for a hot key or for an order over a whole table. Here a few
+sampled rows cut the order into slices of about equal size, and the window runs inside each slice. The cuts only decide
+how the work is divided, never the result, and the rows are still shuffled just once.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,36 +13,45 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS = 1_000
 TARGET_SLICE_ROWS = 2_000_000
 MAX_SLICES = 32_768
+SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 16
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _slice_number(rows: DataFrame, key: Column) -> Column | None:
-    """An expression that never falls as ``key`` rises and takes each value about equally often.
+def _cut_levels(keys: DataFrame) -> list[Column]:
+    """Constant lists of real keys: the median, then the two quartiles, the four odd octiles and so on.
 
-    The cut points are at most ``MAX_SLICES`` keys from a hash sample. They only decide how the work is divided, never
-    the result. There is no expression if the rows are few enough for one slice.
+    Together they hold fewer than ``MAX_SLICES`` keys. There are none if the rows are few enough for one slice.
     """
-    row_count = rows.count()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(4 * tasks, row_count // TARGET_SLICE_ROWS), row_count // MIN_SLICE_ROWS, MAX_SLICES)
-    if slices < 2:
-        return None
-    stride = max(1, row_count // (slices * SAMPLES_PER_SLICE))
-    per_slice = max(1, row_count // (slices * stride))
-    sample = rows.select(key.alias("key")).where(F.xxhash64("key") % stride == 0)
-    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % per_slice == 0)
-    cut_text, cut_count = sample.agg(F.to_json(spaced, _EXACT_TIMES), F.array_size(spaced)).first()
-    cuts = F.from_json(F.lit(cut_text), f"array<{sample.schema['key'].dataType.simpleString()}>", _EXACT_TIMES)
-    steps = F.lit([2**power for power in reversed(range(max(1, cut_count.bit_length())))])
-
-    def cuts_reached(value: Column) -> Column:
-        return F.aggregate(
-            steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= value, at + step).otherwise(at)
-        )
-
-    return F.transform(F.array(key), cuts_reached)[0]
+    row_count = keys.count()
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(SLICES_PER_TASK * tasks, row_count // TARGET_SLICE_ROWS)
+    depth = min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES).bit_length() - 1
+    if depth < 1:
+        return []
+    stride = max(1, row_count // (2**depth * SAMPLES_PER_SLICE))
+    sample = keys.where(F.xxhash64("_key") % stride == 0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+
+    def odd_fractions(parts: int) -> Column:
+        numerators = F.sequence(F.lit(1), F.lit(parts), F.lit(2))
+        cuts = F.transform(numerators, lambda odd: F.get("keys", (odd / parts * F.array_size("keys")).cast("int")))
+        return F.to_json(cuts, _EXACT_TIMES)
+
+    sampled, *levels = sample.select(F.array_size("keys"), *[odd_fractions(2 << n) for n in range(depth)]).first()
+    list_type = sample.schema["keys"].dataType
+    return [F.from_json(F.lit(cuts), list_type, _EXACT_TIMES) for n, cuts in enumerate(levels) if 2 << n <= sampled]
+
+
+def _with_slices(rows: DataFrame, levels: Sequence[Column]) -> DataFrame:
+    """Add each row's ``_slice``, by binary search, and whether it ``_is_cut``: the row with which its slice begins."""
+    key, at = F.col("_key"), F.col("_slice")
+    rows = rows.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
+    for level in levels:
+        cut = F.get(level, at)
+        went_right = F.when(cut <= key, 1).otherwise(0)
+        rows = rows.withColumns({"_slice": 2 * at + went_right, "_is_cut": F.col("_is_cut") | (cut == key)})
+    return rows.drop("_key")
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -53,15 +62,17 @@ class Ordered:
     """The rows of a frame in ascending order within groups. Each method returns the frame with one more column.
 
     No two rows of a group may be equal in ``order_by``. Null is a group like any other and sorts first. The frame
-    is read several times, so settle it first if it is costly to compute.
+    is read several times, so settle it first if it is costly to compute or may change in between.
     """
 
     def __init__(self, rows: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str] = ()):
         self._rows = rows
         self._groups = list(group_by)
-        self._order = [F.col(term) if isinstance(term, str) else term for term in order_by]
-        terms = [F.xxhash64(*group_by), *self._order] if group_by else self._order
-        self._slice = _slice_number(rows, F.struct(*[term.alias(f"term_{n}") for n, term in enumerate(terms)]))
+        self._order = list(order_by)
+        terms = [F.col(term) if isinstance(term, str) else term for term in (*group_by, *order_by)]
+        keyed = rows.withColumn("_key", F.struct(*[term.alias(f"term_{n}") for n, term in enumerate(terms)]))
+        levels = _cut_levels(keyed.select("_key"))
+        self._sliced = _with_slices(keyed, levels) if levels else None
 
     def with_position(self, name: str, first: int = 1) -> DataFrame:
         """Number the rows of each group from ``first``."""
@@ -69,62 +80,53 @@ class Ordered:
 
     def with_sum_before(self, name: str, value: Column) -> DataFrame:
         """The sum of ``value`` over the group's earlier rows; 0 for the first."""
-        return self._across_slices(
-            name,
-            value,
-            look=lambda column, window: F.coalesce(F.sum(column).over(_earlier_rows(window)), F.lit(0)),
-            summarise=F.sum,
-            merge=lambda inside, carried: inside + carried,
-        )
+        return self._running(name, value, F.sum, lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried))
 
     def with_max_before(self, name: str, value: Column) -> DataFrame:
         """The greatest ``value`` among the group's earlier rows; null for the first."""
-        return self._across_slices(
-            name,
-            value,
-            look=lambda column, window: F.max(column).over(_earlier_rows(window)),
-            summarise=F.max,
-            merge=F.greatest,
-        )
+        return self._running(name, value, F.max, F.greatest)
 
     def with_previous(self, name: str, *columns: str) -> DataFrame:
         """A struct of ``columns`` from the group's previous row; null for the first."""
-        return self._with_neighbour(name, columns, F.lag, F.max_by)
+        return self._with_neighbour(name, F.lag(F.struct(*columns)), looks_back=True)
 
     def with_next(self, name: str, *columns: str) -> DataFrame:
         """A struct of ``columns`` from the group's next row; null for the last."""
-        return self._with_neighbour(name, columns, F.lead, F.min_by)
-
-    def _with_neighbour(self, name: str, columns: Sequence[str], shift: Callable, outermost: Callable) -> DataFrame:
-        return self._across_slices(
-            name,
-            F.struct(*columns),
-            look=lambda column, window: shift(column).over(window),
-            summarise=lambda column: outermost(column, F.struct(*self._order)),
-            merge=F.coalesce,
+        return self._with_neighbour(name, F.lead(F.struct(*columns)), looks_back=False)
+
+    def _window(self, *more_keys: str) -> WindowSpec:
+        return Window.partitionBy(*more_keys, *self._groups).orderBy(*self._order)
+
+    def _with_neighbour(self, name: str, shifted: Column, looks_back: bool) -> DataFrame:
+        """A cut row goes to both slices that it separates, and is kept in the one that holds its neighbour."""
+        if self._sliced is None:
+            return self._rows.withColumn(name, shifted.over(self._window()))
+        is_cut, steps_back = F.col("_is_cut"), F.col("_steps_back")
+        return (
+            self._sliced.withColumn("_steps_back", F.explode(F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+            .withColumn("_slice", F.col("_slice") - steps_back)
+            .withColumn(name, shifted.over(self._window("_slice")))
+            .where(~is_cut | (steps_back == int(looks_back)))
+            .select(*self._rows.columns, name)
         )
 
-    def _across_slices(
-        self,
-        name: str,
-        value: Column,
-        look: Callable[[Column, WindowSpec], Column],
-        summarise: Callable[[Column], Column],
-        merge: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Apply ``look`` to the rows of each slice and again to the slices' summaries, and merge the two."""
-        if self._slice is None:
-            return self._rows.withColumn(name, look(value, Window.partitionBy(*self._groups).orderBy(*self._order)))
-        # Window and join share one struct key: the rows are shuffled once, and null groups still match.
-        rows = self._rows.withColumn("_part", F.struct(*self._groups, self._slice.alias("_slice")))
-        over_slices = Window.partitionBy(*[f"_part.{group}" for group in self._groups]).orderBy("_part._slice")
+    def _running(self, name: str, value: Column, aggregate: Callable, merge: Callable) -> DataFrame:
+        """Merge the aggregate over a slice's earlier rows with that over the group's earlier slices."""
+        if self._sliced is None:
+            return self._rows.withColumn(name, merge(aggregate(value).over(_earlier_rows(self._window())), F.lit(None)))
+        # Passing through ``explode`` keeps the optimizer from expanding the join key into the whole binary search.
+        rows = self._sliced.withColumn("_slice", F.explode(F.array("_slice")))
+        part = F.struct("_slice", *self._groups)
+        earlier_slices = _earlier_rows(Window.partitionBy(*self._groups).orderBy("_slice"))
+        # Only a group that a cut runs through has anything to carry over, so there is at most one row per slice.
         carried = (
-            rows.groupBy("_part")
-            .agg(summarise(value).alias("_summary"))
-            .select("_part", look(F.col("_summary"), over_slices).alias("_carried"))
+            rows.groupBy("_slice", *self._groups)
+            .agg(aggregate(value).alias("_total"))
+            .select(part.alias("_part"), aggregate("_total").over(earlier_slices).alias("_carried"))
+            .where(F.col("_carried").isNotNull())
         )
         return (
-            rows.withColumn("_inside", look(value, Window.partitionBy("_part").orderBy(*self._order)))
-            .join(carried, "_part", "left")
+            rows.withColumn("_inside", aggregate(value).over(_earlier_rows(self._window("_slice"))))
+            .join(F.broadcast(carried), part == F.col("_part"), "left")
             .select(*self._rows.columns, merge(F.col("_inside"), F.col("_carried")).alias(name))
         )

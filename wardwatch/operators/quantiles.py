@@ -1,4 +1,8 @@
-"""Exact quantiles, interpolated linearly at position ``p * (n - 1)`` of the sorted values."""
+"""Exact quantiles, interpolated linearly at position ``p * (n - 1)`` of the sorted values.
+
+Spark's ``percentile`` holds all of a group's values in one task. Here the values are first reduced to runs, each with
+its ``size`` and its ``least`` and ``greatest`` value, and only the runs are put in order.
+"""
 
 from collections.abc import Mapping
 from decimal import Decimal
@@ -13,46 +17,54 @@ from wardwatch.session import settle
 SKETCH_ACCURACY = 10_000
 WHISKER_REACH = 1.5
 
-_MOMENTS = {"value_count": F.count, "mean_value": F.avg, "std_dev": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-
 
-def summarise_numbers(rows: DataFrame, group: str, value: str, shares: Mapping[str, float], row_key: str) -> DataFrame:
-    """Count, mean, deviation, extremes and one exact quantile per named share, for each group's non-null values.
+def summarise_counts(counts: DataFrame, group: str, shares: Mapping[str, float]) -> DataFrame:
+    """Count, mean, deviation, extremes and one quantile per named share, from each ``value``'s ``event_count``.
 
-    Spark's ``percentile`` holds all of a group's values in one task. Here a first pass finds, with a sketch, a narrow
-    band of values around each quantile. A second pass counts each value inside a band, and of the stretches between
-    bands only size and ends. Only those counts are sorted, so the rows themselves are never shuffled.
+    This suits values that repeat, such as levels, hours or seconds: counting them is the only pass over the rows.
     """
-    number = F.col("_value")
-    rows = rows.select(group, row_key, F.col(value).cast("double").alias("_value")).where(number.isNotNull())
-    margin = 3 / SKETCH_ACCURACY
-    edges = {
-        f"_{name}_{side}": min(max(share + offset, 0.0), 1.0)
-        for name, share in shares.items()
-        for side, offset in (("from", -margin), ("to", margin))
-    }
-    sketch = F.percentile_approx(number, list(edges.values()), SKETCH_ACCURACY)
-    first_pass = settle(
-        rows.groupBy(group).agg(
-            *[aggregate(number).alias(name) for name, aggregate in _MOMENTS.items()],
-            *[sketch[place].alias(edge) for place, edge in enumerate(edges)],
+    size, value = F.col("size"), F.col("least")
+    runs = settle(counts.select(group, F.col("event_count").alias("size"), F.col("value").cast("double").alias("least")))
+    totals = runs.groupBy(group).agg(
+        F.sum(size).alias("value_count"), (F.sum(size * value) / F.sum(size)).alias("mean_value")
+    )
+    placed = attach(Ordered(runs, ["least"], [group]).with_sum_before("start", size), totals, [group], "least")
+    variance = F.try_divide(F.sum(size * (value - F.col("mean_value")) ** 2), F.col("value_count") - 1)
+    return (
+        placed.withColumn("greatest", value)
+        .groupBy(group, "value_count", "mean_value")
+        .agg(
+            F.sqrt(variance).alias("std_dev"),
+            F.min(value).alias("min_value"),
+            *[_interpolated(share).alias(name) for name, share in shares.items()],
+            F.max(value).alias("max_value"),
         )
     )
 
-    in_band = F.coalesce(*[F.when(number.between(F.col(f"_{n}_from"), F.col(f"_{n}_to")), number) for n in shares])
-    stretch = sum((number > F.col(f"_{name}_to")).cast("int") for name in shares)
+
+def exact_quantile(rows: DataFrame, group: str, value: str, share: float, row_key: str) -> DataFrame:
+    """Each group's ``quantile`` of its non-null values, for values that hardly repeat, such as scores.
+
+    A first pass finds, with a sketch, a narrow band of values around the quantile. A second pass counts each value
+    inside the band, and everything below it and above it as one run each. So the rows are never shuffled.
+    """
+    number = F.col(value)
+    rows = rows.select(group, row_key, value).where(number.isNotNull())
+    margin = 3 / SKETCH_ACCURACY
+    band = F.percentile_approx(number, [max(share - margin, 0.0), min(share + margin, 1.0)], SKETCH_ACCURACY)
+    bands = rows.groupBy(group).agg(F.count("*").alias("value_count"), band[0].alias("_low"), band[1].alias("_high"))
+    is_above, in_band = number > F.col("_high"), F.when(number.between(F.col("_low"), F.col("_high")), number)
     runs = settle(
-        attach(rows, first_pass.select(group, "value_count", *edges), [group], row_key)
-        .groupBy(group, "value_count", stretch.alias("_stretch"), in_band.alias("_in_band"))
+        attach(rows, settle(bands), [group], row_key)
+        .groupBy(group, "value_count", is_above.alias("_is_above"), in_band.alias("_in_band"))
         .agg(F.count("*").alias("size"), F.min(number).alias("least"), F.max(number).alias("greatest"))
     )
     placed = Ordered(runs, ["least"], [group]).with_sum_before("start", F.col("size"))
-    quantiles = placed.groupBy(group).agg(*[_interpolated(share).alias(name) for name, share in shares.items()])
-    return first_pass.select(group, *_MOMENTS).join(quantiles, group)
+    return placed.groupBy(group).agg(_interpolated(share).alias("quantile"))
 
 
 def _interpolated(share: float) -> Column:
-    """The aggregate that reads one quantile off a group's sorted runs. Decimals keep whole positions whole."""
+    """The aggregate that reads one quantile off a group's ordered runs. Decimals keep whole positions whole."""
     position = F.lit(Decimal(str(share))) * (F.col("value_count") - 1)
     below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
     return below + (above - below) * F.max((position - F.floor(position)).cast("double"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardwatch.functions.scales import UNIX_SECONDS_SQL, severity_level
 from wardwatch.functions.times import hour_start, month_start
 from wardwatch.operators.categories import value_counts
-from wardwatch.operators.counting import stack_columns, with_all_names, without_nulls
-from wardwatch.operators.quantiles import summarise_numbers
+from wardwatch.operators.counting import with_all_names, without_nulls
+from wardwatch.operators.quantiles import summarise_counts
 
 # A sketch of 2**14 registers has a standard error of 0.8% and is all but exact for a few hundred values.
 DISTINCT_SKETCH_BITS = 14
@@ -41,12 +41,10 @@ def describe_numbers(history: DataFrame) -> DataFrame:
         "severity_level": severity_level(),
         "is_anomaly": F.col("is_anomaly"),
     }
-    values = stack_columns(history.withColumns(features), list(features), keep=["row_no"])
-    summary = summarise_numbers(values, "column_name", "value", {"q1": 0.25, "median_value": 0.5, "q3": 0.75}, "row_no")
-    return with_all_names(summary, "column_name", list(features), ["value_count"]).select(
-        F.col("column_name").alias("feature_name"),
-        *["value_count", "mean_value", "std_dev", "min_value", "q1", "median_value", "q3", "max_value"],
-    )
+    names = list(features)
+    counts = value_counts(history.withColumns(features), names).withColumnRenamed("column_name", "feature_name")
+    summary = summarise_counts(counts, "feature_name", {"q1": 0.25, "median_value": 0.5, "q3": 0.75})
+    return with_all_names(summary, "feature_name", names, ["value_count"])
 
 
 def _distinct_sketch(column: str) -> Column:

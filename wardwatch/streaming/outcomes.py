@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardwatch.evaluation.outcomes import verdict
 from wardwatch.functions.times import month_start
 from wardwatch.ingest.feed import decode_outcomes
-from wardwatch.operators.lookup import attach
+from wardwatch.operators.lookup import attach_or_add
 from wardwatch.schema import EVENT_COLUMNS
 from wardwatch.session import cached, settle
 from wardwatch.sources.outputs import OutputTable
@@ -28,11 +28,8 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 def _upsert(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Give rows the later of their own verdict and their event's new one, and add a row for each unknown event."""
-    matched = attach(rows, verdicts.withColumnRenamed("verdict", "incoming"), EVENT_COLUMNS, "row_no")
-    updated = matched.withColumn("verdict", F.greatest("verdict", "incoming")).drop("incoming")
-    used = matched.select(F.col("incoming.message_id").alias("used_id")).distinct()
-    added = verdicts.join(used, F.col("verdict.message_id") == F.col("used_id"), "left_anti")
-    return updated.unionByName(_dated(added), allowMissingColumns=True)
+    merged = attach_or_add(rows.drop("event_date", "event_month"), verdicts, EVENT_COLUMNS, "row_no")
+    return _dated(merged.withColumn("verdict", F.greatest("verdict", "incoming")).drop("incoming"))
 
 
 def start_merging_outcomes(history: DataFrame, messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -47,7 +44,7 @@ def start_merging_outcomes(history: DataFrame, messages: DataFrame, path: str, e
     def merge(batch: DataFrame, number: int) -> None:
         with cached(batch):
             quarantine.append(batch.where(~F.col("is_verdict")).select(*messages.columns), number)
-            verdicts = settle(batch.where("is_verdict").groupBy(*EVENT_COLUMNS).agg(F.max(verdict()).alias("verdict")))
+            verdicts = settle(batch.where("is_verdict").groupBy(*EVENT_COLUMNS).agg(F.max(verdict()).alias("incoming")))
         dates = [day for (day,) in verdicts.select(F.to_date("event_time")).distinct().collect()]
         months = {day.replace(day=1) for day in dates}
         touched = copy.read().where(F.col("event_month").isin(months) & F.col("event_date").isin(dates))
@@ -60,4 +57,5 @@ def merged_history(spark: SparkSession, path: str) -> DataFrame:
     """The working copy as a labelled history, with each label's ``label_source``."""
     source = F.when(F.col("row_no").isNull(), "added").when(F.col("verdict").isNull(), "history").otherwise("reviewed")
     label = F.coalesce("verdict.is_anomaly", "is_anomaly")
-    return _working_copy(spark, path).read().select("row_no", *EVENT_COLUMNS, label.alias("is_anomaly"), source.alias("label_source"))
+    rows = _working_copy(spark, path).read()
+    return rows.select("row_no", *EVENT_COLUMNS, label.alias("is_anomaly"), source.alias("label_source"))
