@@ -9,7 +9,7 @@ from wardwatch.evaluation.metrics import classification_report, error_metrics, l
 from wardwatch.features.splits import SEED, THREE_WAY_SEED, THREE_WAY_SHARES, part, with_split
 from wardwatch.functions import draws
 from wardwatch.functions.scales import seasonal_basis_sql, severity_level_sql
-from wardwatch.models.inputs import fit_inputs, scaler, spread_for_training, vocabularies, weighted_cells
+from wardwatch.models.inputs import fit_inputs, prepare_examples, scaler, vocabularies, weighted_cells
 from wardwatch.models.risk import usable_events
 from wardwatch.models.scoring import Trained, measure, score
 from wardwatch.operators.counting import without_nulls
@@ -32,7 +32,7 @@ def train_anomaly_forest(history: DataFrame, trees: int = 100, depth: int = 5) -
     cells = weighted_cells(rows, "split_name", *CATEGORY_COLUMNS, lot)
     train = part(cells, "train")
     vocabulary = vocabularies(train, CATEGORY_COLUMNS, "weight")
-    inputs = fit_inputs(train, {}, vocabulary, one_hot=False)
+    inputs = fit_inputs(train, {}, vocabulary, "indexes")
     forest = RandomForestClassifier(
         labelCol="is_anomaly",
         weightCol="weight",
@@ -41,7 +41,7 @@ def train_anomaly_forest(history: DataFrame, trees: int = 100, depth: int = 5) -
         maxBins=max(map(len, vocabulary.values())) + 2,
         seed=SEED,
     )
-    model = PipelineModel([*inputs.stages, forest.fit(inputs.transform(train))])
+    model = PipelineModel([*inputs.stages, forest.fit(prepare_examples(train, inputs, "weight"))])
     return Trained(model, rows, measure(model, part(cells, "test"), "weight"))
 
 
@@ -60,12 +60,13 @@ def train_seasonal_trees(history: DataFrame, most_trees: int = 100) -> Trained:
         validationIndicatorCol="monitors",
         validationTol=0.001,
         maxIter=most_trees,
+        stepSize=0.3,
         checkpointInterval=4,
         seed=THREE_WAY_SEED,
-    ).fit(inputs.transform(fitting))
+    ).fit(prepare_examples(fitting, inputs, "weight", "monitors"))
     model = PipelineModel([*inputs.stages, trees])
     test = settle(score(model, part(cells, "test")).select("is_anomaly", "score", "prediction", "weight"))
-    errors = error_metrics(test, weight="weight").where(F.col("basis") == "prediction").select("mae", "mse", "r_squared")
+    errors = error_metrics(test, weight="weight").where(F.col("basis") == "prediction").drop("basis")
     report = errors.first().asDict() | classification_report(test, weight="weight").first().asDict()
     return Trained(model, rows, report | {"trees": trees.getNumTrees})
 
@@ -76,9 +77,9 @@ def train_perceptron(history: DataFrame) -> Trained:
     The four inputs are standardised, as raw indexes in the dozens would saturate the sigmoid units.
     """
     rows = with_split(usable_events(history))
-    train = spread_for_training(part(rows, "train"))
+    train = part(rows, "train")
     vocabulary = vocabularies(train, CATEGORY_COLUMNS)
-    inputs = fit_inputs(train, {"month_no": "month(event_time)"}, vocabulary, one_hot=False, scale_with=scaler("standard"))
+    inputs = fit_inputs(train, {"month_no": "month(event_time)"}, vocabulary, "indexes", scaler("standard"))
     perceptron = MultilayerPerceptronClassifier(labelCol="is_anomaly", layers=[4, 10, 5, 2], seed=SEED)
-    model = PipelineModel([*inputs.stages, perceptron.fit(inputs.transform(train))])
+    model = PipelineModel([*inputs.stages, perceptron.fit(prepare_examples(train, inputs))])
     return Trained(model, rows, measure(model, part(rows, "test")))

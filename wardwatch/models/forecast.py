@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.evaluation.metrics import labelled
 from wardwatch.functions.times import month_start, time_literal
-from wardwatch.models.inputs import fit_inputs, vocabularies, weighted_cells
+from wardwatch.models.inputs import fit_inputs, prepare_examples, vocabularies, weighted_cells
 from wardwatch.models.scoring import score
 from wardwatch.operators.counting import without_nulls
 
@@ -18,7 +18,9 @@ KEYS = ("event_location", "event_type")
 
 # A yearly and a half-yearly wave, which carry over to months that the training period lacks.
 SEASON_INPUTS = {
-    f"{wave}_{turns}": f"{wave}(2 * pi() * {turns} * month(month_start) / 12)" for wave in ("sin", "cos") for turns in (1, 2)
+    f"{wave}_{turns}": f"{wave}(2 * pi() * {turns} * month(month_start) / 12)"
+    for wave in ("sin", "cos")
+    for turns in (1, 2)
 }
 
 
@@ -34,7 +36,7 @@ def forecast_risk(history: DataFrame, cut_off: datetime = DEFAULT_CUT_OFF) -> Da
     past = cells.where("is_past")
     inputs = fit_inputs(past, SEASON_INPUTS, vocabularies(past, KEYS, "weight"))
     regression = LogisticRegression(labelCol="is_anomaly", weightCol="weight", regParam=0.01)
-    model = PipelineModel([*inputs.stages, regression.fit(inputs.transform(past))])
+    model = PipelineModel([*inputs.stages, regression.fit(prepare_examples(past, inputs, "weight"))])
     later = (
         cells.where(~F.col("is_past"))
         .groupBy("month_start", *KEYS)

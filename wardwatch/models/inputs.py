@@ -1,6 +1,9 @@
 """The pipeline stages that turn raw event columns into a model's ``features``, and the rows that models train on."""
 
+import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Literal
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import (
@@ -9,31 +12,44 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StandardScaler,
     StringIndexerModel,
+    TargetEncoder,
     VectorAssembler,
 )
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.operators.categories import by_frequency
+from wardwatch.operators.categories import value_counts
 from wardwatch.session import settle
 
+log = logging.getLogger(__name__)
+
+Encoding = Literal["indicators", "indexes", "rates"]
+
+SCALINGS = ("standard", "minmax")
+
 # A model travels to every task, so it knows at most this many values per column. Rarer ones count as unseen.
 MAX_CATEGORIES = 2_000
 
+# A value's anomaly rate is blended with the overall rate as if it had this many more events of average risk.
+RATE_SMOOTHING = 50.0
+
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 500_000
 
 # Tells a learner that there are two classes, which saves it a pass and holds even if only one of them occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-SCALINGS = ("standard", "minmax")
-
 
 def vocabularies(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, list[str]]:
     """Each column's values by falling frequency, ties in code point order."""
-    known = by_frequency(rows, columns, weight).where(F.col("code") < MAX_CATEGORIES).collect()
-    in_order = sorted(known, key=lambda entry: entry.code)
-    return {column: [entry.value for entry in in_order if entry.column_name == column] for column in columns}
+    counts = [value_counts(rows, [column], weight) for column in columns]
+    frequent = [values.orderBy(F.desc("event_count"), "value").limit(MAX_CATEGORIES) for values in counts]
+    known = sorted(reduce(DataFrame.union, frequent).collect(), key=lambda entry: (-entry.event_count, entry.value))
+    vocabulary = {column: [entry.value for entry in known if entry.column_name == column] for column in columns}
+    for column, values in vocabulary.items():
+        if len(values) == MAX_CATEGORIES:
+            log.warning("The model tells apart only the %d most frequent values of %s.", MAX_CATEGORIES, column)
+    return vocabulary
 
 
 def scaler(scaling: str) -> Estimator:
@@ -47,53 +63,61 @@ def fit_inputs(
     train: DataFrame,
     numbers: Mapping[str, str],
     vocabulary: Mapping[str, Sequence[str]],
-    one_hot: bool = True,
+    encoding: Encoding = "indicators",
     scale_with: Estimator | None = None,
 ) -> PipelineModel:
     """Fit the stages that build ``features`` from named SQL expressions and from category columns.
 
-    A category becomes an indicator per known value or, without ``one_hot``, its index. Null and unseen values get no
-    indicator, or the next index, so every row can be scored.
+    A category becomes an indicator per known value, its index in the vocabulary, or its anomaly rate in ``train``.
+    Null and unseen values get no indicator, the next index or the overall rate, so every row can be scored.
     """
-    derived = [f"{sql} AS _{name}" for name, sql in numbers.items()]
-    indexers = []
-    for column, values in vocabulary.items():
-        # Spark ML rejects the empty string as a category, so every value is given a prefix.
-        derived.append(f"concat('=', {column}) AS _{column}_key")
-        labels = [f"={value}" for value in values] or ["none"]
-        indexers.append(StringIndexerModel.from_labels(labels, f"_{column}_key", f"_{column}_index", "keep"))
-    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__"), *indexers]
-
-    categories = [f"_{column}_index" for column in vocabulary]
-    if one_hot:
-        stages.append(OneHotEncoder(inputCols=categories, outputCols=[f"_{column}_flags" for column in vocabulary]))
-        categories = stages[-1].getOutputCols()
-    assembler = VectorAssembler(inputCols=[*(f"_{name}" for name in numbers), *categories], handleInvalid="keep")
+    keys, indexes, encoded = ([f"_{column}_{form}" for column in vocabulary] for form in ("key", "index", "encoded"))
+    # Spark ML rejects the empty string as a category, so every value is given a prefix.
+    labels = [[f"={value}" for value in values] or ["none"] for values in vocabulary.values()]
+    derived = [f"concat('=', {column}) AS {key}" for column, key in zip(vocabulary, keys)]
+    derived += [f"{sql} AS _{name}" for name, sql in numbers.items()]
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__"),
+        *[StringIndexerModel.from_labels(*column, handleInvalid="keep") for column in zip(labels, keys, indexes)],
+    ]
+    if encoding == "indicators":
+        stages.append(OneHotEncoder(inputCols=indexes, outputCols=encoded))
+    elif encoding == "rates":
+        rates = TargetEncoder(labelCol="is_anomaly", smoothing=RATE_SMOOTHING, handleInvalid="keep")
+        stages.append(rates.setParams(inputCols=indexes, outputCols=encoded))
+    else:
+        encoded = indexes
+    assembler = VectorAssembler(inputCols=[*(f"_{name}" for name in numbers), *encoded], handleInvalid="keep")
     stages.append(assembler.setOutputCol("_unscaled" if scale_with else "features"))
     if scale_with:
         stages.append(scale_with.setParams(inputCol="_unscaled", outputCol="features"))
     return Pipeline(stages=stages).fit(train)
 
 
-def spread_for_training(rows: DataFrame) -> DataFrame:
-    """Deal labelled rows out evenly, in an order set by their content alone, and keep them in the shared folder.
+def weighted_cells(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """One training row per label and combination of keys, with the number of events as its ``weight``.
 
-    Learners read their input hundreds of times and pair rows by position. A fixed order makes a fit repeatable and
-    lets it survive a lost executor. Rows must differ, so include their key.
+    A model whose inputs take few values then learns from a table that stops growing with the history.
     """
+    return settle(rows.groupBy("is_anomaly", *keys).agg(F.count("*").alias("weight")))
+
+
+def training_tasks(rows: DataFrame) -> int:
+    """Over how many tasks to spread training rows: all cores if there is work for them, and more if tasks get large."""
     count = rows.count()
     if not count:
         raise ValueError("There are no usable rows to train on.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, count // MIN_ROWS_PER_TASK), count // MAX_ROWS_PER_TASK + 1)
-    content = F.xxhash64(*rows.columns)
-    spread = settle(rows.repartition(tasks, content).sortWithinPartitions(content))
-    return spread.withMetadata("is_anomaly", _TWO_CLASSES)
+    return max(min(cores, count // MIN_ROWS_PER_TASK), count // MAX_ROWS_PER_TASK + 1)
 
 
-def weighted_cells(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """One training row per label and combination of keys, with the number of events as its ``weight``.
+def prepare_examples(rows: DataFrame, inputs: PipelineModel, *keep: Column | str) -> DataFrame:
+    """The rows' ``features`` and labels, dealt out evenly in an order set by their content, in the shared folder.
 
-    A model whose inputs take few values then learns from a table that stops growing with the history.
+    Learners read their input hundreds of times and pair rows by position. A fixed order makes a fit repeatable and
+    lets it survive a lost executor. Rows must differ, so include their key.
     """
-    return spread_for_training(settle(rows.groupBy("is_anomaly", *keys).agg(F.count("*").alias("weight"))))
+    content = F.xxhash64(*rows.columns)
+    spread = rows.repartition(training_tasks(rows), content).sortWithinPartitions(content)
+    label = F.col("is_anomaly").alias("is_anomaly", metadata=_TWO_CLASSES)
+    return settle(inputs.transform(spread).select("features", label, *keep))

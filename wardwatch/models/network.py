@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from wardwatch.evaluation.metrics import classification_report
 from wardwatch.features.splits import SEED, part, with_split
 from wardwatch.functions.scales import severity_level_sql
 from wardwatch.models.classifiers import rated_events
-from wardwatch.models.inputs import fit_inputs, scaler, spread_for_training, vocabularies, weighted_cells
+from wardwatch.models.inputs import fit_inputs, prepare_examples, scaler, vocabularies, weighted_cells
 from wardwatch.models.registry import ModelRegistry
 from wardwatch.models.scoring import Trained, score
 from wardwatch.schema import CATEGORY_COLUMNS
@@ -68,6 +68,7 @@ def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 64, r
 
 
 def _averaged_pass(examples: DataFrame, weights: np.ndarray, epoch: int) -> np.ndarray:
+    """The weights after one pass: the mean of all tasks' weights, each counted by the rows that it saw."""
     averaged = (
         examples.mapInArrow(_one_pass(weights, SEED + epoch, HIDDEN_UNITS), "place bigint, weight double, seen bigint")
         .groupBy("place")
@@ -76,7 +77,7 @@ def _averaged_pass(examples: DataFrame, weights: np.ndarray, epoch: int) -> np.n
     return np.array([weight for _, weight in sorted(averaged.collect())])
 
 
-def _as_perceptron(weights: np.ndarray, sample: DataFrame, width: int):
+def _as_perceptron(weights: np.ndarray, sample: DataFrame, width: int) -> MultilayerPerceptronClassificationModel:
     """A fitted Spark ML perceptron that holds exactly these weights: it takes no step from them."""
     return MultilayerPerceptronClassifier(
         labelCol="is_anomaly", layers=[width, HIDDEN_UNITS, 2], initialWeights=Vectors.dense(weights), maxIter=0
@@ -90,10 +91,13 @@ def train_network(history: DataFrame, model_path: str, epochs: int = 10) -> Trai
     """
     registry = ModelRegistry(history.sparkSession, model_path)
     rows = with_split(rated_events(history).select("row_no", *CATEGORY_COLUMNS, "is_anomaly"))
-    train, test = spread_for_training(part(rows, "train")), weighted_cells(part(rows, "test"), *CATEGORY_COLUMNS)
+    train = part(rows, "train")
     numbers = {"severity_level": severity_level_sql(lowest=0)}
-    inputs = fit_inputs(train, numbers, vocabularies(train, ["event_type", "event_location"]), scale_with=scaler("standard"))
-    prepared = inputs.transform(train).select("features", "is_anomaly")
+    vocabulary = vocabularies(train, ["event_type", "event_location"])
+    inputs = fit_inputs(train, numbers, vocabulary, scale_with=scaler("standard"))
+    prepared = prepare_examples(train, inputs)
+    test_cells = weighted_cells(part(rows, "test"), *CATEGORY_COLUMNS)
+    test = settle(inputs.transform(test_cells).select("features", "is_anomaly", "weight"))
     sample, width = settle(prepared.limit(1)), inputs.stages[-1].mean.size
     weights = np.random.default_rng(SEED).normal(0, width**-0.5, (width + 3) * HIDDEN_UNITS + 2)
 
@@ -101,12 +105,12 @@ def train_network(history: DataFrame, model_path: str, epochs: int = 10) -> Trai
     with cached(prepared.select(vector_to_array("features", "float32").alias("inputs"), "is_anomaly")) as examples:
         for epoch in range(1, epochs + 1):
             weights = _averaged_pass(examples, weights, epoch)
-            model = PipelineModel([*inputs.stages, _as_perceptron(weights, sample, width)])
-            measures = classification_report(score(model, test), weight="weight").fillna(0, ["f1"]).first().asDict()
+            network = _as_perceptron(weights, sample, width)
+            measures = classification_report(score(network, test), weight="weight").fillna(0, ["f1"]).first().asDict()
             passes.append({"epoch_no": epoch, **measures})
             log.info("Finished a pass: %s", passes[-1])
             if best is None or measures["f1"] > best["f1"]:
                 best = passes[-1]
-                registry.deploy(model, **best)
+                registry.deploy(PipelineModel([*inputs.stages, network]), **best)
     report = {"used_rows": rows.count(), "best_epoch": best["epoch_no"], "epochs": passes}
     return Trained(registry.require_latest(), rows, report)

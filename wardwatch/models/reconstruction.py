@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from wardwatch.evaluation.metrics import classification_report, labelled
 from wardwatch.evaluation.thresholds import ALARM_SHARE
 from wardwatch.features.splits import part, with_split
-from wardwatch.models.inputs import fit_inputs, spread_for_training, vocabularies
+from wardwatch.models.inputs import fit_inputs, vocabularies
 from wardwatch.models.scoring import Trained
 from wardwatch.operators.counting import without_nulls
 from wardwatch.operators.quantiles import exact_quantile
 from wardwatch.schema import CATEGORY_COLUMNS
-from wardwatch.session import settle
+from wardwatch.session import on_all_cores, settle
 
 CALENDAR_INPUTS = {field: f"{field}(event_time)" for field in ("hour", "day", "month", "year")}
 
@@ -47,10 +47,10 @@ def train_reconstruction(history: DataFrame, size: int = 32, alarm_share: float
     The returned rows carry ``rebuild_error``, ``threshold`` and ``prediction``. Labels only serve the report.
     """
     events = without_nulls(history, "event_time").drop("details")
-    rows = spread_for_training(with_split(events))
+    rows = with_split(on_all_cores(events, "row_no"))
     train = part(rows, "train")
     centring = StandardScaler(withMean=True, withStd=False)
-    inputs = fit_inputs(train, CALENDAR_INPUTS, vocabularies(rows, CATEGORY_COLUMNS), scale_with=centring)
+    inputs = fit_inputs(train, CALENDAR_INPUTS, vocabularies(events, CATEGORY_COLUMNS), scale_with=centring)
     # An input that is constant in training is only centred, so a value first met later still adds to the error.
     factors = Vectors.dense([1 / deviation if deviation else 1.0 for deviation in inputs.stages[-1].std])
     compression = [
