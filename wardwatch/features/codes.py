@@ -34,9 +34,9 @@ def dummy_coded(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = categories.dictionary_sizes(positions, list(FLAG_NAMES))
 
     def flags(column: str) -> Column:
-        code, zero = F.col(FLAG_NAMES[column]), F.lit(0)
-        one_set = F.concat(F.array_repeat(zero, code), F.array(F.lit(1)), F.array_repeat(zero, sizes[column] - 1 - code))
-        return F.coalesce(one_set, F.array_repeat(zero, sizes[column])).alias(FLAG_NAMES[column])
+        code, size, zero = F.col(FLAG_NAMES[column]), sizes[column], F.lit(0)
+        one_set = F.concat(F.array_repeat(zero, code), F.array(F.lit(1)), F.array_repeat(zero, size - 1 - code))
+        return F.coalesce(one_set, F.array_repeat(zero, size)).alias(FLAG_NAMES[column])
 
     coded = categories.with_codes(history, positions, FLAG_NAMES, "row_no")
     return coded.select("row_no", severity_level(lowest=0).alias("severity_code"), *map(flags, FLAG_NAMES)), positions

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import micros_between
+from wardwatch.ingest.history_csv import read_history
 from wardwatch.operators.counting import all_present
 from wardwatch.operators.ordering import Ordered
 from wardwatch.sources.outputs import OutputTable
-from wardwatch.sources.tables import fingerprint, read_as
+from wardwatch.sources.tables import fingerprint
 
 SERIES = ("event_type", "event_location")
 
@@ -26,7 +27,8 @@ def _gap(start: str, end: str) -> Column:
 
 def time_since_previous(history: DataFrame) -> DataFrame:
     """Each event's predecessor and the microseconds since it: a feature that doesn't look ahead."""
-    rows = _in_time_order(history.select("row_no", "event_time", *SERIES)).with_previous("previous", "row_no", "event_time")
+    events = history.select("row_no", "event_time", *SERIES)
+    rows = _in_time_order(events).with_previous("previous", "row_no", "event_time")
     return rows.withColumn("gap", _gap("previous.event_time", "event_time")).select(
         "row_no",
         F.when(F.col("gap").isNotNull(), F.col("previous.row_no")).alias("previous_row_no"),
@@ -46,5 +48,5 @@ def cached_time_to_next(spark: SparkSession, history_path: str, cache_path: str)
     source = fingerprint(spark, history_path)
     last = cache.last_number()
     if not last or cache.notes(last).get("source") != source:
-        cache.replace(with_time_to_next(read_as(spark, history_path, "labelled_events")), source=source)
+        cache.replace(with_time_to_next(read_history(spark, history_path)), source=source)
     return cache.read()

@@ -23,7 +23,8 @@ def split_name(key: str, shares: Mapping[str, float], seed: int) -> Column:
         raise ValueError(f"Shares must not be negative and must add up to 1, got {dict(shares)}.")
     draw = uniform(key, seed, "split")
     *names, last = shares
-    return F.coalesce(*[F.when(draw < edge, name) for name, edge in zip(names, accumulate(shares.values()))], F.lit(last))
+    edges = accumulate(shares.values())
+    return F.coalesce(*[F.when(draw < edge, name) for name, edge in zip(names, edges)], F.lit(last))
 
 
 def bucket(key: str, buckets: int, seed: int, purpose: str) -> Column:

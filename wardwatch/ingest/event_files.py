@@ -49,9 +49,10 @@ def ranked_locations(lines: DataFrame) -> DataFrame:
 
 
 def write_key_counts(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Tally a folder of text files into lines of key, tab and count, replacing an earlier result. Returns the result."""
+    """Tally a folder of text files into lines of key, tab and count, which replace earlier ones. Returns the tally."""
     output = OutputTable(spark, output_path, file_format="text")
-    output.replace(key_counts(read_lines(spark, input_path)).select(F.concat_ws("\t", "key_text", "event_count").alias("value")))
+    counts = key_counts(read_lines(spark, input_path))
+    output.replace(counts.select(F.concat_ws("\t", "key_text", "event_count").alias("value")))
     written = read_lines(spark, output.commits()[output.last_number()])
     return written.select(
         F.regexp_replace("line_text", r"\t\d+\z", "").alias("key_text"),

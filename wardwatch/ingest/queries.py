@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.ingest import event_files, feed, history_csv, publish, store
 from wardwatch.session import scratch_folder
-from wardwatch.sources.database import DatabaseTable, embedded_database
+from wardwatch.sources.database import EVENT_TABLE, DatabaseTable, embedded_database
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def extract_event_database(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_events")
     named_url = spark.conf.get("spark.wardwatch.jdbc.url", None)
     with nullcontext(named_url) if named_url else embedded_database(spark) as url:
-        table = DatabaseTable(spark, url, "health_events", key="row_id")
+        table = DatabaseTable(spark, url, EVENT_TABLE, key="row_id")
         table.create(stored.schema)
         table.append(stored)
         return store.extract_events(table, scratch_folder(spark, "extract"))

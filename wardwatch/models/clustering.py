@@ -38,9 +38,8 @@ def cluster_events(history: DataFrame, model_path: str) -> DataFrame:
     with the centres and the silhouette in its notes.
     """
     rows = with_split(without_nulls(history, *CATEGORY_COLUMNS).select("row_no", *CATEGORY_COLUMNS))
-    cells = settle(
-        rows.groupBy("split_name", *CATEGORY_COLUMNS).agg(F.count("*").alias("event_count"), F.min("row_no").alias("row_no"))
-    )
+    equal_events = rows.groupBy("split_name", *CATEGORY_COLUMNS)
+    cells = settle(equal_events.agg(F.count("*").alias("event_count"), F.min("row_no").alias("row_no")))
     dictionary = by_frequency(part(cells, "train"), CATEGORY_COLUMNS, "event_count")
     points = settle(as_points(cells, dictionary).sortWithinPartitions("row_no"))
     means = KMeans(k=2, maxIter=20, tol=0.0, weightCol="event_count", seed=SEED)
@@ -48,7 +47,8 @@ def cluster_events(history: DataFrame, model_path: str) -> DataFrame:
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
 
     by_cluster = silhouettes(with_nearest_centre(part(points, "test"), centres), "cluster_no", COORDINATES)
-    silhouette = by_cluster.agg(F.sum(F.col("mean_silhouette") * F.col("event_count")) / F.sum("event_count")).first()[0]
+    size = F.col("event_count")
+    silhouette = by_cluster.agg(F.sum(F.col("mean_silhouette") * size) / F.sum(size)).first()[0]
     OutputTable(history.sparkSession, model_path).replace(dictionary, centres=centres, test_silhouette=silhouette)
     assigned = with_nearest_centre(as_points(rows, dictionary), centres).drop(*CATEGORY_COLUMNS)
     return assigned.withColumn("test_silhouette", F.lit(silhouette).cast("double"))

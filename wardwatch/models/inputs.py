@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import (
@@ -24,8 +24,7 @@ from wardwatch.session import settle
 log = logging.getLogger(__name__)
 
 Encoding = Literal["indicators", "indexes", "rates"]
-
-SCALINGS = ("standard", "minmax")
+Scaling = Literal["standard", "minmax"]
 
 # A model travels to every task, so it knows at most this many values per column. Rarer ones count as unseen.
 MAX_CATEGORIES = 2_000
@@ -52,10 +51,10 @@ def vocabularies(rows: DataFrame, columns: Sequence[str], weight: str | None = N
     return vocabulary
 
 
-def scaler(scaling: str) -> Estimator:
-    """The stage for one of ``SCALINGS``."""
-    if scaling not in SCALINGS:
-        raise ValueError(f"Scaling must be one of {SCALINGS}, got {scaling!r}.")
+def scaler(scaling: Scaling) -> Estimator:
+    """The stage that gives each input a mean of 0 and a deviation of 1, or the range 0 to 1."""
+    if scaling not in get_args(Scaling):
+        raise ValueError(f"Scaling must be one of {get_args(Scaling)}, got {scaling!r}.")
     return StandardScaler(withMean=True) if scaling == "standard" else MinMaxScaler()
 
 
@@ -71,6 +70,8 @@ def fit_inputs(
     A category becomes an indicator per known value, its index in the vocabulary, or its anomaly rate in ``train``.
     Null and unseen values get no indicator, the next index or the overall rate, so every row can be scored.
     """
+    if not any(vocabulary.values()) and train.isEmpty():
+        raise ValueError("There are no usable rows to train on.")
     keys, indexes, encoded = ([f"_{column}_{form}" for column in vocabulary] for form in ("key", "index", "encoded"))
     # Spark ML rejects the empty string as a category, so every value is given a prefix.
     labels = [[f"={value}" for value in values] or ["none"] for values in vocabulary.values()]
@@ -102,12 +103,9 @@ def weighted_cells(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return settle(rows.groupBy("is_anomaly", *keys).agg(F.count("*").alias("weight")))
 
 
-def training_tasks(rows: DataFrame) -> int:
+def _training_tasks(rows: DataFrame) -> int:
     """Over how many tasks to spread training rows: all cores if there is work for them, and more if tasks get large."""
-    count = rows.count()
-    if not count:
-        raise ValueError("There are no usable rows to train on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     return max(min(cores, count // MIN_ROWS_PER_TASK), count // MAX_ROWS_PER_TASK + 1)
 
 
@@ -118,6 +116,6 @@ def prepare_examples(rows: DataFrame, inputs: PipelineModel, *keep: Column | str
     lets it survive a lost executor. Rows must differ, so include their key.
     """
     content = F.xxhash64(*rows.columns)
-    spread = rows.repartition(training_tasks(rows), content).sortWithinPartitions(content)
+    spread = rows.repartition(_training_tasks(rows), content).sortWithinPartitions(content)
     label = F.col("is_anomaly").alias("is_anomaly", metadata=_TWO_CLASSES)
     return settle(inputs.transform(spread).select("features", label, *keep))

@@ -62,7 +62,8 @@ def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 64, r
                 steps += 1
                 drift, noise = 0.9 * drift + 0.1 * slope, 0.999 * noise + 0.001 * slope * slope
                 weights -= rate * (drift / (1 - 0.9**steps)) / (np.sqrt(noise / (1 - 0.999**steps)) + 1e-8)
-        yield pa.record_batch({"place": np.arange(weights.size), "weight": weights, "seen": np.full(weights.size, seen)})
+        places = np.arange(weights.size)
+        yield pa.record_batch({"place": places, "weight": weights, "seen": np.full_like(places, seen)})
 
     return train
 

@@ -30,10 +30,13 @@ def tune_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search depth, bins and impurity for the risk forest, save the winner and list all settings."""
     trained = risk.search_risk_model(read_table(spark, data_dir, "labelled_events"), risk.FOREST)
     report = trained.save(scratch_folder(spark, "risk-forest")).report
-    tested = {"is_best": True, "test_auc": report["roc_auc"], "test_accuracy": report["accuracy"]}
-    settings = [row | (tested if report["best"].items() <= row.items() else {"is_best": False}) for row in report["search"]]
-    schema = "maxDepth int, maxBins int, impurity string, mean_cv_auc double, is_best boolean, test_auc double, test_accuracy double"
-    return from_records(spark, settings, schema).withColumnsRenamed({"maxDepth": "max_depth", "maxBins": "max_bins"})
+    schema = "maxDepth int, maxBins int, impurity string, mean_cv_auc double, is_best boolean"
+    tested = {"test_auc": report["roc_auc"], "test_accuracy": report["accuracy"]}
+    return (
+        from_records(spark, report["search"], schema)
+        .withColumnsRenamed({"maxDepth": "max_depth", "maxBins": "max_bins"})
+        .withColumns({name: F.when(F.col("is_best"), value).cast("double") for name, value in tested.items()})
+    )
 
 
 def train_risk_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,8 @@ def train_seasonal_boosted_model(spark: SparkSession, data_dir: str) -> DataFram
 
 def train_network_keep_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a neural classifier for ten passes and list each pass's test measures."""
-    report = network.train_network(read_table(spark, data_dir, "labelled_events"), scratch_folder(spark, "network")).report
+    history = read_table(spark, data_dir, "labelled_events")
+    report = network.train_network(history, scratch_folder(spark, "network")).report
     passes = [
         row | {"used_rows": report["used_rows"], "is_best": row["epoch_no"] == report["best_epoch"]}
         for row in report["epochs"]

@@ -99,7 +99,8 @@ class Retrainer:
 
     def _decide(self, model: PipelineModel, facts: dict) -> None:
         live_version = self.registry.last_number()
-        promoted = not live_version or (facts["roc_auc"] is not None and beats(facts, self.registry.notes(live_version)))
+        is_measured = facts["roc_auc"] is not None
+        promoted = not live_version or (is_measured and beats(facts, self.registry.notes(live_version)))
         decision = facts | {"promoted": promoted, "live_version": live_version + promoted}
         if promoted:
             self.registry.deploy(model, **decision)

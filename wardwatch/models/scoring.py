@@ -38,6 +38,7 @@ class Trained:
         return replace(self, model=registry.require_latest()) if load_back else self
 
     def scores(self) -> DataFrame:
+        """Every used row's set, label, score and prediction."""
         return score(self.model, self.rows).select("row_no", "split_name", "is_anomaly", "score", "prediction")
 
 
@@ -59,7 +60,11 @@ def deploy_and_compare(registry: ModelRegistry, model: PipelineModel, events: Da
     live = registry.latest()
     trained = score(model, events).withColumnRenamed("score", "trained_score").drop("prediction")
     return score(live.model, trained).select(
-        F.lit(live.version).alias("model_version"), "row_no", "is_anomaly", "trained_score", F.col("score").alias("loaded_score")
+        F.lit(live.version).alias("model_version"),
+        "row_no",
+        "is_anomaly",
+        "trained_score",
+        F.col("score").alias("loaded_score"),
     )
 
 
@@ -68,6 +73,7 @@ def score_stored_events(stored: DataFrame, model_path: str, output_path: str) ->
     spark = stored.sparkSession
     events = typed_events(stored).withColumn("scorable", all_present("event_time", *CATEGORY_COLUMNS))
     scored = score(ModelRegistry(spark, model_path).require_latest(), events)
+    verdicts = {name: F.when(F.col("scorable"), F.col(name)) for name in ("score", "prediction")}
     output = OutputTable(spark, output_path)
-    output.replace(scored.withColumns({name: F.when(F.col("scorable"), F.col(name)) for name in ("score", "prediction")}))
+    output.replace(scored.withColumns(verdicts))
     return output.read()

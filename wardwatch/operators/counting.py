@@ -37,7 +37,9 @@ def grand_total(counts: DataFrame, column: str = "event_count") -> Column:
     return counts.agg(F.sum(column)).scalar()
 
 
-def ranked(rows: DataFrame, name: str, *order_by: Column | str, group_by: Sequence[str] = (), first: int = 1) -> DataFrame:
+def ranked(
+    rows: DataFrame, name: str, *order_by: Column | str, group_by: Sequence[str] = (), first: int = 1
+) -> DataFrame:
     """Compute an aggregate once and number its rows in ascending order."""
     return Ordered(settle(rows), order_by, group_by).with_position(name, first)
 

@@ -24,7 +24,7 @@ def summarise_counts(counts: DataFrame, group: str, shares: Mapping[str, float])
     This suits values that repeat, such as levels, hours or seconds: counting them is the only pass over the rows.
     """
     size, value = F.col("size"), F.col("least")
-    runs = settle(counts.select(group, F.col("event_count").alias("size"), F.col("value").cast("double").alias("least")))
+    runs = settle(counts.selectExpr(group, "event_count AS size", "double(value) AS least"))
     totals = runs.groupBy(group).agg(
         F.sum(size).alias("value_count"), (F.sum(size * value) / F.sum(size)).alias("mean_value")
     )

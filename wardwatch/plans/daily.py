@@ -1,17 +1,17 @@
 """The daily workflow: ingest, load, check quality, analyse, backfill, report."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.ingest.store import typed_events
 from wardwatch.models.registry import ModelRegistry
-from wardwatch.models.risk import fit_risk_model
+from wardwatch.models.risk import BOOSTED, RiskSettings, fit_risk_model
 from wardwatch.models.scoring import score
 from wardwatch.reports.trends import event_date
 from wardwatch.schema import EVENT_COLUMNS, SEVERITIES
-from wardwatch.session import from_records
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.streaming.routing import start_router
 from wardwatch.streaming.runner import wait
@@ -40,10 +40,11 @@ class DailyRun:
     whose number is there is done, so a run that failed resumes at the stage where it stopped.
     """
 
-    def __init__(self, history: DataFrame, folder: str):
+    def __init__(self, history: DataFrame, folder: str, settings: RiskSettings = BOOSTED):
         spark = history.sparkSession
         self._history = history
         self._folder = folder
+        self._settings = settings
         self.registry = ModelRegistry(spark, f"{folder}/models")
         self.topics = OutputTable(spark, f"{folder}/topics", partition_by=["topic"])
         self.stored = OutputTable(spark, f"{folder}/stored")
@@ -70,16 +71,18 @@ class DailyRun:
                     stage(number)
 
     def load(self, number: int) -> None:
+        """Give the batch's stored events their types."""
         self.loaded.append(typed_events(self.stored.read_commit(number)), number)
 
     def check_quality(self, number: int) -> None:
+        """Set aside, with their ``problem``, the events that are unfit for analysis."""
         checked = self.loaded.read_commit(number).withColumn("problem", _problem())
         self.quarantine.append(checked.where(F.col("problem").isNotNull()), number)
 
     def analyse(self, number: int) -> None:
         """Flag the fit events with the live risk model, which is trained first if there is none."""
         if not self.registry.last_number():
-            self.registry.deploy(fit_risk_model(self._history))
+            self.registry.deploy(fit_risk_model(self._history, self._settings))
         passed = self.loaded.read_commit(number).where(_problem().isNull()).select("row_id", *EVENT_COLUMNS)
         self.analysed.append(score(self.registry.require_latest(), passed), number)
 
@@ -97,5 +100,8 @@ class DailyRun:
     def summarise(self, number: int) -> None:
         """Record how many rows each stage wrote for the batch."""
         stages = ("topics", "stored", "loaded", "quarantine", "analysed", "report")
-        sizes = [{"batch_no": number, "stage": name, "row_count": getattr(self, name).read_commit(number).count()} for name in stages]
-        self.summary.append(from_records(self.summary.spark, sizes, "batch_no int, stage string, row_count bigint"), number)
+        sizes = [
+            getattr(self, stage).read_commit(number).agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
+            for stage in stages
+        ]
+        self.summary.append(reduce(DataFrame.union, sizes).select(F.lit(number).alias("batch_no"), "*"), number)

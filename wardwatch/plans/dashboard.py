@@ -30,7 +30,8 @@ def dashboard_reports(history: DataFrame) -> DataFrame:
     counts = settle(without_null_keys(count_by_reports(cells, COUNT_REPORTS, "count"), COUNT_REPORTS))
     daily = counts.where(F.col("report") == "date_type").withColumnRenamed("key_2", "event_type")
     figures = [F.col(column).alias(name) for name, column in SPREAD_FIGURES.items()]
-    spread = box_plot_figures(daily).select(F.lit("daily_spread").alias("report"), F.col("event_type").alias("key_1"), *figures)
+    keys = [F.lit("daily_spread").alias("report"), F.col("event_type").alias("key_1")]
+    spread = box_plot_figures(daily).select(*keys, *figures)
     return counts.withColumnRenamed("event_count", "measure").union(
         spread.unpivot(["report", "key_1"], list(SPREAD_FIGURES), "key_2", "measure")
     )

@@ -29,9 +29,10 @@ DISTRIBUTIONS = {
 
 def distributions_with_shares(cells: DataFrame) -> DataFrame:
     """The eight distributions. Shares add up to 1 per report, and in ``location_type`` per location."""
-    counts = count_by_reports(cells.withColumn("weekday", weekday_name(F.col("event_date"))), DISTRIBUTIONS, "event_count")
+    keyed = cells.withColumn("weekday", weekday_name(F.col("event_date")))
+    counts = without_null_keys(count_by_reports(keyed, DISTRIBUTIONS, "event_count"), DISTRIBUTIONS)
     scope = F.when(F.col("report") == "location_type", F.col("key_1"))
-    counts = settle(without_null_keys(counts, DISTRIBUTIONS).withColumns({"scope": scope, "cell": F.xxhash64("key_1", "key_2")}))
+    counts = settle(counts.withColumns({"scope": scope, "cell": F.xxhash64("key_1", "key_2")}))
     totals = counts.groupBy("report", "scope").agg(F.sum("event_count").alias("total"))
     return attach(counts, totals, ["report", "scope"], "cell").select(
         "report", "key_1", "key_2", "event_count", (F.col("event_count") / F.col("total")).alias("share")

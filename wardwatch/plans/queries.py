@@ -22,14 +22,16 @@ def explore_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_event_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the event store for nulls, unreadable times, unknown severities and repeats."""
-    return quality.run_quality_gate(read_table(spark, data_dir, "stored_events"), scratch_folder(spark, "quality")).report
+    stored = read_table(spark, data_dir, "stored_events")
+    return quality.run_quality_gate(stored, scratch_folder(spark, "quality")).report
 
 
 def backfill_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily report, then recompute December 2024 and January 2025 with the event store added."""
     history, path = read_table(spark, data_dir, "labelled_events"), scratch_folder(spark, "daily-report")
     backfill.write_daily_report(history, path)
-    return backfill.backfill(history, read_table(spark, data_dir, "stored_events"), path, date(2024, 12, 1), date(2025, 1, 31))
+    stored = read_table(spark, data_dir, "stored_events")
+    return backfill.backfill(history, stored, path, date(2024, 12, 1), date(2025, 1, 31))
 
 
 def daily_end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:

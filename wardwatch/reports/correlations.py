@@ -39,8 +39,8 @@ def code_correlations(cells: DataFrame) -> DataFrame:
     def entry(first: str, second: str) -> Column:
         x, y = (F.coalesce(f"{column}_code", F.lit(-1)).cast("double") for column in (first, second))
         sums = [F.sum(weight * term) for term in (F.lit(1), x, y, x * x, y * y, x * y)]
-        correlation = F.when(_varies(x) & _varies(y), _pearson(*sums))
-        return F.struct(F.lit(first).alias("variable_1"), F.lit(second).alias("variable_2"), correlation.alias("correlation"))
+        correlation = F.when(_varies(x) & _varies(y), _pearson(*sums)).alias("correlation")
+        return F.struct(F.lit(first).alias("variable_1"), F.lit(second).alias("variable_2"), correlation)
 
     matrix = F.array(*[entry(first, second) for first in CATEGORY_COLUMNS for second in CATEGORY_COLUMNS])
     return coded.agg(matrix.alias("matrix")).select(F.inline("matrix"))
@@ -51,7 +51,8 @@ def label_correlations(history: DataFrame) -> DataFrame:
 
     An indicator's correlation follows from its value's counts alone, so no wide table of indicators is ever built.
     """
-    events = without_nulls(history, "event_time").where(F.col("is_anomaly").isin(0, 1) & F.col("severity").isin(*SEVERITIES))
+    is_rated = F.col("is_anomaly").isin(0, 1) & F.col("severity").isin(*SEVERITIES)
+    events = without_nulls(history, "event_time").where(is_rated)
     keys = ["severity", "day_of_year", "event_type", "event_location"]
     cells = settle(
         events.withColumn("day_of_year", F.dayofyear("event_time"))
@@ -73,9 +74,7 @@ def label_correlations(history: DataFrame) -> DataFrame:
         .agg(F.array(*map(numeric_entry, ["Severity", *MONTHS])).alias("entries"))
         .select(F.inline("entries"))
     )
-    indicator_name = F.coalesce(F.concat(F.lit("EventType_"), "event_type"), F.concat(F.lit("Location_"), "event_location"))
-    indicators = cells.select(
-        indicator_name.alias("feature_name"), _pearson(n, size, y, size, y, anomalies).alias("correlation")
-    )
+    name = F.coalesce(F.concat(F.lit("EventType_"), "event_type"), F.concat(F.lit("Location_"), "event_location"))
+    indicators = cells.select(name.alias("feature_name"), _pearson(n, size, y, size, y, anomalies).alias("correlation"))
     features = numbers.union(without_nulls(indicators, "feature_name"))
     return ranked(features, "rank_no", F.col("correlation").isNull(), -F.col("correlation"), "feature_name")

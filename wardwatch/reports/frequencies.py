@@ -28,4 +28,5 @@ def frequency_profile(events: DataFrame) -> DataFrame:
     """
     time = F.col("event_time")
     keyed = events.withColumns(calendar_fields(time) | {"window_start": hour_start(time)})
-    return count_by_reports(keyed, FREQUENCY_REPORTS).where((F.col("report") != "window_type") | F.col("key_1").isNotNull())
+    counts = count_by_reports(keyed, FREQUENCY_REPORTS)
+    return counts.where((F.col("report") != "window_type") | F.col("key_1").isNotNull())

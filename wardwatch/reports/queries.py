@@ -147,7 +147,8 @@ def approx_distinct_locations_by_period(spark: SparkSession, data_dir: str) -> D
 
 def category_code_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the codes of type, location and severity in the event store."""
-    return correlations.code_correlations(settle(correlations.category_cells(read_table(spark, data_dir, "stored_events"))))
+    cells = correlations.category_cells(read_table(spark, data_dir, "stored_events"))
+    return correlations.code_correlations(settle(cells))
 
 
 def label_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 WITH used AS (
     SELECT * FROM labelled_events
     WHERE is_anomaly IN (0, 1) AND event_time IS NOT NULL AND severity IN ('low', 'medium', 'high')
+    -- A row of nulls changes no correlation, but keeps the thirteen fixed features listed when no row is used.
+    UNION ALL BY NAME SELECT NULL AS is_anomaly
 ), features AS (
     SELECT 'Severity' AS feature_name, (list_position(['low', 'medium', 'high'], severity) - 1)::DOUBLE AS x, is_anomaly
     FROM used

@@ -117,6 +117,11 @@ class OutputTable(Output):
         folder = self.commits(number)[number]
         return self._scan([folder], self._notes_in(folder)).drop("commit")
 
+    def read_after(self, number: int) -> DataFrame:
+        """The rows that were appended after batch ``number`` to a table made with :meth:`create`."""
+        folders = [folder for found, folder in self.commits().items() if found == 0 or found > number]
+        return self._scan(folders, self._notes_in(folders[-1])).drop("commit")
+
     def _write(self, rows: DataFrame, number: int | None, **notes) -> str | None:
         save = partial(rows.write.save, format=self._format, mode="append", partitionBy=self._partition_by)
         return self.commit(save, number, format=self._format, schema=rows.schema.jsonValue(), **notes)

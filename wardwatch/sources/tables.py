@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardwatch.schema import TABLE_SCHEMAS
 from wardwatch.sources.outputs import OutputTable
@@ -19,8 +20,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet files, or the output of another job, with the columns of a standard table."""
-    output = OutputTable(spark, path)
-    return output.read() if output.commits() else spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+    schema, output = StructType.fromDDL(TABLE_SCHEMAS[table]), OutputTable(spark, path)
+    return output.read().select(*schema.names) if output.commits() else spark.read.schema(schema).parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -26,7 +26,9 @@ def start_hourly_type_counts(
 ) -> StreamingQuery:
     """Keep the counts per clock hour and type current in a named view, however late a message comes."""
     counts = timed_events(messages, "event_type").groupBy(F.window("event_time", "1 hour"), "event_type").count()
-    named = counts.selectExpr("window.start AS window_start", "window.end AS window_end", "event_type", "count AS event_count")
+    named = counts.selectExpr(
+        "window.start AS window_start", "window.end AS window_end", "event_type", "count AS event_count"
+    )
     return start_snapshots(named, path, every, view=view)
 
 
@@ -60,7 +62,9 @@ def start_sliding_counts(messages: DataFrame, path: str, every: str | None = Non
     return start_parquet(sliding_counts(timed_events(messages, *CATEGORY_COLUMNS)), path, every)
 
 
-def start_severity_trend(history: DataFrame, messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def start_severity_trend(
+    history: DataFrame, messages: DataFrame, path: str, every: str | None = None
+) -> StreamingQuery:
     """Build the daily severity trend from the history, then merge each batch's counts into it.
 
     Snapshot n is snapshot n - 1 plus batch n, so a batch that comes again can't be counted twice.

@@ -1,7 +1,9 @@
 """Merging the stream of outcomes into a working copy of the labelled history.
 
-The copy lies in monthly folders, and a batch reads and rewrites only the dates that its verdicts are about. Each row
-remembers which verdict gave it its label, so the same messages can be merged again, in any order.
+A few verdicts can be about any dates, so rewriting the history for each micro-batch would cost as much as the history
+is large. A batch therefore only appends its verdicts. Readers see them applied at once, and every ``FOLD_EVERY``
+batches they are written into the dates that they are about. Each row remembers which verdict gave it its label, so
+the same messages can be merged again, in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,9 @@ from wardwatch.session import cached, settle
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.streaming.runner import start_batches
 
+FOLD_EVERY = 500
 
-def _working_copy(spark: SparkSession, path: str) -> OutputTable:
-    return OutputTable(spark, f"{path}/history", partition_by=["event_month"])
+_DATE_COLUMNS = ("event_date", "event_month")
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -27,35 +29,60 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 
 def _upsert(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Give rows the later of their own verdict and their event's new one, and add a row for each unknown event."""
-    merged = attach_or_add(rows.drop("event_date", "event_month"), verdicts, EVENT_COLUMNS, "row_no")
-    return _dated(merged.withColumn("verdict", F.greatest("verdict", "incoming")).drop("incoming"))
-
-
-def start_merging_outcomes(history: DataFrame, messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Copy the history to ``path`` once, then correct labels and add events as verdicts arrive; quarantine the rest."""
-    spark = history.sparkSession
-    copy, quarantine = _working_copy(spark, path), OutputTable(spark, f"{path}/quarantine")
-    outcomes = decode_outcomes(messages)
-    no_verdict = F.lit(None).cast(outcomes.select(verdict()).schema[0].dataType)
-    copy.replace(_dated(history).withColumn("verdict", no_verdict), 0)
-    quarantine.create(messages.schema)
-
-    def merge(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            quarantine.append(batch.where(~F.col("is_verdict")).select(*messages.columns), number)
-            verdicts = settle(batch.where("is_verdict").groupBy(*EVENT_COLUMNS).agg(F.max(verdict()).alias("incoming")))
-        dates = [day for (day,) in verdicts.select(F.to_date("event_time")).distinct().collect()]
-        months = {day.replace(day=1) for day in dates}
-        touched = copy.read().where(F.col("event_month").isin(months) & F.col("event_date").isin(dates))
-        copy.replace_dates(_upsert(touched, verdicts), dates, number)
-
-    return start_batches(outcomes, merge, path, every)
-
-
-def merged_history(spark: SparkSession, path: str) -> DataFrame:
-    """The working copy as a labelled history, with each label's ``label_source``."""
-    source = F.when(F.col("row_no").isNull(), "added").when(F.col("verdict").isNull(), "history").otherwise("reviewed")
-    label = F.coalesce("verdict.is_anomaly", "is_anomaly")
-    rows = _working_copy(spark, path).read()
-    return rows.select("row_no", *EVENT_COLUMNS, label.alias("is_anomaly"), source.alias("label_source"))
+    """Label rows by the later of their own verdict and their event's new one, and add a row for each unknown event."""
+    return (
+        attach_or_add(rows.drop(*_DATE_COLUMNS), verdicts, EVENT_COLUMNS, "row_no")
+        .withColumn("verdict", F.greatest("verdict", "incoming"))
+        .withColumn("is_anomaly", F.coalesce("verdict.is_anomaly", "is_anomaly"))
+        .drop("incoming")
+    )
+
+
+class WorkingHistory:
+    """The copy of the history, the verdicts received and the quarantined messages, all under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._copy = OutputTable(spark, f"{folder}/history", partition_by=["event_month"])
+        self._verdicts = OutputTable(spark, f"{folder}/verdicts")
+        self.quarantine = OutputTable(spark, f"{folder}/quarantine")
+
+    def start_merging(self, history: DataFrame, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Copy the history once, then take in verdicts as they arrive and quarantine all other messages."""
+        outcomes = decode_outcomes(messages).withColumn("verdict", verdict())
+        no_verdict = F.lit(None).cast(outcomes.schema["verdict"].dataType)
+        self._copy.replace(_dated(history).withColumn("verdict", no_verdict), 0)
+        self._verdicts.create(outcomes.select(*EVENT_COLUMNS, "verdict").schema)
+        self.quarantine.create(messages.schema)
+
+        def merge(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                self.quarantine.append(batch.where(~F.col("is_verdict")).select(*messages.columns), number)
+                self._verdicts.append(batch.where("is_verdict").select(*EVENT_COLUMNS, "verdict"), number)
+            if number % FOLD_EVERY == 0:
+                self.fold()
+
+        return start_batches(outcomes, merge, self._folder, every)
+
+    def fold(self) -> None:
+        """Write the waiting verdicts into their dates of the copy, under the number of their last batch."""
+        number = self._verdicts.last_number()
+        if number > self._copy.last_number():
+            verdicts = self._waiting_verdicts()
+            dates = [day for (day,) in verdicts.select(F.to_date("event_time")).distinct().collect()]
+            months = {day.replace(day=1) for day in dates}
+            touched = self._copy.read().where(F.col("event_month").isin(months) & F.col("event_date").isin(dates))
+            self._copy.replace_dates(_dated(_upsert(touched, verdicts)), dates, number)
+
+    def read(self) -> DataFrame:
+        """The labelled history under all verdicts so far, with each label's ``label_source``."""
+        verdicts = self._waiting_verdicts()
+        source = F.when(F.col("row_no").isNull(), "added").when(F.col("verdict").isNull(), "history")
+        return _upsert(self._copy.read(), verdicts).select(
+            "row_no", *EVENT_COLUMNS, "is_anomaly", source.otherwise("reviewed").alias("label_source")
+        )
+
+    def _waiting_verdicts(self) -> DataFrame:
+        """Each event's last verdict among those that aren't written into the copy yet."""
+        waiting = self._verdicts.read_after(self._copy.last_number())
+        return settle(waiting.groupBy(*EVENT_COLUMNS).agg(F.max("verdict").alias("incoming")))

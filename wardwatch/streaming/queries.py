@@ -91,10 +91,10 @@ def stream_time_since_previous_event(spark: SparkSession, data_dir: str) -> Data
 
 def merge_outcomes_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the history's labels, and add new events, from the stream of outcomes."""
-    path = scratch_folder(spark, "merged-history")
+    working = outcomes.WorkingHistory(spark, scratch_folder(spark, "merged-history"))
     history = read_table(spark, data_dir, "labelled_events")
-    wait(outcomes.start_merging_outcomes(history, stream_table(spark, data_dir, "outcome_messages"), path))
-    return outcomes.merged_history(spark, path)
+    wait(working.start_merging(history, stream_table(spark, data_dir, "outcome_messages")))
+    return working.read()
 
 
 def score_feed_for_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardwatch.session import cached, scratch_folder
 from wardwatch.sources.outputs import OutputTable
 
 
@@ -14,7 +15,11 @@ def _writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWrit
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None = None, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number, counted from 1. After a failure a number comes again."""
     writer = _writer(stream, folder, every).outputMode(mode)
@@ -26,6 +31,17 @@ def start_parquet(stream: DataFrame, path: str, every: str | None = None) -> Str
     return _writer(stream, path, every).start(path, format="parquet")
 
 
+def start_console(stream: DataFrame, every: str | None = None, mode: str = "append", rows: int = 20) -> StreamingQuery:
+    """Print the first rows of each micro-batch. Spark's console sink would gather the whole batch in one process."""
+
+    def show(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            print(f"Batch {number}: {batch.count()} rows")
+            batch.show(rows)
+
+    return start_batches(stream, show, scratch_folder(stream.sparkSession, "console"), every, mode)
+
+
 def start_snapshots(
     totals: DataFrame,
     path: str,

@@ -87,7 +87,8 @@ class RiskService:
 
     def __enter__(self) -> "RiskService":
         self.retrainer.deploy_first_model()
-        self._scoring = start_window_scoring(self._feed, self.retrainer.registry.path, self.predictions.path, self._every)
+        models = self.retrainer.registry.path
+        self._scoring = start_window_scoring(self._feed, models, self.predictions.path, self._every)
         return self
 
     def __exit__(self, *_) -> None:
