@@ -20,7 +20,8 @@ def csv_fields(line: Column) -> Column:
 
     Spark's CSV reader silently repairs broken quoting, which would let damaged records through.
     """
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def csv_value(field: Column) -> Column:

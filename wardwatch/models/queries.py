@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.features.splits import with_split
 from wardwatch.models import classifiers, clustering, forecast, network, reconstruction, risk
 from wardwatch.models.registry import ModelRegistry
 from wardwatch.models.retraining import Retrainer
@@ -65,8 +66,10 @@ def train_network_keep_best_epoch(spark: SparkSession, data_dir: str) -> DataFra
 
 def reconstruction_error_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag, without labels, the events that a compressed form rebuilds worst."""
-    trained = reconstruction.train_reconstruction(read_table(spark, data_dir, "labelled_events"))
-    return trained.save(scratch_folder(spark, "reconstruction-model")).rows.drop("is_anomaly")
+    history, model_path = read_table(spark, data_dir, "labelled_events"), scratch_folder(spark, "compression")
+    reconstruction.train_compression(history, model_path)
+    flagged = reconstruction.flag_unusual_events(with_split(history), model_path)
+    return flagged.select("row_no", "split_name", "rebuild_error", "threshold", "prediction")
 
 
 def cluster_events_two_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,69 +1,145 @@
 """Anomalies without labels: compress events, rebuild them, and flag those that come back worst.
 
-The compression is principal component analysis, the linear autoencoder with the least squared error. It is fitted
-from the inputs' covariance, which Spark sums up in one pass instead of a hundred epochs.
+An event's inputs are four calendar numbers and an indicator per category value. The compression is principal component
+analysis, the linear autoencoder with the least squared error. It follows from the inputs' covariance, which Spark sums
+up in one pass instead of a hundred epochs. At most seven inputs of an event aren't zero, and tasks touch only those.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+import logging
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
+from itertools import accumulate, combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.evaluation.metrics import classification_report, labelled
 from wardwatch.evaluation.thresholds import ALARM_SHARE
 from wardwatch.features.splits import part, with_split
-from wardwatch.models.inputs import fit_inputs, vocabularies
-from wardwatch.models.scoring import Trained
+from wardwatch.models.inputs import vocabularies
 from wardwatch.operators.counting import without_nulls
 from wardwatch.operators.quantiles import exact_quantile
 from wardwatch.schema import CATEGORY_COLUMNS
-from wardwatch.session import on_all_cores, settle
+from wardwatch.session import settle
+from wardwatch.sources.outputs import Output
 
-CALENDAR_INPUTS = {field: f"{field}(event_time)" for field in ("hour", "day", "month", "year")}
+log = logging.getLogger(__name__)
 
+# Years count from 2000, which changes no standardised value and keeps sums of squares small.
+CALENDAR_INPUTS = ("hour(event_time)", "day(event_time)", "month(event_time)", "year(event_time) - 2000")
 
-def with_rebuild_error(model: PipelineModel, events: DataFrame) -> DataFrame:
-    """Add the mean squared difference between each event's inputs and their rebuilt values.
 
-    The components are orthonormal, so that is the squared length which compression loses, and nothing is rebuilt.
-    """
+def _input_columns() -> list[Column]:
+    return [*map(F.expr, CALENDAR_INPUTS), *map(F.col, CATEGORY_COLUMNS)]
+
+
+def _sparse_reader(vocabulary: dict[str, list[str]]) -> Callable:
+    """A function that gives, for each input column of a batch, every row's place in the input vector and its value."""
+    numbers = len(CALENDAR_INPUTS)
+    starts = list(accumulate(map(len, vocabulary.values()), initial=numbers))
+
+    def entries(columns: list[pa.Array]) -> list[tuple[np.ndarray, np.ndarray]]:
+        found = [(np.full(len(column), place), column.to_numpy()) for place, column in enumerate(columns[:numbers])]
+        for start, values, column in zip(starts, vocabulary.values(), columns[numbers:]):
+            index = pc.index_in(column, pa.array(values, column.type)).fill_null(-1).to_numpy()
+            found.append((start + index, index >= 0))
+        return [(places, values.astype(float)) for places, values in found]
+
+    return entries
+
+
+def _moments(train: DataFrame, vocabulary: dict[str, list[str]]) -> np.ndarray:
+    """The sums of the products of any two inputs, with a constant 1 as the last input."""
+    entries = _sparse_reader(vocabulary)
+    width = len(CALENDAR_INPUTS) + sum(map(len, vocabulary.values())) + 1
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(width * width)
+        for batch in batches:
+            inputs = [*entries(batch.columns), (np.full(len(batch), width - 1), np.ones(len(batch)))]
+            for (row, first), (column, second) in combinations_with_replacement(inputs, 2):
+                np.add.at(sums, row * width + column, first * second)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "total": sums[cells]})
+
+    by_task = train.select(*_input_columns()).mapInArrow(sum_products, "cell bigint, total double")
+    cells, totals = by_task.groupBy("cell").sum("total").toArrow().columns
+    upper = np.zeros((width, width))
+    upper.flat[cells.to_numpy()] = totals.to_numpy()
+    return upper + np.triu(upper, 1).T
 
-    def squared_length(numbers: str) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number * number)
 
-    lost = F.greatest(squared_length("_standard") - squared_length("_compressed"), F.lit(0.0))
-    return (
-        model.transform(events)
-        .withColumns({name: vector_to_array(name) for name in ("_standard", "_compressed")})
-        .select(*events.columns, (lost / F.array_size("_standard")).alias("rebuild_error"))
-    )
+@dataclass(frozen=True)
+class Compression:
+    """The known category values and, for each input, its mean, its scale and its weight in every component."""
 
+    vocabulary: dict[str, list[str]]
+    mean: list[float]
+    scale: list[float]
+    components: list[list[float]]
 
-def train_reconstruction(history: DataFrame, size: int = 32, alarm_share: float = ALARM_SHARE) -> Trained:
-    """Fit on 80% of the events and set the alarm ``threshold`` at a percentile of the others' errors.
+    @classmethod
+    def fit(cls, train: DataFrame, vocabulary: dict[str, list[str]], size: int) -> "Compression":
+        """Standardise the inputs and find their ``size`` main components. A constant input is only centred."""
+        moments = _moments(train, vocabulary)
+        count, sums, products = moments[-1, -1], moments[-1, :-1], moments[:-1, :-1]
+        if not count:
+            raise ValueError("There are no usable rows to train on.")
+        mean = sums / count
+        covariance = (products - np.outer(sums, mean)) / max(count - 1, 1)
+        scale = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1))
+        weakest_first = np.linalg.eigh(covariance / np.outer(scale, scale)).eigenvectors
+        return cls(vocabulary, mean.tolist(), scale.tolist(), weakest_first[:, -size:].tolist())
 
-    The returned rows carry ``rebuild_error``, ``threshold`` and ``prediction``. Labels only serve the report.
+    def rebuild_error(self) -> Column:
+        """The mean squared difference between an event's standardised inputs and their rebuilt values.
+
+        The components are orthonormal, so that is the squared length which compression loses, and nothing is rebuilt.
+        """
+        entries, mean, scale = _sparse_reader(self.vocabulary), np.array(self.mean), np.array(self.scale)
+        loadings = np.array(self.components) / scale[:, None]
+        all_zero = -mean @ loadings, np.sum((mean / scale) ** 2)
+
+        @F.arrow_udf("double")
+        def error(*columns: pa.Array) -> pa.Array:
+            compressed, length = all_zero
+            for places, values in entries(columns):
+                compressed = compressed + values[:, None] * loadings[places]
+                length = length + values * (values - 2 * mean[places]) / scale[places] ** 2
+            return pa.array(np.maximum(length - np.sum(compressed**2, axis=1), 0) / mean.size)
+
+        return error(*_input_columns())
+
+
+def _flagged(errors: DataFrame, threshold: float | None) -> DataFrame:
+    limit = F.lit(threshold).cast("double")
+    prediction = F.when(F.col("rebuild_error") > limit, 1).otherwise(0)
+    return errors.withColumns({"threshold": limit, "prediction": prediction})
+
+
+def train_compression(history: DataFrame, model_path: str, size: int = 32, alarm_share: float = ALARM_SHARE) -> dict:
+    """Fit on 80% of the events, set the alarm threshold at a percentile of the others' errors, and save both.
+
+    Returns the threshold and the test measures, which are the only use of the labels.
     """
-    events = without_nulls(history, "event_time").drop("details")
-    rows = with_split(on_all_cores(events, "row_no"))
-    train = part(rows, "train")
-    centring = StandardScaler(withMean=True, withStd=False)
-    inputs = fit_inputs(train, CALENDAR_INPUTS, vocabularies(events, CATEGORY_COLUMNS), scale_with=centring)
-    # An input that is constant in training is only centred, so a value first met later still adds to the error.
-    factors = Vectors.dense([1 / deviation if deviation else 1.0 for deviation in inputs.stages[-1].std])
-    compression = [
-        ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="_standard"),
-        PCA(k=min(size, factors.size), inputCol="_standard", outputCol="_compressed"),
-    ]
-    model = Pipeline(stages=[*inputs.stages, *compression]).fit(train)
-
-    errors = settle(with_rebuild_error(model, rows).select("row_no", "split_name", "is_anomaly", "rebuild_error"))
-    alarm = exact_quantile(part(errors, "test"), "split_name", "rebuild_error", alarm_share, "row_no")
+    rows = with_split(without_nulls(history, "event_time"))
+    model = Compression.fit(part(rows, "train"), vocabularies(rows, CATEGORY_COLUMNS), size)
+    errors = part(rows, "test").withColumn("rebuild_error", model.rebuild_error())
+    test = settle(errors.select("row_no", "split_name", "is_anomaly", "rebuild_error"))
+    alarm = exact_quantile(test, "split_name", "rebuild_error", alarm_share, "row_no")
     threshold = alarm.agg(F.max("quantile")).first()[0]
-    judged = errors.withColumn("threshold", F.lit(threshold).cast("double")).withColumn(
-        "prediction", F.when(F.col("rebuild_error") > F.col("threshold"), 1).otherwise(0)
-    )
-    measures = classification_report(labelled(part(judged, "test"))).first().asDict()
-    return Trained(model, judged, {"threshold": threshold, **measures})
+    report = {"threshold": threshold} | classification_report(labelled(_flagged(test, threshold))).first().asDict()
+    Output(history.sparkSession, model_path).record(model=asdict(model), **report)
+    log.info("Saved a model to %s: %s", model_path, report)
+    return report
+
+
+def flag_unusual_events(events: DataFrame, model_path: str) -> DataFrame:
+    """Add ``rebuild_error``, ``threshold`` and ``prediction`` under the latest model to all events with a time."""
+    saved = Output(events.sparkSession, model_path)
+    notes = saved.notes(saved.last_number())
+    error = Compression(**notes["model"]).rebuild_error()
+    return _flagged(without_nulls(events, "event_time").withColumn("rebuild_error", error), notes["threshold"])

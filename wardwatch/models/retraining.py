@@ -113,4 +113,4 @@ class Retrainer:
             self._record(self.registry.notes(live_version))
 
     def _record(self, decision: dict) -> None:
-        self._decisions.commit(lambda _: None, decision["round_no"], **decision)
+        self._decisions.record(decision["round_no"], **decision)

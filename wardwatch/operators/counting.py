@@ -103,7 +103,7 @@ def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return rows.unpivot(list(keep), list(columns), "column_name", "value").where(F.col("value").isNotNull())
 
 
-def with_all_names(summary: DataFrame, column: str, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give a summary one row for each name: those without data get 0 in the ``counts`` columns and null elsewhere."""
-    wanted = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
-    return wanted.join(summary, column, "left").fillna(0, list(counts))
+def with_all_names(summary: DataFrame, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Give a summary a row for each ``column_name``; one without data gets 0 in ``counts`` and null elsewhere."""
+    wanted = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("column_name"))
+    return wanted.join(summary, "column_name", "left").fillna(0, list(counts))

@@ -16,6 +16,8 @@ MAX_SLICES = 32_768
 SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 16
 
+SLICE = "_slice"
+
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -30,12 +32,11 @@ def _cut_levels(keys: DataFrame) -> list[Column]:
     depth = min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES).bit_length() - 1
     if depth < 1:
         return []
-    stride = max(1, row_count // (2**depth * SAMPLES_PER_SLICE))
-    sample = keys.where(F.xxhash64("_key") % stride == 0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    share = min(1.0, 2**depth * SAMPLES_PER_SLICE / row_count)
+    sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
 
     def odd_fractions(parts: int) -> Column:
-        numerators = F.sequence(F.lit(1), F.lit(parts), F.lit(2))
-        cuts = F.transform(numerators, lambda odd: F.get("keys", (odd / parts * F.array_size("keys")).cast("int")))
+        cuts = F.expr(f"transform(sequence(1, {parts}, 2), odd -> get(keys, int(odd / {parts} * size(keys))))")
         return F.to_json(cuts, _EXACT_TIMES)
 
     sampled, *levels = sample.select(F.array_size("keys"), *[odd_fractions(2 << n) for n in range(depth)]).first()
@@ -43,15 +44,25 @@ def _cut_levels(keys: DataFrame) -> list[Column]:
     return [F.from_json(F.lit(cuts), list_type, _EXACT_TIMES) for n, cuts in enumerate(levels) if 2 << n <= sampled]
 
 
-def _with_slices(rows: DataFrame, levels: Sequence[Column]) -> DataFrame:
-    """Add each row's ``_slice``, by binary search, and whether it ``_is_cut``: the row with which its slice begins."""
-    key, at = F.col("_key"), F.col("_slice")
-    rows = rows.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
-    for level in levels:
-        cut = F.get(level, at)
-        went_right = F.when(cut <= key, 1).otherwise(0)
-        rows = rows.withColumns({"_slice": 2 * at + went_right, "_is_cut": F.col("_is_cut") | (cut == key)})
-    return rows.drop("_key")
+class Slicer:
+    """Cuts the ascending order of some terms into slices that hold about equally many of the given rows."""
+
+    def __init__(self, rows: DataFrame, terms: Sequence[Column | str]):
+        columns = [F.col(term) if isinstance(term, str) else term for term in terms]
+        self._key = F.struct(*[column.alias(f"term_{place}") for place, column in enumerate(columns)])
+        self._levels = _cut_levels(rows.select(self._key.alias("_key")))
+        self.slices = 2 ** len(self._levels)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``, found by binary search, and whether it ``_is_cut``: the first of its slice."""
+        step = {
+            SLICE: F.expr(f"2 * {SLICE} + if(_cut <= _key, 1, 0)"),
+            "_is_cut": F.expr("_is_cut OR _cut = _key"),
+        }
+        rows = rows.withColumns({"_key": self._key, SLICE: F.lit(0), "_is_cut": F.lit(False)})
+        for level in self._levels:
+            rows = rows.withColumn("_cut", F.get(level, SLICE)).withColumns(step)
+        return rows.drop("_key", "_cut")
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -69,10 +80,8 @@ class Ordered:
         self._rows = rows
         self._groups = list(group_by)
         self._order = list(order_by)
-        terms = [F.col(term) if isinstance(term, str) else term for term in (*group_by, *order_by)]
-        keyed = rows.withColumn("_key", F.struct(*[term.alias(f"term_{n}") for n, term in enumerate(terms)]))
-        levels = _cut_levels(keyed.select("_key"))
-        self._sliced = _with_slices(keyed, levels) if levels else None
+        slicer = Slicer(rows, [*group_by, *order_by])
+        self._sliced = slicer.assign(rows) if slicer.slices > 1 else None
 
     def with_position(self, name: str, first: int = 1) -> DataFrame:
         """Number the rows of each group from ``first``."""
@@ -104,8 +113,8 @@ class Ordered:
         is_cut, steps_back = F.col("_is_cut"), F.col("_steps_back")
         return (
             self._sliced.withColumn("_steps_back", F.explode(F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
-            .withColumn("_slice", F.col("_slice") - steps_back)
-            .withColumn(name, shifted.over(self._window("_slice")))
+            .withColumn(SLICE, F.col(SLICE) - steps_back)
+            .withColumn(name, shifted.over(self._window(SLICE)))
             .where(~is_cut | (steps_back == int(looks_back)))
             .select(*self._rows.columns, name)
         )
@@ -115,18 +124,18 @@ class Ordered:
         if self._sliced is None:
             return self._rows.withColumn(name, merge(aggregate(value).over(_earlier_rows(self._window())), F.lit(None)))
         # Passing through ``explode`` keeps the optimizer from expanding the join key into the whole binary search.
-        rows = self._sliced.withColumn("_slice", F.explode(F.array("_slice")))
-        part = F.struct("_slice", *self._groups)
-        earlier_slices = _earlier_rows(Window.partitionBy(*self._groups).orderBy("_slice"))
+        rows = self._sliced.withColumn(SLICE, F.explode(F.array(SLICE)))
+        part = F.struct(SLICE, *self._groups)
+        earlier_slices = _earlier_rows(Window.partitionBy(*self._groups).orderBy(SLICE))
         # Only a group that a cut runs through has anything to carry over, so there is at most one row per slice.
         carried = (
-            rows.groupBy("_slice", *self._groups)
+            rows.groupBy(SLICE, *self._groups)
             .agg(aggregate(value).alias("_total"))
             .select(part.alias("_part"), aggregate("_total").over(earlier_slices).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
         return (
-            rows.withColumn("_inside", aggregate(value).over(_earlier_rows(self._window("_slice"))))
+            rows.withColumn("_inside", aggregate(value).over(_earlier_rows(self._window(SLICE))))
             .join(F.broadcast(carried), part == F.col("_part"), "left")
             .select(*self._rows.columns, merge(F.col("_inside"), F.col("_carried")).alias(name))
         )

@@ -4,42 +4,60 @@ Spark's ``percentile`` holds all of a group's values in one task. Here the value
 its ``size`` and its ``least`` and ``greatest`` value, and only the runs are put in order.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardwatch.operators.counting import stack_columns
 from wardwatch.operators.lookup import attach
 from wardwatch.operators.ordering import Ordered
 from wardwatch.session import settle
 
+BLOCK_BITS = 16
 SKETCH_ACCURACY = 10_000
 WHISKER_REACH = 1.5
 
 
-def summarise_counts(counts: DataFrame, group: str, shares: Mapping[str, float]) -> DataFrame:
-    """Count, mean, deviation, extremes and one quantile per named share, from each ``value``'s ``event_count``.
+def summarise_integers(rows: DataFrame, columns: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Count, mean, deviation, extremes and one quantile per named share, for each ``column_name`` that has values.
 
-    This suits values that repeat, such as levels, hours or seconds: counting them is the only pass over the rows.
+    A first pass summarises blocks of ``2**BLOCK_BITS`` neighbouring numbers, and a second counts the single values in
+    the one or two blocks at each quantile. So the numbers' range bounds what is shuffled, however many rows there are:
+    a century of seconds has under 50,000 blocks.
     """
-    size, value = F.col("size"), F.col("least")
-    runs = settle(counts.selectExpr(group, "event_count AS size", "double(value) AS least"))
-    totals = runs.groupBy(group).agg(
-        F.sum(size).alias("value_count"), (F.sum(size * value) / F.sum(size)).alias("mean_value")
+    value, size, mean = F.col("value"), F.col("size"), F.col("mean")
+    values = stack_columns(rows, columns).withColumn("block", F.shiftright(value, BLOCK_BITS))
+    run = [F.count("*").alias("size"), F.min(value).alias("least"), F.max(value).alias("greatest")]
+    column = Window.partitionBy("column_name")
+    blocks = settle(
+        values.groupBy("column_name", "block")
+        .agg(*run, F.avg(value).alias("mean"), F.var_pop(value).alias("variance"))
+        .withColumn("start", F.sum(size).over(column.orderBy("block")) - size)
+        .withColumn("value_count", F.sum(size).over(column))
+        .withColumn("mean_value", F.sum(size * mean).over(column) / F.col("value_count"))
     )
-    placed = attach(Ordered(runs, ["least"], [group]).with_sum_before("start", size), totals, [group], "least")
-    variance = F.try_divide(F.sum(size * (value - F.col("mean_value")) ** 2), F.col("value_count") - 1)
-    return (
-        placed.withColumn("greatest", value)
-        .groupBy(group, "value_count", "mean_value")
-        .agg(
-            F.sqrt(variance).alias("std_dev"),
-            F.min(value).alias("min_value"),
-            *[_interpolated(share).alias(name) for name, share in shares.items()],
-            F.max(value).alias("max_value"),
-        )
+    start = F.col("start")
+    reached = [(position > start - 1) & (position < start + size) for position in map(_position, shares.values())]
+    wanted = blocks.where(reduce(or_, reached)).select("column_name", "block", "value_count", "start")
+    quantiles = (
+        values.join(F.broadcast(wanted), ["column_name", "block"])
+        .groupBy(*wanted.columns, value)
+        .agg(*run)
+        .withColumn("start", start + F.sum(size).over(Window.partitionBy(*wanted.columns).orderBy(value)) - size)
+        .groupBy("column_name")
+        .agg(*[_interpolated(share).alias(name) for name, share in shares.items()])
+    )
+    squares = F.sum(size * (F.col("variance") + (mean - F.col("mean_value")) ** 2))
+    moments = blocks.groupBy("column_name", "value_count", "mean_value").agg(
+        F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("std_dev"),
+        F.min("least").cast("double").alias("min_value"),
+        F.max("greatest").cast("double").alias("max_value"),
     )
+    return moments.join(quantiles, "column_name").select(*moments.columns[:-1], *shares, "max_value")
 
 
 def exact_quantile(rows: DataFrame, group: str, value: str, share: float, row_key: str) -> DataFrame:
@@ -63,9 +81,14 @@ def exact_quantile(rows: DataFrame, group: str, value: str, share: float, row_ke
     return placed.groupBy(group).agg(_interpolated(share).alias("quantile"))
 
 
+def _position(share: float) -> Column:
+    """Where a quantile lies among the sorted values. Decimals keep whole positions whole."""
+    return F.lit(Decimal(str(share))) * (F.col("value_count") - 1)
+
+
 def _interpolated(share: float) -> Column:
-    """The aggregate that reads one quantile off a group's ordered runs. Decimals keep whole positions whole."""
-    position = F.lit(Decimal(str(share))) * (F.col("value_count") - 1)
+    """The aggregate that reads one quantile off a group's ordered runs."""
+    position = _position(share)
     below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
     return below + (above - below) * F.max((position - F.floor(position)).cast("double"))
 

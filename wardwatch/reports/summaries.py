@@ -9,7 +9,7 @@ from wardwatch.functions.scales import UNIX_SECONDS_SQL, severity_level
 from wardwatch.functions.times import hour_start, month_start
 from wardwatch.operators.categories import value_counts
 from wardwatch.operators.counting import with_all_names, without_nulls
-from wardwatch.operators.quantiles import summarise_counts
+from wardwatch.operators.quantiles import summarise_integers
 
 # A sketch of 2**14 registers has a standard error of 0.8% and is all but exact for a few hundred values.
 DISTINCT_SKETCH_BITS = 14
@@ -30,7 +30,7 @@ def describe_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(count).alias("top_count"),
         )
     )
-    return with_all_names(summary, "column_name", columns, ["value_count", "distinct_count", "top_count"])
+    return with_all_names(summary, columns, ["value_count", "distinct_count", "top_count"])
 
 
 def describe_numbers(history: DataFrame) -> DataFrame:
@@ -41,10 +41,9 @@ def describe_numbers(history: DataFrame) -> DataFrame:
         "severity_level": severity_level(),
         "is_anomaly": F.col("is_anomaly"),
     }
-    names = list(features)
-    counts = value_counts(history.withColumns(features), names).withColumnRenamed("column_name", "feature_name")
-    summary = summarise_counts(counts, "feature_name", {"q1": 0.25, "median_value": 0.5, "q3": 0.75})
-    return with_all_names(summary, "feature_name", names, ["value_count"])
+    names, quartiles = list(features), {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+    summary = summarise_integers(history.withColumns(features), names, quartiles)
+    return with_all_names(summary, names, ["value_count"]).withColumnRenamed("column_name", "feature_name")
 
 
 def _distinct_sketch(column: str) -> Column:

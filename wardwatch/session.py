@@ -46,12 +46,6 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan before costly work on each row, but only if its files are too few to keep the cores busy."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while several actions read it; lost parts are computed again."""

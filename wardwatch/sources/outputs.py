@@ -70,6 +70,10 @@ class Output:
         self._folders.write_text(f"{folder}/{_MARKER}", "")
         return folder
 
+    def record(self, number: int | None = None, **notes) -> None:
+        """Make a commit that holds only its notes."""
+        self.commit(lambda _: None, number, **notes)
+
     def _notes_in(self, folder: str) -> dict:
         return json.loads(self._folders.read_text(f"{folder}/{_NOTES}"))
 
@@ -85,7 +89,7 @@ class OutputTable(Output):
 
     def create(self, schema: StructType) -> None:
         """Make the table readable before its first rows, as an empty commit 0."""
-        self.commit(lambda _: None, 0, mode="append", format=self._format, schema=schema.jsonValue())
+        self.record(0, mode="append", format=self._format, schema=schema.jsonValue())
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add the rows of batch ``number``, unless that batch has been added before."""
