@@ -9,8 +9,9 @@ from wardwatch.evaluation.metrics import classification_report, error_metrics, l
 from wardwatch.features.splits import SEED, THREE_WAY_SEED, THREE_WAY_SHARES, part, with_split
 from wardwatch.functions import draws
 from wardwatch.functions.scales import seasonal_basis_sql, severity_level_sql
+from wardwatch.functions.times import month_start
 from wardwatch.models.inputs import fit_inputs, prepare_examples, scaler, vocabularies, weighted_cells
-from wardwatch.models.risk import usable_events
+from wardwatch.models.risk import RISK_INPUTS, usable_events
 from wardwatch.models.scoring import Trained, measure, score
 from wardwatch.operators.counting import without_nulls
 from wardwatch.schema import CATEGORY_COLUMNS, SEVERITIES
@@ -42,7 +43,7 @@ def train_anomaly_forest(history: DataFrame, trees: int = 100, depth: int = 5) -
         seed=SEED,
     )
     model = PipelineModel([*inputs.stages, forest.fit(prepare_examples(train, inputs, "weight"))])
-    return Trained(model, rows, measure(model, part(cells, "test"), "weight"))
+    return Trained(model, rows, measure(model, part(cells, "test"), "weight"), CATEGORY_COLUMNS)
 
 
 def train_seasonal_trees(history: DataFrame, most_trees: int = 100) -> Trained:
@@ -76,10 +77,10 @@ def train_perceptron(history: DataFrame) -> Trained:
 
     The four inputs are standardised, as raw indexes in the dozens would saturate the sigmoid units.
     """
-    rows = with_split(usable_events(history))
-    train = part(rows, "train")
+    rows = with_split(usable_events(history)).withColumn("event_time", month_start(F.col("event_time")))
+    train, test = part(rows, "train"), weighted_cells(part(rows, "test"), *RISK_INPUTS)
     vocabulary = vocabularies(train, CATEGORY_COLUMNS)
     inputs = fit_inputs(train, {"month_no": "month(event_time)"}, vocabulary, "indexes", scaler("standard"))
     perceptron = MultilayerPerceptronClassifier(labelCol="is_anomaly", layers=[4, 10, 5, 2], seed=SEED)
     model = PipelineModel([*inputs.stages, perceptron.fit(prepare_examples(train, inputs))])
-    return Trained(model, rows, measure(model, part(rows, "test")))
+    return Trained(model, rows, measure(model, test, "weight"), RISK_INPUTS)

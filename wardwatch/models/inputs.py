@@ -32,7 +32,7 @@ MAX_CATEGORIES = 2_000
 # A value's anomaly rate is blended with the overall rate as if it had this many more events of average risk.
 RATE_SMOOTHING = 50.0
 
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
 # Tells a learner that there are two classes, which saves it a pass and holds even if only one of them occurs.

@@ -8,6 +8,7 @@ perceptron, so scoring and saving stay in the JVM.
 
 import logging
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +21,22 @@ from pyspark.sql import functions as F
 
 from wardwatch.evaluation.metrics import classification_report
 from wardwatch.features.splits import SEED, part, with_split
+from wardwatch.functions import draws
 from wardwatch.functions.scales import severity_level_sql
 from wardwatch.models.classifiers import rated_events
 from wardwatch.models.inputs import fit_inputs, prepare_examples, scaler, vocabularies, weighted_cells
 from wardwatch.models.registry import ModelRegistry
 from wardwatch.models.scoring import Trained, score
 from wardwatch.schema import CATEGORY_COLUMNS
-from wardwatch.session import cached, settle
+from wardwatch.session import settle
 
 log = logging.getLogger(__name__)
 
 HIDDEN_UNITS = 32
 
+# Equal events are stored as one counted row per lot of this many events. Tasks still visit every event once per pass.
+EVENTS_PER_LOT = 20_000
+
 
 def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 64, rate: float = 0.01) -> Callable:
     """The task that trains on one partition and returns its weights with the number of rows that it saw."""
@@ -56,8 +61,9 @@ def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 64, r
         for batch in batches:
             inputs = batch["inputs"].flatten().to_numpy().reshape(len(batch), -1)
             labels = batch["is_anomaly"].to_numpy()
-            seen += len(batch)
-            for picked in np.array_split(shuffler.permutation(len(batch)), -(-len(batch) // batch_size)):
+            events = shuffler.permutation(np.repeat(np.arange(len(batch)), batch["weight"].to_numpy()))
+            seen += len(events)
+            for picked in np.array_split(events, ceil(len(events) / batch_size)):
                 slope = gradient(weights, inputs[picked], labels[picked])
                 steps += 1
                 drift, noise = 0.9 * drift + 0.1 * slope, 0.999 * noise + 0.001 * slope * slope
@@ -92,26 +98,28 @@ def train_network(history: DataFrame, model_path: str, epochs: int = 10) -> Trai
     """
     registry = ModelRegistry(history.sparkSession, model_path)
     rows = with_split(rated_events(history).select("row_no", *CATEGORY_COLUMNS, "is_anomaly"))
-    train = part(rows, "train")
+    train, used_rows = part(rows, "train"), rows.count()
+    lot = draws.bucket("row_no", ceil(used_rows / EVENTS_PER_LOT), SEED, "lot").alias("lot")
+    train_cells = weighted_cells(train, *CATEGORY_COLUMNS, lot)
     numbers = {"severity_level": severity_level_sql(lowest=0)}
-    vocabulary = vocabularies(train, ["event_type", "event_location"])
+    vocabulary = vocabularies(train_cells, ["event_type", "event_location"], "weight")
     inputs = fit_inputs(train, numbers, vocabulary, scale_with=scaler("standard"))
-    prepared = prepare_examples(train, inputs)
+    prepared = prepare_examples(train_cells, inputs, "weight")
+    examples = prepared.select(vector_to_array("features", "float32").alias("inputs"), "is_anomaly", "weight")
     test_cells = weighted_cells(part(rows, "test"), *CATEGORY_COLUMNS)
     test = settle(inputs.transform(test_cells).select("features", "is_anomaly", "weight"))
     sample, width = settle(prepared.limit(1)), inputs.stages[-1].mean.size
     weights = np.random.default_rng(SEED).normal(0, width**-0.5, (width + 3) * HIDDEN_UNITS + 2)
 
     passes, best = [], None
-    with cached(prepared.select(vector_to_array("features", "float32").alias("inputs"), "is_anomaly")) as examples:
-        for epoch in range(1, epochs + 1):
-            weights = _averaged_pass(examples, weights, epoch)
-            network = _as_perceptron(weights, sample, width)
-            measures = classification_report(score(network, test), weight="weight").fillna(0, ["f1"]).first().asDict()
-            passes.append({"epoch_no": epoch, **measures})
-            log.info("Finished a pass: %s", passes[-1])
-            if best is None or measures["f1"] > best["f1"]:
-                best = passes[-1]
-                registry.deploy(PipelineModel([*inputs.stages, network]), **best)
-    report = {"used_rows": rows.count(), "best_epoch": best["epoch_no"], "epochs": passes}
+    for epoch in range(1, epochs + 1):
+        weights = _averaged_pass(examples, weights, epoch)
+        network = _as_perceptron(weights, sample, width)
+        measures = classification_report(score(network, test), weight="weight").fillna(0, ["f1"]).first().asDict()
+        passes.append({"epoch_no": epoch, **measures})
+        log.info("Finished a pass: %s", passes[-1])
+        if best is None or measures["f1"] > best["f1"]:
+            best = passes[-1]
+            registry.deploy(PipelineModel([*inputs.stages, network]), **best)
+    report = {"used_rows": used_rows, "best_epoch": best["epoch_no"], "epochs": passes}
     return Trained(registry.require_latest(), rows, report)

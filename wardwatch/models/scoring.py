@@ -1,6 +1,7 @@
 """Applying a fitted classifier and measuring it on held-out rows."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
@@ -12,8 +13,10 @@ from wardwatch.evaluation.metrics import predicted
 from wardwatch.evaluation.roc import roc_and_accuracy
 from wardwatch.ingest.store import typed_events
 from wardwatch.models.registry import ModelRegistry
-from wardwatch.operators.counting import all_present
+from wardwatch.operators.counting import all_present, row_weight
+from wardwatch.operators.lookup import attach
 from wardwatch.schema import CATEGORY_COLUMNS
+from wardwatch.session import settle
 from wardwatch.sources.outputs import OutputTable
 
 log = logging.getLogger(__name__)
@@ -21,11 +24,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Trained:
-    """What a training job gives back: the model, the rows it used with their ``split_name``, and its measures."""
+    """What a training job gives back: the model, the rows it used with their ``split_name``, and its measures.
+
+    ``discrete_inputs`` names all of the model's input columns if these take only few values.
+    """
 
     model: PipelineModel
     rows: DataFrame
     report: dict
+    discrete_inputs: Sequence[str] = ()
 
     def save(self, model_path: str, load_back: bool = False) -> "Trained":
         """Deploy the model as the folder's latest version, with the report as its notes.
@@ -38,8 +45,13 @@ class Trained:
         return replace(self, model=registry.require_latest()) if load_back else self
 
     def scores(self) -> DataFrame:
-        """Every used row's set, label, score and prediction."""
-        return score(self.model, self.rows).select("row_no", "split_name", "is_anomaly", "score", "prediction")
+        """Every used row's set, label, score and prediction. Each combination of discrete inputs is scored once."""
+        if self.discrete_inputs:
+            combinations = settle(score(self.model, self.rows.select(*self.discrete_inputs).distinct()))
+            scored = attach(self.rows, combinations, self.discrete_inputs, "row_no")
+        else:
+            scored = score(self.model, self.rows)
+        return scored.select("row_no", "split_name", "is_anomaly", "score", "prediction")
 
 
 def score(model: PipelineModel, events: DataFrame) -> DataFrame:
@@ -50,7 +62,8 @@ def score(model: PipelineModel, events: DataFrame) -> DataFrame:
 
 def measure(model: PipelineModel, test: DataFrame, weight: str | None = None) -> dict:
     """A model's exact ``roc_auc`` and its ``accuracy`` on labelled rows."""
-    return roc_and_accuracy(score(model, test), weight=weight).select("roc_auc", "accuracy").first().asDict()
+    cases = settle(score(model, test).select("is_anomaly", "score", row_weight(weight).alias("weight")))
+    return roc_and_accuracy(cases, weight="weight").select("roc_auc", "accuracy").first().asDict()
 
 
 def deploy_and_compare(registry: ModelRegistry, model: PipelineModel, events: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ class Slicer:
         return rows.drop("_key", "_cut")
 
 
-def _earlier_rows(window: WindowSpec) -> WindowSpec:
+def earlier_rows(window: WindowSpec) -> WindowSpec:
+    """The window narrowed to the rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -122,11 +123,11 @@ class Ordered:
     def _running(self, name: str, value: Column, aggregate: Callable, merge: Callable) -> DataFrame:
         """Merge the aggregate over a slice's earlier rows with that over the group's earlier slices."""
         if self._sliced is None:
-            return self._rows.withColumn(name, merge(aggregate(value).over(_earlier_rows(self._window())), F.lit(None)))
+            return self._rows.withColumn(name, merge(aggregate(value).over(earlier_rows(self._window())), F.lit(None)))
         # Passing through ``explode`` keeps the optimizer from expanding the join key into the whole binary search.
         rows = self._sliced.withColumn(SLICE, F.explode(F.array(SLICE)))
         part = F.struct(SLICE, *self._groups)
-        earlier_slices = _earlier_rows(Window.partitionBy(*self._groups).orderBy(SLICE))
+        earlier_slices = earlier_rows(Window.partitionBy(*self._groups).orderBy(SLICE))
         # Only a group that a cut runs through has anything to carry over, so there is at most one row per slice.
         carried = (
             rows.groupBy(SLICE, *self._groups)
@@ -135,7 +136,7 @@ class Ordered:
             .where(F.col("_carried").isNotNull())
         )
         return (
-            rows.withColumn("_inside", aggregate(value).over(_earlier_rows(self._window(SLICE))))
+            rows.withColumn("_inside", aggregate(value).over(earlier_rows(self._window(SLICE))))
             .join(F.broadcast(carried), part == F.col("_part"), "left")
             .select(*self._rows.columns, merge(F.col("_inside"), F.col("_carried")).alias(name))
         )

@@ -40,6 +40,11 @@ def severity_counts(events: DataFrame) -> DataFrame:
     return ranked(count_by(events, "severity"), "sort_position", level, "severity")
 
 
+def location_counts(events: DataFrame) -> DataFrame:
+    """Counts per location, numbered in code point order."""
+    return ranked(count_by(events, "event_location"), "sort_position", "event_location")
+
+
 def top_locations(events: DataFrame, size: int = 10, weight: str | None = None) -> DataFrame:
     """The ``size`` locations with the most events, ties in code point order."""
     top = (

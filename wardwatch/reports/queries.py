@@ -30,6 +30,11 @@ def top_ten_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.top_locations(read_table(spark, data_dir, "stored_events"))
 
 
+def location_counts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the history's events per location, in the order of a heat map's axis."""
+    return distributions.location_counts(read_table(spark, data_dir, "labelled_events"))
+
+
 def mean_severity_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare locations by the mean severity of their stored events."""
     return distributions.mean_severity(read_table(spark, data_dir, "stored_events"))
@@ -87,6 +92,11 @@ def hourly_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.locations_per_hour(trends.hourly_location_counts(read_table(spark, data_dir, "labelled_events")))
 
 
+def history_sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the history in the live job's sliding windows, to show how full a window usually gets."""
+    return trends.sliding_counts(read_table(spark, data_dir, "labelled_events"))
+
+
 def daily_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box-plot figures of each type's daily counts."""
     return trends.box_plot_figures(trends.daily_type_counts(read_table(spark, data_dir, "labelled_events")))

@@ -1,15 +1,18 @@
-"""How the number of events moves over hours, days and months."""
+"""How the number of events moves over minutes, hours, days and months."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.functions.times import hour_start, month_start, weekday_name
+from wardwatch.functions.times import from_instant, hour_start, month_start, to_instant, weekday_name
+from wardwatch.ingest.feed import LATENESS_SECONDS
 from wardwatch.operators.counting import count_by, without_nulls
 from wardwatch.operators.quantiles import with_box_plot_fences
 from wardwatch.reports.distributions import TYPE_COLUMNS, by_type
+from wardwatch.schema import CATEGORY_COLUMNS
 
 
 def event_date() -> Column:
+    """The UTC day of ``event_time``."""
     return F.to_date("event_time").alias("event_date")
 
 
@@ -55,6 +58,25 @@ def locations_per_hour(location_counts: DataFrame) -> DataFrame:
     return location_counts.groupBy("window_start").agg(F.count("event_location").alias("location_count"))
 
 
+def sliding_counts(events: DataFrame) -> DataFrame:
+    """Counts per type, location and severity in one-minute windows that start every 30 seconds.
+
+    On a stream, a window is finished once an event more than a minute past its end has been seen.
+    """
+    return (
+        events.withColumn("instant", to_instant(F.col("event_time")))
+        .withWatermark("instant", f"{LATENESS_SECONDS} seconds")
+        .groupBy(F.window("instant", "1 minute", "30 seconds"), *CATEGORY_COLUMNS)
+        .agg(F.count("*").alias("event_count"))
+        .select(
+            from_instant(F.col("window.start")).alias("window_start"),
+            from_instant(F.col("window.end")).alias("window_end"),
+            *CATEGORY_COLUMNS,
+            "event_count",
+        )
+    )
+
+
 def box_plot_figures(daily_counts: DataFrame) -> DataFrame:
     """Quartiles, whiskers and the number of outlying days of each type's :func:`daily_type_counts`."""
     count = F.col("event_count")

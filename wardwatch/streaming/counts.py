@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardwatch.functions import payloads
-from wardwatch.functions.times import from_instant, parse_time, to_instant
-from wardwatch.ingest.feed import LATENESS_SECONDS, timed_events
+from wardwatch.functions.times import parse_time
+from wardwatch.ingest.feed import timed_events
 from wardwatch.reports.frequencies import frequency_profile
-from wardwatch.reports.trends import daily_severity_counts, hourly_location_counts, locations_per_hour
+from wardwatch.reports.trends import daily_severity_counts, hourly_location_counts, locations_per_hour, sliding_counts
 from wardwatch.schema import CATEGORY_COLUMNS
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.streaming.runner import start_batches, start_parquet, start_snapshots
@@ -38,25 +38,6 @@ def start_hourly_locations(messages: DataFrame, path: str, every: str | None = N
     return start_snapshots(pairs, path, every, shape=locations_per_hour)
 
 
-def sliding_counts(events: DataFrame) -> DataFrame:
-    """Counts per type, location and severity in one-minute windows that start every 30 seconds.
-
-    On a stream, a window is finished once an event more than a minute past its end has been seen.
-    """
-    return (
-        events.withColumn("instant", to_instant(F.col("event_time")))
-        .withWatermark("instant", f"{LATENESS_SECONDS} seconds")
-        .groupBy(F.window("instant", "1 minute", "30 seconds"), *CATEGORY_COLUMNS)
-        .agg(F.count("*").alias("event_count"))
-        .select(
-            from_instant(F.col("window.start")).alias("window_start"),
-            from_instant(F.col("window.end")).alias("window_end"),
-            *CATEGORY_COLUMNS,
-            "event_count",
-        )
-    )
-
-
 def start_sliding_counts(messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append each finished sliding window to a Parquet folder, once."""
     return start_parquet(sliding_counts(timed_events(messages, *CATEGORY_COLUMNS)), path, every)

@@ -12,9 +12,9 @@ from wardwatch.models.registry import ModelRegistry
 from wardwatch.models.retraining import Retrainer
 from wardwatch.models.risk import BOOSTED, RiskSettings
 from wardwatch.models.scoring import score
+from wardwatch.reports.trends import sliding_counts
 from wardwatch.schema import CATEGORY_COLUMNS, EVENT_COLUMNS
 from wardwatch.sources.outputs import OutputTable
-from wardwatch.streaming.counts import sliding_counts
 from wardwatch.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
