@@ -34,6 +34,20 @@ def test_queries_can_be_listed_run_and_shown(spark, odd_dir, out, capsys):
     assert "Ashford" in capsys.readouterr().out
 
 
+def test_plain_parquet_can_be_shown(spark, odd_dir, capsys):
+    main(["show", table_path(odd_dir, "past_model_scores")])
+    assert "model_version" in capsys.readouterr().out
+
+
+def test_indicators_can_be_decoded_with_the_written_positions(spark, odd_dir, history, out):
+    main(["dummy-code", table_path(odd_dir, "labelled_events"), out])
+    positions = OutputTable(spark, f"{out}/positions").read().where("column_name = 'event_location'")
+    places = dict(rows_of(positions, "code", "value"))
+    coded = rows_of(OutputTable(spark, f"{out}/events").read(), "row_no", "location_flags")
+    decoded = [(row_no, places[flags.index(1)] if 1 in flags else None) for row_no, flags in coded]
+    assert decoded == rows_of(history, "row_no", "event_location")
+
+
 def test_a_second_dashboard_replaces_the_first(spark, sample_dir, odd_dir, out):
     for data_dir in (sample_dir, odd_dir):
         main(["build-dashboard", table_path(data_dir, "labelled_events"), out])

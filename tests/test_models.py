@@ -57,8 +57,8 @@ def assert_sound_scores(scores: pd.DataFrame, used: pd.DataFrame, least_area: fl
     ],
 )
 def test_known_null_and_unseen_values_are_encoded(spark, encoding, expected):
-    train = frame(spark, [("b", 1), ("b", 1), ("a", 0), ("", 0)], "place string, is_anomaly int")
-    fitted = inputs.fit_inputs(train, {}, inputs.vocabularies(train, ["place"]), encoding)
+    train = frame(spark, [("b", 1, 2), ("a", 0, 1), ("", 0, 1)], "place string, is_anomaly int, weight int")
+    fitted = inputs.fit_inputs(train, {}, ["place"], encoding, weight="weight")
     encoded = fitted.transform(frame(spark, [("b",), ("",), ("a",), ("new",), (None,)], "place string")).collect()
     np.testing.assert_allclose([row.features.toArray() for row in encoded], expected)
 

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from wardwatch.catalog import QUERIES
-from wardwatch.features import gaps, splits
+from wardwatch.features import codes, gaps, splits
 from wardwatch.ingest import event_files, history_csv, publish, store
+from wardwatch.ingest.feed import quarantine_dead_letters
 from wardwatch.ingest.history_csv import read_history
 from wardwatch.plans import backfill, daily, dashboard, exploration, quality
 from wardwatch.sources.database import EVENT_TABLE, DatabaseTable
@@ -35,7 +36,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 def show(spark: SparkSession, output: str, rows: int = 20) -> None:
     """Print the schema and the first rows of a job's output, even while the job runs."""
-    current = OutputTable(spark, output).read()
+    table = OutputTable(spark, output)
+    current = table.read() if table.commits() else spark.read.parquet(output)
     current.printSchema()
     current.show(rows)
 
@@ -57,6 +59,11 @@ def extract_events(
     store.extract_events(DatabaseTable(spark, jdbc_url, table, key, connections), output)
 
 
+def dead_letters(spark: SparkSession, messages: str, output: str) -> None:
+    """Write the recorded messages that can't be routed or stored to a quarantine table, with the reason."""
+    quarantine_dead_letters(read_as(spark, messages, "feed_messages"), output)
+
+
 def publish_history(spark: SparkSession, history: str, topics: str) -> None:
     """Publish the history as JSON messages to the category topics."""
     publish.publish_history(read_history(spark, history), topics)
@@ -92,6 +99,12 @@ def cache_gaps(spark: SparkSession, history: str, output: str) -> None:
     gaps.cached_time_to_next(spark, history, output)
 
 
+def dummy_code(spark: SparkSession, history: str, output: str) -> None:
+    """Write each event's 0/1 indicators to OUTPUT/events, and what they stand for to OUTPUT/positions."""
+    events = codes.dummy_coded(read_history(spark, history), f"{output}/positions")
+    OutputTable(spark, f"{output}/events").replace(events)
+
+
 def split_history(
     spark: SparkSession,
     history: str,

@@ -19,6 +19,7 @@ INDEX_NAMES = {"event_type": "type_index", "event_location": "location_index", "
 
 
 def squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> Column:
+    """The squared Euclidean distance from the point in the named columns to a fixed centre."""
     return sum((F.col(name) - float(at)) * (F.col(name) - float(at)) for name, at in zip(coordinates, centre))
 
 

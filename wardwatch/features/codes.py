@@ -9,6 +9,7 @@ from wardwatch.functions.scales import DEFAULT_AS_OF, severity_level, time_featu
 from wardwatch.operators import categories
 from wardwatch.operators.counting import without_nulls
 from wardwatch.schema import CATEGORY_COLUMNS
+from wardwatch.sources.outputs import OutputTable
 
 CODE_NAMES = {"event_type": "type_code", "event_location": "location_code", "severity": "severity_code"}
 FLAG_NAMES = {"event_type": "type_flags", "event_location": "location_flags"}
@@ -28,9 +29,10 @@ def first_seen_codes(stored: DataFrame) -> DataFrame:
     return coded.select("row_id", *CODE_NAMES.values()).fillna(-1, list(CODE_NAMES.values()))
 
 
-def dummy_coded(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each event as a severity number and two lists of 0/1 indicators, and the value behind each list position."""
+def dummy_coded(history: DataFrame, positions_path: str) -> DataFrame:
+    """Each event as a severity number and two lists of 0/1 indicators; writes the value behind each list position."""
     positions = categories.by_value(history, list(FLAG_NAMES))
+    OutputTable(history.sparkSession, positions_path).replace(positions)
     sizes = categories.dictionary_sizes(positions, list(FLAG_NAMES))
 
     def flags(column: str) -> Column:
@@ -39,7 +41,7 @@ def dummy_coded(history: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.coalesce(one_set, F.array_repeat(zero, size)).alias(FLAG_NAMES[column])
 
     coded = categories.with_codes(history, positions, FLAG_NAMES, "row_no")
-    return coded.select("row_no", severity_level(lowest=0).alias("severity_code"), *map(flags, FLAG_NAMES)), positions
+    return coded.select("row_no", severity_level(lowest=0).alias("severity_code"), *map(flags, FLAG_NAMES))
 
 
 def sparse_risk_vectors(history: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.features import codes, gaps, splits, time_numbers
 from wardwatch.session import scratch_folder
-from wardwatch.sources.outputs import OutputTable
 from wardwatch.sources.tables import read_table, table_path
 
 
@@ -40,9 +39,7 @@ def first_seen_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummy_coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each event into 0/1 indicators, and write down what each position stands for."""
-    events, positions = codes.dummy_coded(read_table(spark, data_dir, "labelled_events"))
-    OutputTable(spark, scratch_folder(spark, "indicator-positions")).replace(positions)
-    return events
+    return codes.dummy_coded(read_table(spark, data_dir, "labelled_events"), scratch_folder(spark, "positions"))
 
 
 def risk_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ UNIX_SECONDS_SQL = (
 
 
 def severity_level_sql(lowest: int) -> str:
+    """The SQL of :func:`severity_level`."""
     levels = " ".join(f"WHEN '{severity}' THEN {level}" for level, severity in enumerate(SEVERITIES, lowest))
     return f"CASE severity {levels} END"
 
@@ -43,6 +44,7 @@ def time_features_sql(as_of: date) -> dict[str, str]:
 
 
 def time_features(as_of: date) -> dict[str, Column]:
+    """:func:`time_features_sql` as columns."""
     return {name: F.expr(sql) for name, sql in time_features_sql(as_of).items()}
 
 
@@ -53,4 +55,5 @@ def seasonal_basis_sql(day_of_year: str) -> dict[str, str]:
 
 
 def seasonal_basis(day_of_year: str) -> dict[str, Column]:
+    """:func:`seasonal_basis_sql` as columns."""
     return {month: F.expr(sql) for month, sql in seasonal_basis_sql(day_of_year).items()}

@@ -9,6 +9,7 @@ from wardwatch.functions.times import calendar_fields, seconds_between
 from wardwatch.operators.ordering import Ordered
 from wardwatch.schema import EVENT_KEYS, LABEL_KEY
 from wardwatch.session import settle
+from wardwatch.sources.outputs import OutputTable
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 LATENESS_SECONDS = 60
@@ -70,6 +71,13 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_dead_letters(messages: DataFrame, output_path: str) -> DataFrame:
+    """Write the :func:`dead_letters` to a table, replacing an earlier one. Returns the table."""
+    quarantine = OutputTable(messages.sparkSession, output_path)
+    quarantine.replace(dead_letters(messages))
+    return quarantine.read()
+
+
 def key_profile(messages: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level key came with each kind of JSON value."""
     return (

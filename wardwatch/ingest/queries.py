@@ -34,9 +34,8 @@ def decode_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that can't be routed or stored, with the reason."""
-    quarantine = OutputTable(spark, scratch_folder(spark, "dead-letters"))
-    quarantine.replace(feed.dead_letters(read_table(spark, data_dir, "feed_messages")))
-    return quarantine.read()
+    messages = read_table(spark, data_dir, "feed_messages")
+    return feed.quarantine_dead_letters(messages, scratch_folder(spark, "dead-letters"))
 
 
 def profile_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wardwatch.features.splits import SEED, THREE_WAY_SEED, THREE_WAY_SHARES, pa
 from wardwatch.functions import draws
 from wardwatch.functions.scales import seasonal_basis_sql, severity_level_sql
 from wardwatch.functions.times import month_start
-from wardwatch.models.inputs import fit_inputs, prepare_examples, scaler, vocabularies, weighted_cells
+from wardwatch.models.inputs import fit_inputs, most_categories, prepare_examples, weighted_cells
 from wardwatch.models.risk import RISK_INPUTS, usable_events
 from wardwatch.models.scoring import Trained, measure, score
 from wardwatch.operators.counting import without_nulls
@@ -32,14 +32,13 @@ def train_anomaly_forest(history: DataFrame, trees: int = 100, depth: int = 5) -
     lot = draws.bucket("row_no", BOOTSTRAP_LOTS, SEED, "lot").alias("lot")
     cells = weighted_cells(rows, "split_name", *CATEGORY_COLUMNS, lot)
     train = part(cells, "train")
-    vocabulary = vocabularies(train, CATEGORY_COLUMNS, "weight")
-    inputs = fit_inputs(train, {}, vocabulary, "indexes")
+    inputs = fit_inputs(train, {}, CATEGORY_COLUMNS, "indexes", weight="weight")
     forest = RandomForestClassifier(
         labelCol="is_anomaly",
         weightCol="weight",
         numTrees=trees,
         maxDepth=depth,
-        maxBins=max(map(len, vocabulary.values())) + 2,
+        maxBins=most_categories(inputs),
         seed=SEED,
     )
     model = PipelineModel([*inputs.stages, forest.fit(prepare_examples(train, inputs, "weight"))])
@@ -53,7 +52,7 @@ def train_seasonal_trees(history: DataFrame, most_trees: int = 100) -> Trained:
     cells = weighted_cells(rows, "split_name", *CATEGORY_COLUMNS, F.to_date("event_time").alias("event_time"))
     train = part(cells, "train")
     numbers = {"severity_level": severity_level_sql(lowest=0)} | seasonal_basis_sql("dayofyear(event_time)")
-    inputs = fit_inputs(train, numbers, vocabularies(train, ["event_type", "event_location"], "weight"))
+    inputs = fit_inputs(train, numbers, ["event_type", "event_location"], weight="weight")
     fitting = cells.where(F.col("split_name") != "test").withColumn("monitors", F.col("split_name") == "validation")
     trees = GBTClassifier(
         labelCol="is_anomaly",
@@ -79,8 +78,7 @@ def train_perceptron(history: DataFrame) -> Trained:
     """
     rows = with_split(usable_events(history)).withColumn("event_time", month_start(F.col("event_time")))
     train, test = part(rows, "train"), weighted_cells(part(rows, "test"), *RISK_INPUTS)
-    vocabulary = vocabularies(train, CATEGORY_COLUMNS)
-    inputs = fit_inputs(train, {"month_no": "month(event_time)"}, vocabulary, "indexes", scaler("standard"))
+    inputs = fit_inputs(train, {"month_no": "month(event_time)"}, CATEGORY_COLUMNS, "indexes", "standard")
     perceptron = MultilayerPerceptronClassifier(labelCol="is_anomaly", layers=[4, 10, 5, 2], seed=SEED)
     model = PipelineModel([*inputs.stages, perceptron.fit(prepare_examples(train, inputs))])
     return Trained(model, rows, measure(model, test, "weight"), RISK_INPUTS)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Literal, get_args
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import (
     MinMaxScaler,
@@ -12,13 +13,13 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StandardScaler,
     StringIndexerModel,
-    TargetEncoder,
     VectorAssembler,
 )
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.operators.categories import value_counts
+from wardwatch.operators.counting import row_weight, stack_columns
 from wardwatch.session import settle
 
 log = logging.getLogger(__name__)
@@ -51,50 +52,82 @@ def vocabularies(rows: DataFrame, columns: Sequence[str], weight: str | None = N
     return vocabulary
 
 
-def scaler(scaling: Scaling) -> Estimator:
+def _scaler(scaling: Scaling) -> Estimator:
     """The stage that gives each input a mean of 0 and a deviation of 1, or the range 0 to 1."""
     if scaling not in get_args(Scaling):
         raise ValueError(f"Scaling must be one of {get_args(Scaling)}, got {scaling!r}.")
     return StandardScaler(withMean=True) if scaling == "standard" else MinMaxScaler()
 
 
+def _adding(expressions: Sequence[str]) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
+
+
+def _anomaly_rates(indexed: DataFrame, sizes: Mapping[str, int], weight: str | None) -> list[str]:
+    """For each index column, the SQL that looks up its smoothed anomaly rate; ``sizes`` gives the unseen index.
+
+    Unlike ``TargetEncoder``, this takes weights, and a lookup costs the same however many values there are.
+    """
+    found = (
+        stack_columns(indexed.withColumn("_events", row_weight(weight)), list(sizes), keep=["_events", "is_anomaly"])
+        .groupBy("column_name", F.col("value").cast("int"))
+        .agg(F.sum("_events"), F.sum(F.col("_events") * F.col("is_anomaly")))
+        .collect()
+    )
+    totals = {name: np.zeros((2, size + 1)) for name, size in sizes.items()}
+    for name, index, *sums in found:
+        totals[name][:, index] = sums
+    lookups = []
+    for name, (events, anomalies) in totals.items():
+        rates = (anomalies + RATE_SMOOTHING * anomalies.sum() / events.sum()) / (events + RATE_SMOOTHING)
+        lookups.append(f"array({', '.join(f'{rate}D' for rate in rates)})[int({name})]")
+    return lookups
+
+
 def fit_inputs(
     train: DataFrame,
     numbers: Mapping[str, str],
-    vocabulary: Mapping[str, Sequence[str]],
+    categories: Sequence[str],
     encoding: Encoding = "indicators",
-    scale_with: Estimator | None = None,
+    scaling: Scaling | None = None,
+    weight: str | None = None,
 ) -> PipelineModel:
     """Fit the stages that build ``features`` from named SQL expressions and from category columns.
 
-    A category becomes an indicator per known value, its index in the vocabulary, or its anomaly rate in ``train``.
-    Null and unseen values get no indicator, the next index or the overall rate, so every row can be scored.
+    A category becomes an indicator per known value, its index by falling frequency, or its anomaly rate. Null and
+    unseen values get no indicator, the next index or the overall rate, so every row can be scored. Frequencies and
+    rates count a row ``weight`` times; scaling counts it once.
     """
+    vocabulary = vocabularies(train, categories, weight)
     if not any(vocabulary.values()) and train.isEmpty():
         raise ValueError("There are no usable rows to train on.")
-    keys, indexes, encoded = ([f"_{column}_{form}" for column in vocabulary] for form in ("key", "index", "encoded"))
+    keys, indexes, encoded = ([f"_{column}_{form}" for column in categories] for form in ("key", "index", "encoded"))
     # Spark ML rejects the empty string as a category, so every value is given a prefix.
     labels = [[f"={value}" for value in values] or ["none"] for values in vocabulary.values()]
-    derived = [f"concat('=', {column}) AS {key}" for column, key in zip(vocabulary, keys)]
-    derived += [f"{sql} AS _{name}" for name, sql in numbers.items()]
+    prefixed = [f"concat('=', {column}) AS {key}" for column, key in zip(categories, keys)]
     stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__"),
+        _adding([*prefixed, *(f"{sql} AS _{name}" for name, sql in numbers.items())]),
         *[StringIndexerModel.from_labels(*column, handleInvalid="keep") for column in zip(labels, keys, indexes)],
     ]
     if encoding == "indicators":
         stages.append(OneHotEncoder(inputCols=indexes, outputCols=encoded))
     elif encoding == "rates":
-        rates = TargetEncoder(labelCol="is_anomaly", smoothing=RATE_SMOOTHING, handleInvalid="keep")
-        stages.append(rates.setParams(inputCols=indexes, outputCols=encoded))
+        rates = _anomaly_rates(PipelineModel(stages).transform(train), dict(zip(indexes, map(len, labels))), weight)
+        stages.append(_adding([f"{sql} AS {name}" for sql, name in zip(rates, encoded)]))
     else:
         encoded = indexes
     assembler = VectorAssembler(inputCols=[*(f"_{name}" for name in numbers), *encoded], handleInvalid="keep")
-    stages.append(assembler.setOutputCol("_unscaled" if scale_with else "features"))
-    if scale_with:
-        stages.append(scale_with.setParams(inputCol="_unscaled", outputCol="features"))
+    stages.append(assembler.setOutputCol("_unscaled" if scaling else "features"))
+    if scaling:
+        stages.append(_scaler(scaling).setParams(inputCol="_unscaled", outputCol="features"))
     return Pipeline(stages=stages).fit(train)
 
 
+def most_categories(inputs: PipelineModel) -> int:
+    """The greatest number of indexes that any category column has, the one for unseen values included."""
+    return 1 + max(len(stage.labels) for stage in inputs.stages if isinstance(stage, StringIndexerModel))
+
+
 def weighted_cells(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """One training row per label and combination of keys, with the number of events as its ``weight``.
 

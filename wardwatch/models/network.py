@@ -24,7 +24,7 @@ from wardwatch.features.splits import SEED, part, with_split
 from wardwatch.functions import draws
 from wardwatch.functions.scales import severity_level_sql
 from wardwatch.models.classifiers import rated_events
-from wardwatch.models.inputs import fit_inputs, prepare_examples, scaler, vocabularies, weighted_cells
+from wardwatch.models.inputs import fit_inputs, prepare_examples, weighted_cells
 from wardwatch.models.registry import ModelRegistry
 from wardwatch.models.scoring import Trained, score
 from wardwatch.schema import CATEGORY_COLUMNS
@@ -102,8 +102,7 @@ def train_network(history: DataFrame, model_path: str, epochs: int = 10) -> Trai
     lot = draws.bucket("row_no", ceil(used_rows / EVENTS_PER_LOT), SEED, "lot").alias("lot")
     train_cells = weighted_cells(train, *CATEGORY_COLUMNS, lot)
     numbers = {"severity_level": severity_level_sql(lowest=0)}
-    vocabulary = vocabularies(train_cells, ["event_type", "event_location"], "weight")
-    inputs = fit_inputs(train, numbers, vocabulary, scale_with=scaler("standard"))
+    inputs = fit_inputs(train_cells, numbers, ["event_type", "event_location"], scaling="standard", weight="weight")
     prepared = prepare_examples(train_cells, inputs, "weight")
     examples = prepared.select(vector_to_array("features", "float32").alias("inputs"), "is_anomaly", "weight")
     test_cells = weighted_cells(part(rows, "test"), *CATEGORY_COLUMNS)

@@ -10,6 +10,8 @@ from wardwatch.sources.outputs import Output
 
 @dataclass(frozen=True)
 class Deployment:
+    """A loaded model and the version under which it is deployed."""
+
     version: int
     model: PipelineModel
 
@@ -27,10 +29,8 @@ class ModelRegistry(Output):
             raise FileExistsError(f"Version {version} is already deployed in {self.path}.")
 
     def load(self, version: int) -> PipelineModel:
-        folders = self.commits(version)
-        if not folders:
-            raise FileNotFoundError(f"Version {version} isn't deployed in {self.path}.")
-        return PipelineModel.load(f"{folders[version]}/model")
+        """Any deployed version, live or not."""
+        return PipelineModel.load(f"{self.folder_of(version)}/model")
 
     def latest(self) -> Deployment | None:
         """The live model, or ``None`` before the first deployment. It is loaded anew only when the version changes."""

@@ -19,6 +19,8 @@ class QualityError(RuntimeError):
 
 @dataclass(frozen=True)
 class GateVerdict:
+    """The written quality report and the names of the checks that failed."""
+
     report: DataFrame
     failed_checks: list[str]
 

@@ -61,7 +61,8 @@ def locations_per_hour(location_counts: DataFrame) -> DataFrame:
 def sliding_counts(events: DataFrame) -> DataFrame:
     """Counts per type, location and severity in one-minute windows that start every 30 seconds.
 
-    On a stream, a window is finished once an event more than a minute past its end has been seen.
+    On a stream, a window is finished once an event more than a minute past its end has been seen. Spark's watermark
+    starts at 1970, so earlier events always count as late.
     """
     return (
         events.withColumn("instant", to_instant(F.col("event_time")))

@@ -1,6 +1,7 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -11,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def build_session(name: str = "wardwatch") -> SparkSession:
     """A session for the command line; master, memory and partition counts are left to ``spark-submit``."""
@@ -37,7 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/wardwatch/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/wardwatch/{purpose}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", path)
+    return path
 
 
 def settle(frame: DataFrame) -> DataFrame:

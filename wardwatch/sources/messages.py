@@ -21,6 +21,7 @@ PARTITION_BITS = 16
 
 
 def is_kafka(address: str) -> bool:
+    """Whether an address names a Kafka cluster rather than a path."""
     return address.startswith("kafka://")
 
 

@@ -54,9 +54,15 @@ class Output:
         """The number of the newest commit, or 0 if there is none."""
         return max(self.commits(), default=0)
 
+    def folder_of(self, number: int) -> str:
+        """The folder of a finished commit."""
+        if folder := self.commits(number).get(number):
+            return folder
+        raise FileNotFoundError(f"{self.path} has no commit {number}.")
+
     def notes(self, number: int) -> dict:
         """What the writer of a commit recorded with it."""
-        return self._notes_in(self.commits(number)[number])
+        return self._notes_in(self.folder_of(number))
 
     def commit(self, save: Callable[[str], None], number: int | None = None, **notes) -> str | None:
         """Let ``save`` fill a new folder, make it count and return it. Does nothing if ``number`` is taken."""
@@ -118,7 +124,7 @@ class OutputTable(Output):
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one commit wrote."""
-        folder = self.commits(number)[number]
+        folder = self.folder_of(number)
         return self._scan([folder], self._notes_in(folder)).drop("commit")
 
     def read_after(self, number: int) -> DataFrame:
