@@ -188,6 +188,12 @@ def test_a_history_of_equal_events_gives_models_that_score_anything(spark, histo
         assert score(model, history).groupBy("prediction").count().collect() == [(label, history.count())]
 
 
+def test_the_forest_learns_from_a_history_in_which_no_place_comes_twice(spark):
+    rows = [(number, "flu", at(0), f"place {number}", "low", None, number % 2) for number in range(20)]
+    trained = classifiers.train_anomaly_forest(frame(spark, rows, "labelled_events"), trees=3)
+    assert trained.scores().where("score BETWEEN 0 AND 1").count() == len(rows)
+
+
 def test_training_without_usable_rows_says_so(history):
     with pytest.raises(ValueError, match="no usable rows"):
         risk.fit_risk_model(history.where("is_anomaly = -1"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql, at, forget_last_commit, frame, payload, rows_of
 from tests.odd_tables import ODD_TABLES
 from wardwatch.schema import CATEGORY_TOPICS, DEAD_LETTER_TOPIC
+from wardwatch.sources import outputs
 from wardwatch.sources.database import embedded_database, table_sink
 from wardwatch.sources.messages import read_messages, topic_sink
 from wardwatch.sources.outputs import OutputTable
@@ -52,6 +53,14 @@ def test_the_severity_trend_survives_a_crash(spark, odd_dir, history, inbox, out
     assert_matches_sql(OutputTable(spark, out).read(), "stream_severity_trend_upsert", odd_dir)
 
 
+def test_a_restarted_trend_does_not_count_the_history_again(spark, history, inbox, out, monkeypatch):
+    monkeypatch.setattr(outputs, "SNAPSHOTS_KEPT", 1)
+    inbox.deliver([(1, at(0), payload())])
+    for _ in range(2):
+        wait(counts.start_severity_trend(history, inbox.stream(), out))
+    assert list(OutputTable(spark, out).commits()) == [1]
+
+
 def test_the_router_publishes_and_stores_each_message_once(spark, odd_dir, inbox, out):
     topics, store = topic_sink(spark, f"{out}/topics"), OutputTable(spark, f"{out}/store")
     run_with_a_crash(inbox, "feed_messages", out, lambda: routing.start_router(inbox.stream(), topics, store, out))

@@ -20,6 +20,9 @@ from wardwatch.session import settle
 # Equal events are counted in this many separate lots, so that a tree's bootstrap draw never drops them all at once.
 BOOTSTRAP_LOTS = 32
 
+# A forest takes each row through all its trees in every pass, so even a few rows keep a task busy.
+FOREST_ROWS_PER_TASK = 1_000
+
 
 def rated_events(history: DataFrame) -> DataFrame:
     """The labelled events whose severity is one of the known three."""
@@ -41,7 +44,11 @@ def train_anomaly_forest(history: DataFrame, trees: int = 100, depth: int = 5) -
         maxBins=most_categories(inputs),
         seed=SEED,
     )
-    model = PipelineModel([*inputs.stages, forest.fit(prepare_examples(train, inputs, "weight"))])
+    # Spark ML wants at least as many examples as indexes, so the index of unseen values gets one that weighs nothing.
+    unseen = history.sparkSession.sql("SELECT 0 AS is_anomaly, 0 AS weight")
+    covered = train.unionByName(unseen, allowMissingColumns=True)
+    examples = prepare_examples(covered, inputs, "weight", rows_per_task=FOREST_ROWS_PER_TASK)
+    model = PipelineModel([*inputs.stages, forest.fit(examples)])
     return Trained(model, rows, measure(model, part(cells, "test"), "weight"), CATEGORY_COLUMNS)
 
 

@@ -136,19 +136,22 @@ def weighted_cells(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return settle(rows.groupBy("is_anomaly", *keys).agg(F.count("*").alias("weight")))
 
 
-def _training_tasks(rows: DataFrame) -> int:
+def _training_tasks(rows: DataFrame, least_rows: int) -> int:
     """Over how many tasks to spread training rows: all cores if there is work for them, and more if tasks get large."""
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, count // MIN_ROWS_PER_TASK), count // MAX_ROWS_PER_TASK + 1)
+    return max(min(cores, count // least_rows), count // MAX_ROWS_PER_TASK + 1)
 
 
-def prepare_examples(rows: DataFrame, inputs: PipelineModel, *keep: Column | str) -> DataFrame:
+def prepare_examples(
+    rows: DataFrame, inputs: PipelineModel, *keep: Column | str, rows_per_task: int = MIN_ROWS_PER_TASK
+) -> DataFrame:
     """The rows' ``features`` and labels, dealt out evenly in an order set by their content, in the shared folder.
 
     Learners read their input hundreds of times and pair rows by position. A fixed order makes a fit repeatable and
-    lets it survive a lost executor. Rows must differ, so include their key.
+    lets it survive a lost executor. Rows must differ, so include their key. ``rows_per_task`` is the least that is
+    worth a task of its own.
     """
     content = F.xxhash64(*rows.columns)
-    spread = rows.repartition(_training_tasks(rows), content).sortWithinPartitions(content)
+    spread = rows.repartition(_training_tasks(rows, rows_per_task), content).sortWithinPartitions(content)
     label = F.col("is_anomaly").alias("is_anomaly", metadata=_TWO_CLASSES)
     return settle(inputs.transform(spread).select("features", label, *keep))

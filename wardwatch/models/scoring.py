@@ -62,7 +62,7 @@ def score(model: PipelineModel, events: DataFrame) -> DataFrame:
 
 def measure(model: PipelineModel, test: DataFrame, weight: str | None = None) -> dict:
     """A model's exact ``roc_auc`` and its ``accuracy`` on labelled rows."""
-    cases = settle(score(model, test).select("is_anomaly", "score", row_weight(weight).alias("weight")))
+    cases = settle(score(model, test).groupBy("is_anomaly", "score").agg(F.sum(row_weight(weight)).alias("weight")))
     return roc_and_accuracy(cases, weight="weight").select("roc_auc", "accuracy").first().asDict()
 
 

@@ -51,7 +51,8 @@ def start_severity_trend(
     Snapshot n is snapshot n - 1 plus batch n, so a batch that comes again can't be counted twice.
     """
     trend = OutputTable(history.sparkSession, path)
-    trend.replace(daily_severity_counts(history), 0)
+    if not trend.commits():
+        trend.replace(daily_severity_counts(history), 0)
 
     def merge(batch: DataFrame, number: int) -> None:
         both = daily_severity_counts(batch).union(trend.read_commit(number - 1))

@@ -66,7 +66,10 @@ def _last_copies(messages: DataFrame) -> DataFrame:
 
 
 def start_dropping_resends(messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Append to a cleaned feed every message whose exact payload didn't arrive in the hour before it."""
+    """Append to a cleaned feed every message whose exact payload didn't arrive in the hour before it.
+
+    Every batch reads and writes the last hour's payloads, so give a busy feed minutes between batches, not seconds.
+    """
     return _start_with_memory(without_nulls(messages, "payload"), _first_copies, _last_copies, path, every)
 
 
