@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, at, frame, roc_area
 from wardwatch.features.splits import part
 from wardwatch.functions.times import time_literal
-from wardwatch.models import classifiers, forecast, inputs, queries, risk
+from wardwatch.models import classifiers, forecast, inputs, network, queries, risk
 from wardwatch.models.registry import ModelRegistry
 from wardwatch.models.scoring import score
 from wardwatch.schema import CATEGORY_COLUMNS, SEVERITIES
@@ -118,6 +118,14 @@ def test_the_network_keeps_its_earliest_best_pass(spark, odd_dir, labelled):
     assert passes.f1.max() >= 0.6
 
 
+def test_the_network_learns_when_several_tasks_share_the_rows(history, out, monkeypatch):
+    monkeypatch.setattr(network, "EVENTS_PER_LOT", 1_000)
+    monkeypatch.setattr(inputs, "MAX_ROWS_PER_TASK", 2_000)
+    tenfold = history.withColumn("row_no", F.explode(F.sequence(10 * F.col("row_no"), 10 * F.col("row_no") + 9)))
+    report = network.train_network(tenfold, out, epochs=2).report
+    assert max(measures["f1"] for measures in report["epochs"]) >= 0.6
+
+
 def test_rebuild_errors_equal_those_of_a_dense_decomposition(spark, sample_dir):
     found = by_row(queries.reconstruction_error_anomalies(spark, sample_dir))
     used = pd.read_parquet(f"{sample_dir}/labelled_events.parquet").set_index("row_no").sort_index()
