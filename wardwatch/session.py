@@ -1,17 +1,24 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import io
 import json
 import logging
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.sources.folders import Folders
+
+LIBRARY_ARCHIVE = "wardwatch-code.zip"
+
 log = logging.getLogger(__name__)
 
 
@@ -51,6 +58,27 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def settle_as_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`settle`, but as Parquet: smaller, and readers skip the columns and rows that they don't need."""
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    package = Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{scratch_folder(spark, 'code')}/{LIBRARY_ARCHIVE}"
+    Folders(spark, path).write_bytes(path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while several actions read it; lost parts are computed again."""

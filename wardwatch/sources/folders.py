@@ -34,10 +34,13 @@ class Folders:
         self._files.delete(self._path(path), True)
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; it is an error if one exists."""
         stream = self._files.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
