@@ -40,6 +40,14 @@ PAYLOADS = [
     '{"a": "x"}{"a": "y"}',
     '{"a": "x"},{"a": "y"}',
     '{"a": "x"}]}',
+    '{"a": "x"},{"_end_of_payload":""}]}',
+    '{"a": 12345678.9}',
+    '{"a": "1.50, 2e5]", "b": 0.1}',
+    r'{"b": "\\", "c": "\"1.5}", "a": [0.5, -3, {"b": "2.5"}]}',
+    '{"a": 1.5.5}',
+    '{"a": +1.5}',
+    '{"a": 01.5}',
+    '{1.5: "a"}',
     "{'a': 'x'}",
     '{a: "x"}',
     '{"a": NaN}',
@@ -123,3 +131,10 @@ def test_only_exactly_written_times_are_read(spark):
 def test_an_outcome_needs_sound_fields_and_a_numeric_label(spark, changes, is_usable, is_verdict):
     outcomes = feed.decode_outcomes(messages(spark, [payload(**changes)]))
     assert rows_of(outcomes, "is_usable", "is_verdict") == [(is_usable, is_verdict)]
+
+
+def test_numbers_keep_all_their_digits(spark):
+    numbers = ["12345678.9", "0.1234567890123456789012345678901234567890123", "1e400", "-1.50E-7", '[1.10,{"b":2e1}]']
+    parsed = payloads.with_fields(messages(spark, [f'{{"a" : {number} }}' for number in numbers]), ["a"])
+    found = rows_of(parsed.select("message_id", payloads.text("a"), payloads.is_string("a")))
+    assert found == [(place, number, False) for place, number in enumerate(numbers)]

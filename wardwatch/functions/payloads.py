@@ -4,6 +4,7 @@
 key of the parsed payload. Keys are case-sensitive, and of a key that comes twice the last value counts.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +18,27 @@ _END = "_end_of_payload"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 # What the JSON text of a number, boolean, array or object looks like. Any other text was a JSON string.
-_MAYBE_NO_STRING = r'\A(?:[\[{"]|true\z|false\z|[-+.0-9E]+\z)'
+_MAYBE_NO_STRING = r'\A(?:[\[{"]|true\z|false\z|[-+.0-9Ee]+\z)'
 
+# A text that no sender can know, so that no payload can imitate the marks made here.
+_MARK = secrets.token_hex(8)
 
-def _with_object(messages: DataFrame, object_type: str) -> DataFrame:
+# From the end of the previous match: everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)' r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
+)
+
+
+def _with_object(messages: DataFrame, payload: Column, object_type: str) -> DataFrame:
     """Add the payload parsed as ``object_type``, or null unless it is exactly one valid JSON object.
 
     Spark's parser ignores whatever follows the first value, so the payload is parsed inside a list that must end
     with a marker. The result passes through ``inline`` so that later filters reuse it instead of parsing again.
     """
-    wrapped = F.concat(F.lit('{"_values":['), F.col("payload"), F.lit(f',{{"{_END}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"_values":['), payload, F.lit(f',{{"{_END}":"{_MARK}"}}]}}'))
     parsed = F.from_json(wrapped, f"_values array<{object_type}>, _broken string", _STRICT)
     values = F.col("_values")
-    whole = F.col("_broken").isNull() & (F.array_size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+    whole = F.col("_broken").isNull() & (F.array_size(values) == 2) & (F.get(values, 1)[_END] == _MARK)
     return messages.select("*", F.inline(F.array(parsed))).select(
         *messages.columns, F.when(whole, F.get(values, 0)).alias(_FIELDS)
     )
@@ -45,8 +54,13 @@ def _was_string(value_text: Column, as_variant: Column) -> Column:
 
 
 def with_fields(messages: DataFrame, keys: Iterable[str] = EVENT_KEYS.values()) -> DataFrame:
-    """Parse the given keys out of every payload; no row is lost."""
-    return _with_object(messages, f"struct<{', '.join(f'`{key}`: string' for key in (*keys, _END))}>")
+    """Parse the given keys out of every payload; no row is lost.
+
+    Spark would round fractions to doubles, so in the few payloads that have any, numbers pass as marked strings.
+    """
+    marked = F.regexp_replace("payload", _NEXT_NUMBER, f'$1"<{_MARK}>$2"')
+    payload = F.when(F.col("payload").rlike(r"\d[.eE][-+\d]"), marked).otherwise(F.col("payload"))
+    return _with_object(messages, payload, f"struct<{', '.join(f'`{key}`: string' for key in (*keys, _END))}>")
 
 
 def is_object() -> Column:
@@ -56,13 +70,14 @@ def is_object() -> Column:
 
 def text(key: str) -> Column:
     """A string as it is, any other value as compact JSON text; null for JSON null and for a missing key."""
-    return F.col(_FIELDS)[key]
+    value = F.col(_FIELDS)[key]
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?<{_MARK}>([^"]+)"?', "$1")).otherwise(value)
 
 
 def has(key: str) -> Column:
     """Whether the key is present, even if it holds JSON null."""
     return (
-        F.when(text(key).isNotNull(), True)
+        F.when(F.col(_FIELDS)[key].isNotNull(), True)
         .when(is_object(), F.array_contains(F.json_object_keys("payload"), key))
         .otherwise(False)
     )
@@ -100,7 +115,7 @@ def key_kinds(messages: DataFrame) -> DataFrame:
     """
     keys = F.map_keys(_FIELDS)
     entries = (
-        _with_object(messages, "map<string, string>")
+        _with_object(messages, F.col("payload"), "map<string, string>")
         .withColumn("_repeats", F.array_size(F.array_distinct(keys)) < F.array_size(keys))
         .select("*", F.posexplode_outer(_FIELDS).alias("_place", "key_name", "_text"))
     )

@@ -61,17 +61,18 @@ def locations_per_hour(location_counts: DataFrame) -> DataFrame:
 def sliding_counts(events: DataFrame) -> DataFrame:
     """Counts per type, location and severity in one-minute windows that start every 30 seconds.
 
-    On a stream, a window is finished once an event more than a minute past its end has been seen. Spark's watermark
-    starts at 1970, so earlier events always count as late.
+    On a stream, a window is finished once an event more than a minute past its end has been seen.
     """
+    # Spark's watermark starts at 1970, so times are moved forward by whole days until even the year 1 lies after it.
+    shift = F.expr("INTERVAL 720000 DAYS")
     return (
-        events.withColumn("instant", to_instant(F.col("event_time")))
+        events.withColumn("instant", to_instant(F.col("event_time") + shift))
         .withWatermark("instant", f"{LATENESS_SECONDS} seconds")
         .groupBy(F.window("instant", "1 minute", "30 seconds"), *CATEGORY_COLUMNS)
         .agg(F.count("*").alias("event_count"))
         .select(
-            from_instant(F.col("window.start")).alias("window_start"),
-            from_instant(F.col("window.end")).alias("window_end"),
+            (from_instant(F.col("window.start")) - shift).alias("window_start"),
+            (from_instant(F.col("window.end")) - shift).alias("window_end"),
             *CATEGORY_COLUMNS,
             "event_count",
         )
