@@ -19,6 +19,7 @@ from wardwatch.plain_sql import plain_sql
 from wardwatch.schema import TABLE_SCHEMAS
 from wardwatch.sources.messages import read_messages
 from wardwatch.sources.tables import table_path
+from wardwatch.streaming.runner import start_parquet, wait
 
 NOON = datetime(2025, 3, 1, 12)
 
@@ -132,3 +133,9 @@ def roc_area(labels, scores) -> float:
     """The ROC area by comparing every anomaly with every ordinary event."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
     return float(np.mean(np.sign(scores[labels == 1][:, None] - scores[labels == 0][None, :]) + 1) / 2)
+
+
+def received(spark: SparkSession, address: str, folder: str, topics: tuple[str, ...] | None = None) -> list[int]:
+    """The ids of all messages that a subscriber, which keeps its place in ``folder``, has got so far."""
+    wait(start_parquet(read_messages(spark, address, topics), folder))
+    return sorted(row.message_id for row in spark.read.schema("message_id bigint").parquet(folder).collect())

@@ -44,10 +44,17 @@ def test_a_failed_write_leaves_the_earlier_content(spark, out):
     assert rows_of(table.read()) == [(5,)]
 
 
+def test_plain_readers_see_only_the_last_result(spark, out):
+    for first in (0, 5):
+        OutputTable(spark, out, ["part"]).replace(spark.range(first, first + 2).withColumn("part", F.lit(f"p{first}")))
+    for path in (out, f"{out}/version=current"):
+        assert rows_of(spark.read.parquet(path), "id", "part") == [(5, "p5"), (6, "p5")]
+
+
 def test_each_date_comes_from_the_last_write_that_covered_it(spark, out):
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))
     schema, table = "event_date date, note string", OutputTable(spark, out)
-    table.replace(frame(spark, [(day, "old") for day in (None, first, second, third)], schema))
+    table.snapshot(frame(spark, [(day, "old") for day in (None, first, second, third)], schema))
     table.replace_dates(frame(spark, [(first, "new"), (second, "new")], schema), [first, second])
     table.replace_dates(frame(spark, [], schema), [second])
     assert rows_of(table.read()) == [(None, "old"), (first, "new"), (third, "old")]
@@ -55,10 +62,10 @@ def test_each_date_comes_from_the_last_write_that_covered_it(spark, out):
 
 def test_a_job_prunes_only_the_snapshots_that_it_wrote(spark, out, monkeypatch):
     monkeypatch.setattr(outputs, "SNAPSHOTS_KEPT", 1)
-    OutputTable(spark, out).replace(spark.range(1))
+    OutputTable(spark, out).snapshot(spark.range(1))
     restarted = OutputTable(spark, out)
     for _ in range(3):
-        restarted.replace(spark.range(1))
+        restarted.snapshot(spark.range(1))
     assert list(restarted.commits()) == [1, 4]
     with pytest.raises(KeyError):
         Folders(spark, out).remove_own(out)
@@ -105,10 +112,10 @@ def test_a_kafka_address_becomes_source_options(spark):
 
 
 def test_kafka_records_become_messages_with_different_ids(spark):
-    places = [(0, 1), (1, 0), (1, 1)]
-    records = [("feed", *place, NOON.replace(tzinfo=UTC), "Évry".encode()) for place in places]
+    places = [("feed", 0, 1), ("feed", 1, 0), ("feed", 1, 1), ("other", 1, 1)]
+    records = [(*place, NOON.replace(tzinfo=UTC), "Évry".encode()) for place in places]
     schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
-    received = from_kafka_records(frame(spark, records, schema)).collect()
+    received = from_kafka_records(frame(spark, records, schema), ["feed", "other"]).collect()
     assert len({message.message_id for message in received}) == len(places)
     assert {(message.arrived_at, message.payload) for message in received} == {(NOON, "Évry")}
 

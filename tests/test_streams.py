@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however the stream is cut into batches, stopped and restarted."""
 
+from datetime import datetime
 from itertools import batched
 
 import pytest
@@ -10,9 +11,10 @@ from tests.odd_tables import ODD_TABLES
 from wardwatch.schema import CATEGORY_TOPICS, DEAD_LETTER_TOPIC
 from wardwatch.sources import outputs
 from wardwatch.sources.database import embedded_database, table_sink
+from wardwatch.sources.keyless import KeylessEventTable
 from wardwatch.sources.messages import read_messages, topic_sink
 from wardwatch.sources.outputs import OutputTable
-from wardwatch.streaming import counts, outcomes, routing, sequences
+from wardwatch.streaming import counts, outcomes, routing, runner, sequences
 from wardwatch.streaming.runner import wait
 
 
@@ -55,6 +57,7 @@ def test_the_severity_trend_survives_a_crash(spark, odd_dir, history, inbox, out
 
 def test_a_restarted_trend_does_not_count_the_history_again(spark, history, inbox, out, monkeypatch):
     monkeypatch.setattr(outputs, "SNAPSHOTS_KEPT", 1)
+    monkeypatch.setattr(runner, "SUM_UP_EVERY", 1)
     inbox.deliver([(1, at(0), payload())])
     for _ in range(2):
         wait(counts.start_severity_trend(history, inbox.stream(), out))
@@ -145,3 +148,47 @@ def test_subscribers_can_stream_the_routers_topic_folders(spark, inbox, out):
         wait(counts.start_topic_profile(read_messages(spark, topics.path, CATEGORY_TOPICS), f"{out}/profile"))
     profile = OutputTable(spark, f"{out}/profile").read()
     assert rows_of(profile.where("report = 'type'"), "key_1", "event_count") == [("vaccination", 2)]
+
+
+def test_a_batch_writes_only_its_own_counts(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(runner, "SUM_UP_EVERY", 3)
+    for number, hour in enumerate([0, 1, 2, 0, 3]):
+        inbox.deliver([(number, at(0), payload(3_600 * hour))])
+    wait(counts.start_hourly_type_counts(read_messages(spark, f"{inbox.path}?maxFilesPerTrigger=1"), out))
+    table = OutputTable(spark, out)
+    assert [table.read_commit(number).count() for number in range(1, 6)] == [1, 1, 3, 1, 1]
+    assert [count for _, count in rows_of(table.read(), "window_start", "event_count")] == [2, 1, 1, 1]
+
+
+def test_the_search_for_resends_forgets_batches_older_than_an_hour(spark, inbox, out):
+    for number, minutes in enumerate([0, 10, 65, 200]):
+        inbox.deliver([(number, at(60 * minutes), f"text {number}")])
+    wait(sequences.start_dropping_resends(inbox.stream(), out))
+    digests = OutputTable(spark, f"{out}/_checkpoint/digests")
+    assert [(digests.notes(n)["expired"], digests.read_commit(n).count()) for n in (2, 3, 4)] == [(0, 1), (1, 1), (3, 1)]
+
+
+def test_events_before_1970_are_not_late(spark, inbox, out):
+    times = ["0001-01-01 00:00:45", "1969-12-31 23:00:00", "2025-01-01 00:00:00"]
+    inbox.deliver([(number, at(0), payload(Timestamp=time)) for number, time in enumerate(times)])
+    wait(counts.start_sliding_counts(inbox.stream(), out))
+    starts = [(1, 1, 1), (1, 1, 1, 0, 0, 30), (1969, 12, 31, 22, 59, 30), (1969, 12, 31, 23)]
+    assert rows_of(spark.read.parquet(out), "window_start") == [(datetime(*start),) for start in starts]
+
+
+@pytest.mark.parametrize("time_type", ["string", "timestamp_ntz"])
+def test_a_table_without_a_key_gets_each_event_once(spark, inbox, out, time_type):
+    time, is_text = (str(at(0)), True) if time_type == "string" else (at(0), False)
+    event = ("vaccination", time, "Ashford", "low", "routine")
+    columns = f"DETAILS string, EVENT_TYPE string, timestamp {time_type}, LOCATION string, SEVERITY string"
+    with embedded_database(spark) as url:
+        frame(spark, [(event[4], *event[:4])], columns).write.jdbc(url, "health_events")
+        for batch in ([payload(), payload(), "{"], [payload(Timestamp="soon"), payload(Details=" é\n" * 20_000)]):
+            inbox.deliver([(len(batch) * 10 + number, at(0), text) for number, text in enumerate(batch)])
+            sinks = KeylessEventTable(spark, url, job=out), OutputTable(spark, f"{out}/quarantine")
+            wait(routing.start_keyless_loader(inbox.stream(), *sinks, out))
+            forget_last_commit(out)
+        expected = [(*event[:4], " é\n" * 20_000), *[event] * 3, *[(event[0], "soon", *event[2:])] * is_text]
+        assert rows_of(sinks[0].read()) == expected
+        assert len(spark.read.jdbc(url, "health_events").columns) == 5
+    assert sinks[1].read().count() == 2 - is_text

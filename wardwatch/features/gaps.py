@@ -46,7 +46,6 @@ def cached_time_to_next(spark: SparkSession, history_path: str, cache_path: str)
     """:func:`with_time_to_next` from a saved table, which is rebuilt only if the history's files have changed."""
     cache = OutputTable(spark, cache_path)
     source = fingerprint(spark, history_path)
-    last = cache.last_number()
-    if not last or cache.notes(last).get("source") != source:
+    if cache.current_notes().get("source") != source:
         cache.replace(with_time_to_next(read_history(spark, history_path)), source=source)
     return cache.read()

@@ -53,7 +53,7 @@ def write_key_counts(spark: SparkSession, input_path: str, output_path: str) ->
     output = OutputTable(spark, output_path, file_format="text")
     counts = key_counts(read_lines(spark, input_path))
     output.replace(counts.select(F.concat_ws("\t", "key_text", "event_count").alias("value")))
-    written = read_lines(spark, output.folder_of(output.last_number()))
+    written = read_lines(spark, output.current)
     return written.select(
         F.regexp_replace("line_text", r"\t\d+\z", "").alias("key_text"),
         F.substring_index("line_text", "\t", -1).cast("bigint").alias("event_count"),

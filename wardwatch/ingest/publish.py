@@ -23,9 +23,14 @@ def as_messages(history: DataFrame) -> DataFrame:
 def publish_history(history: DataFrame, address: str) -> None:
     """Send the history to Kafka or to topic folders.
 
-    A rerun replaces the folders' content. On Kafka it sends the same keys again, which compacted topics collapse.
+    Folders get only the messages that they don't hold yet. On Kafka a rerun sends the same keys again, which compacted
+    topics collapse.
     """
+    messages = as_messages(history)
     if is_kafka(address):
-        KafkaTopics(address).append(as_messages(history), 1)
-    else:
-        OutputTable(history.sparkSession, address, partition_by=["topic"]).replace(as_messages(history))
+        KafkaTopics(address).append(messages, 1)
+        return
+    topics = OutputTable(history.sparkSession, address, partition_by=["topic"])
+    if topics.exists():
+        messages = messages.join(topics.read().select("message_id"), "message_id", "left_anti")
+    topics.append(messages, topics.last_number() + 1)

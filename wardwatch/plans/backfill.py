@@ -14,7 +14,7 @@ from wardwatch.sources.outputs import OutputTable
 def write_daily_report(history: DataFrame, report_path: str) -> None:
     """Write the whole report from the history alone."""
     report = daily_type_counts(history).withColumn("backfilled", F.lit(False))
-    OutputTable(history.sparkSession, report_path).replace(report)
+    OutputTable(history.sparkSession, report_path).snapshot(report)
 
 
 def backfill(history: DataFrame, stored: DataFrame, report_path: str, first: date, last: date) -> DataFrame:

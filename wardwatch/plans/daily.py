@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.functions import payloads
 from wardwatch.ingest.store import typed_events
 from wardwatch.models.registry import ModelRegistry
 from wardwatch.models.risk import BOOSTED, RiskSettings, fit_risk_model
@@ -56,7 +57,8 @@ class DailyRun:
 
     def run(self, feed: DataFrame) -> None:
         """Take the feed's new messages through all stages, after finishing whatever an earlier run left undone."""
-        wait(start_router(feed, self.topics, self.stored, self._folder))
+        location_is_text = payloads.is_string("Location").alias("location_is_text")
+        wait(start_router(feed, self.topics, self.stored, self._folder, extras=[location_is_text]))
         stages = {
             self.loaded: self.load,
             self.quarantine: self.check_quality,

@@ -1,10 +1,11 @@
-"""Eleven frequency reports from one aggregation, for a table or a stream of typed events."""
+"""Eleven frequency reports from one count of typed events by category and hour."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import calendar_fields, hour_start
 from wardwatch.operators.counting import count_by_reports
+from wardwatch.schema import CATEGORY_COLUMNS
 
 FREQUENCY_REPORTS = {
     "type": ["event_type"],
@@ -26,7 +27,6 @@ def frequency_profile(events: DataFrame) -> DataFrame:
 
     Null is a key like any other, except that an event without a time lies in no window.
     """
-    time = F.col("event_time")
-    keyed = events.withColumns(calendar_fields(time) | {"window_start": hour_start(time)})
-    counts = count_by_reports(keyed, FREQUENCY_REPORTS)
+    cells = events.groupBy(*CATEGORY_COLUMNS, hour_start(F.col("event_time")).alias("window_start")).count()
+    counts = count_by_reports(cells.withColumns(calendar_fields(F.col("window_start"))), FREQUENCY_REPORTS, "count")
     return counts.where((F.col("report") != "window_type") | F.col("key_1").isNotNull())

@@ -28,6 +28,11 @@ class Folders:
         self._made.add(path)
         return path
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a folder a name that isn't taken."""
+        if self._files.exists(self._path(new_path)) or not self._files.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}.")
+
     def remove_own(self, path: str) -> None:
         """Remove a folder that this object made; any other path raises ``KeyError``."""
         self._made.remove(path)

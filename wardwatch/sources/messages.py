@@ -2,8 +2,10 @@
 
 An address is either ``kafka://host:port[,host:port]/topic[,topic]`` or a path to Parquet files with the columns
 ``message_id``, ``arrived_at`` and ``payload``. Kafka needs Spark's ``spark-sql-kafka`` package on the class path.
+A path may end with ``?maxFilesPerTrigger=N`` or ``?maxBytesPerTrigger=N``, which bounds its micro-batches.
 """
 
+import re
 from collections.abc import Sequence
 from urllib.parse import parse_qsl, urlsplit
 
@@ -18,6 +20,7 @@ from wardwatch.sources.outputs import OutputTable, Sink
 from wardwatch.sources.tables import table_path
 
 PARTITION_BITS = 16
+OFFSET_BITS = 40
 
 
 def is_kafka(address: str) -> bool:
@@ -35,10 +38,15 @@ def kafka_options(address: str, topics: Sequence[str] | None = None) -> dict[str
     } | dict(parse_qsl(parts.query))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. The id joins offset and partition, so it is unique within a topic."""
+def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Kafka records as messages.
+
+    The id joins the topic's place among up to 256 ``topics``, the offset and the partition. So add new topics last.
+    """
+    place = F.greatest(F.array_position(F.lit(list(topics)), F.col("topic")) - 1, F.lit(0))
+    position = F.shiftleft(place, OFFSET_BITS) + F.col("offset")
     return records.select(
-        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("message_id"),
+        (F.shiftleft(position, PARTITION_BITS) + F.col("partition")).alias("message_id"),
         from_instant(F.col("timestamp")).alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
         "topic",
@@ -60,16 +68,18 @@ def read_messages(
     ``topics`` narrows the stream to those topics. Files are read in the order in which they were written.
     """
     if is_kafka(address):
-        return from_kafka_records(spark.readStream.load(format="kafka", **kafka_options(address, topics))).drop("topic")
+        options = kafka_options(address, topics)
+        records = spark.readStream.load(format="kafka", **options)
+        return from_kafka_records(records, options["subscribe"].split(",")).drop("topic")
+    bounds = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    if bounded := re.fullmatch(r"(.+)\?(max(?:Files|Bytes)PerTrigger)=(\w+)", address):
+        address, bounds = bounded[1], {bounded[2]: bounded[3]}
     if Folders(spark, address).is_file(address):
         # Spark streams folders and patterns but no single file, so its name becomes a pattern.
         folder, slash, name = address.rpartition("/")
         address = f"{folder}{slash}{{{name}}}"
     # The last two columns are the folder levels of a topic sink; plain files may lack them.
-    reader = spark.readStream.schema(f"{MESSAGE_SCHEMA}, commit string, topic string")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(address)
+    stream = spark.readStream.schema(f"{MESSAGE_SCHEMA}, commit string, topic string").options(**bounds).parquet(address)
     return (stream.where(F.col("topic").isin(*topics)) if topics else stream).drop("commit", "topic")
 
 

@@ -1,14 +1,18 @@
 """Job outputs that readers never see half written.
 
-Every write goes to a new folder ``commit=<number>-<attempt>`` and counts only once a marker file stands in it. Nothing
-is overwritten or renamed: an interrupted job leaves the earlier result live, a replayed micro-batch finds its number
-taken, and object stores work as well as HDFS. One job writes to an output at a time.
+A numbered write goes to a new folder ``commit=<number>-<attempt>`` and counts only once a marker file stands in it, so
+an interrupted job leaves the earlier result live and a replayed micro-batch finds its number taken. Appended batches
+and whole results are also read by tools that know no markers. They are written under a hidden name and renamed when
+complete, which is one step wherever folders are renamed atomically. One job writes to an output at a time.
 """
 
 import json
+import math
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,7 @@ from pyspark.sql.types import StructType
 from wardwatch.sources.folders import Folders
 
 SNAPSHOTS_KEPT = 20
+CURRENT = "version=current"
 
 _MARKER = "_COMMITTED"
 _NOTES = "_notes.json"
@@ -31,10 +36,20 @@ class Sink(Protocol):
     def append(self, rows: DataFrame, number: int) -> None: ...
 
 
+def summed(counts: DataFrame) -> DataFrame:
+    """The sum of the last column for each combination of the others."""
+    *keys, measure = counts.columns
+    return counts.groupBy(*keys).agg(F.sum(measure).alias(measure))
+
+
 def _name(folder: str) -> str:
     return folder.rpartition("/commit=")[2]
 
 
+def _hidden(folder: str) -> str:
+    return "/_attempt-".join(folder.rsplit("/commit=", 1))
+
+
 class Output:
     """A folder of numbered commits."""
 
@@ -85,28 +100,70 @@ class Output:
 
 
 class OutputTable(Output):
-    """An output of rows that is either appended to, replaced as a whole, or replaced date by date."""
+    """An output of rows that is appended to, replaced as a whole, or kept as snapshots and changes to them."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         super().__init__(spark, path)
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._snapshots: list[str] = []
+        self._own_snapshots: list[list[str]] = [[]]
+        self.current = f"{self.path}/{CURRENT}"
+
+    def exists(self) -> bool:
+        """Whether anything can be read."""
+        return bool(self.current_notes() or self.commits())
+
+    def current_notes(self) -> dict:
+        """What :meth:`replace` recorded with the current result; nothing if there is none."""
+        return self._notes_in(self.current) if self._folders.is_file(f"{self.current}/{_NOTES}") else {}
 
     def create(self, schema: StructType) -> None:
         """Make the table readable before its first rows, as an empty commit 0."""
         self.record(0, mode="append", format=self._format, schema=schema.jsonValue())
 
-    def append(self, rows: DataFrame, number: int) -> None:
+    def append(self, rows: DataFrame, number: int, **notes) -> None:
         """Add the rows of batch ``number``, unless that batch has been added before."""
-        self._write(rows, number, mode="append")
-
-    def replace(self, rows: DataFrame, number: int | None = None, **notes) -> None:
-        """Make ``rows`` the table's whole content. A long-running job keeps only the last snapshots that it wrote."""
-        if folder := self._write(rows, number, mode="replace", **notes):
-            self._snapshots.append(folder)
-        if len(self._snapshots) > SNAPSHOTS_KEPT:
-            self._folders.remove_own(self._snapshots.pop(0))
+        if not self.has_batch(number):
+            attempt = self._attempt(rows, f"{number:08d}-", mode="append", **notes)
+            folder = "/commit=".join(attempt.rsplit("/_attempt-", 1))
+            self._folders.rename(attempt, folder)
+            self._folders.write_text(f"{folder}/{_MARKER}", "")
+
+    def has_batch(self, number: int) -> bool:
+        """Whether a batch was appended. One that subscribers could already see, but that lacks its marker, gets it."""
+        if self.commits(number):
+            return True
+        for folder in self._folders.matching(f"{self.path}/commit={number:08d}-*"):
+            if self._folders.is_file(f"{folder}/{_NOTES}") and not self._folders.matching(_hidden(folder)):
+                self._folders.write_text(f"{folder}/{_MARKER}", "")
+                return True
+        return False
+
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Make ``rows`` the whole content, as plain files in the folder ``current``.
+
+        The earlier result is kept beside it under a hidden name.
+        """
+        attempt = self._attempt(rows, "", **notes)
+        if self._folders.matching(self.current):
+            self._folders.rename(self.current, f"{self.path}/_replaced-{uuid.uuid4().hex[:12]}")
+        self._folders.rename(attempt, self.current)
+
+    def snapshot(self, rows: DataFrame, number: int | None = None) -> None:
+        """Make ``rows`` the whole content without moving a file that someone may be reading.
+
+        A long-running job keeps only the last snapshots that it wrote, with the counts that it added to them.
+        """
+        if folder := self._write(rows, number, mode="replace"):
+            self._own_snapshots.append([folder])
+        if len(self._own_snapshots) > SNAPSHOTS_KEPT:
+            for folder in self._own_snapshots.pop(0):
+                self._folders.remove_own(folder)
+
+    def add_counts(self, counts: DataFrame, number: int) -> None:
+        """Add the last column of ``counts`` to that of the rows which are equal in all other columns."""
+        if folder := self._write(counts, number, mode="add_counts"):
+            self._own_snapshots[-1].append(folder)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date], number: int | None = None) -> None:
         """Make ``rows`` the content of the given values of ``event_date``; files of other dates aren't touched."""
@@ -114,12 +171,18 @@ class OutputTable(Output):
 
     def read(self) -> DataFrame:
         """The table's current content."""
+        if notes := self.current_notes():
+            schema = StructType.fromJson(notes["schema"])
+            return self.spark.read.load(self.current, notes["format"], schema).select(*schema.names)
         folders = list(self.commits().values())
         if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         notes = self._notes_in(folders[-1])
         if notes["mode"] == "replace_dates":
             return self._read_by_date(folders)
+        if notes["mode"] == "add_counts":
+            added = len(list(takewhile(lambda folder: self._notes_in(folder)["mode"] == "add_counts", folders[::-1])))
+            return summed(self._scan(folders[-added - 1 :], notes).drop("commit"))
         return self._scan(folders if notes["mode"] == "append" else folders[-1:], notes).drop("commit")
 
     def read_commit(self, number: int) -> DataFrame:
@@ -127,11 +190,19 @@ class OutputTable(Output):
         folder = self.folder_of(number)
         return self._scan([folder], self._notes_in(folder)).drop("commit")
 
-    def read_after(self, number: int) -> DataFrame:
+    def read_after(self, number: int, up_to: float = math.inf) -> DataFrame:
         """The rows that were appended after batch ``number`` to a table made with :meth:`create`."""
-        folders = [folder for found, folder in self.commits().items() if found == 0 or found > number]
+        folders = [folder for found, folder in self.commits().items() if found == 0 or number < found <= up_to]
         return self._scan(folders, self._notes_in(folders[-1])).drop("commit")
 
+    def _attempt(self, rows: DataFrame, prefix: str, **notes) -> str:
+        """Write rows and notes into a new hidden folder."""
+        folder = self._folders.make_new(f"{self.path}/_attempt-{prefix}")
+        rows.write.save(folder, self._format, "append", self._partition_by)
+        notes |= {"format": self._format, "schema": rows.schema.jsonValue()}
+        self._folders.write_text(f"{folder}/{_NOTES}", json.dumps(notes))
+        return folder
+
     def _write(self, rows: DataFrame, number: int | None, **notes) -> str | None:
         save = partial(rows.write.save, format=self._format, mode="append", partitionBy=self._partition_by)
         return self.commit(save, number, format=self._format, schema=rows.schema.jsonValue(), **notes)

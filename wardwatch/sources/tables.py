@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet files, or the output of another job, with the columns of a standard table."""
     schema, output = StructType.fromDDL(TABLE_SCHEMAS[table]), OutputTable(spark, path)
-    return output.read().select(*schema.names) if output.commits() else spark.read.schema(schema).parquet(path)
+    return output.read().select(*schema.names) if output.exists() else spark.read.schema(schema).parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,37 +5,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardwatch.functions import payloads
-from wardwatch.functions.times import parse_time
+from wardwatch.functions.times import hour_start, parse_time
 from wardwatch.ingest.feed import timed_events
 from wardwatch.reports.frequencies import frequency_profile
-from wardwatch.reports.trends import daily_severity_counts, hourly_location_counts, locations_per_hour, sliding_counts
+from wardwatch.reports.trends import daily_severity_counts, locations_per_hour, sliding_counts
 from wardwatch.schema import CATEGORY_COLUMNS
 from wardwatch.sources.outputs import OutputTable
-from wardwatch.streaming.runner import start_batches, start_parquet, start_snapshots
+from wardwatch.streaming.runner import start_parquet, start_totals
 
 
 def start_topic_profile(messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep the eleven frequency reports current. Here a time written with ``T`` counts as unreadable."""
     events = payloads.with_fields(messages).select(*payloads.event_texts())
     events = events.withColumn("event_time", parse_time(F.col("event_time"), separators=" "))
-    return start_snapshots(frequency_profile(events), path, every)
+    return start_totals(events, frequency_profile, OutputTable(messages.sparkSession, path), every)
 
 
 def start_hourly_type_counts(
     messages: DataFrame, path: str, every: str | None = None, view: str = "hourly_type_counts"
 ) -> StreamingQuery:
     """Keep the counts per clock hour and type current in a named view, however late a message comes."""
-    counts = timed_events(messages, "event_type").groupBy(F.window("event_time", "1 hour"), "event_type").count()
-    named = counts.selectExpr(
-        "window.start AS window_start", "window.end AS window_end", "event_type", "count AS event_count"
-    )
-    return start_snapshots(named, path, every, view=view)
+
+    def count(events: DataFrame) -> DataFrame:
+        counts = events.groupBy(F.window("event_time", "1 hour"), "event_type").agg(F.count("*").alias("event_count"))
+        return counts.selectExpr("window.start window_start", "window.end window_end", "event_type", "event_count")
+
+    table = OutputTable(messages.sparkSession, path)
+    return start_totals(timed_events(messages, "event_type"), count, table, every, view)
 
 
 def start_hourly_locations(messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep the exact number of reporting places per clock hour current. The state holds a row per hour and place."""
-    pairs = hourly_location_counts(timed_events(messages, "event_location"))
-    return start_snapshots(pairs, path, every, shape=locations_per_hour)
+    hour = hour_start(F.col("event_time")).alias("window_start")
+    # Spark combines a batch's rows before it shuffles them for a count, but not for dropping duplicates.
+    touched = timed_events(messages, "event_location").groupBy(hour, "event_location").count()
+    new_pairs = touched.dropDuplicates(["window_start", "event_location"])
+    return start_totals(new_pairs, locations_per_hour, OutputTable(messages.sparkSession, path), every)
 
 
 def start_sliding_counts(messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -46,16 +51,8 @@ def start_sliding_counts(messages: DataFrame, path: str, every: str | None = Non
 def start_severity_trend(
     history: DataFrame, messages: DataFrame, path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Build the daily severity trend from the history, then merge each batch's counts into it.
-
-    Snapshot n is snapshot n - 1 plus batch n, so a batch that comes again can't be counted twice.
-    """
+    """Build the daily severity trend from the history, then add each batch's counts to it, once."""
     trend = OutputTable(history.sparkSession, path)
-    if not trend.commits():
-        trend.replace(daily_severity_counts(history), 0)
-
-    def merge(batch: DataFrame, number: int) -> None:
-        both = daily_severity_counts(batch).union(trend.read_commit(number - 1))
-        trend.replace(both.groupBy("event_date", "severity").agg(F.sum("event_count").alias("event_count")), number)
-
-    return start_batches(timed_events(messages, "severity", strings_only=True), merge, path, every)
+    if not trend.exists():
+        trend.snapshot(daily_severity_counts(history), 0)
+    return start_totals(timed_events(messages, "severity", strings_only=True), daily_severity_counts, trend, every)

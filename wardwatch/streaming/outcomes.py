@@ -51,7 +51,7 @@ class WorkingHistory:
         """Copy the history once, then take in verdicts as they arrive and quarantine all other messages."""
         outcomes = decode_outcomes(messages).withColumn("verdict", verdict())
         no_verdict = F.lit(None).cast(outcomes.schema["verdict"].dataType)
-        self._copy.replace(_dated(history).withColumn("verdict", no_verdict), 0)
+        self._copy.snapshot(_dated(history).withColumn("verdict", no_verdict), 0)
         self._verdicts.create(outcomes.select(*EVENT_COLUMNS, "verdict").schema)
         self.quarantine.create(messages.schema)
 

@@ -20,8 +20,7 @@ def route_and_store_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "router")
     topics, store = OutputTable(spark, f"{folder}/topics", ["topic"]), OutputTable(spark, f"{folder}/store")
     wait(routing.start_router(stream_table(spark, data_dir, "feed_messages"), topics, store, folder))
-    written = topics.read().join(store.read(), F.col("message_id") == F.col("row_id"), "left")
-    return written.select("message_id", "topic", F.col("row_id").isNotNull().alias("is_stored"))
+    return topics.read().select("message_id", "topic", "is_stored")
 
 
 def fan_out_by_type_and_severity(spark: SparkSession, data_dir: str) -> DataFrame:

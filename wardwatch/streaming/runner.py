@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardwatch.session import cached, scratch_folder
-from wardwatch.sources.outputs import OutputTable
+from wardwatch.sources.outputs import OutputTable, summed
+
+SUM_UP_EVERY = 50
 
 
 def _writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
@@ -42,30 +44,41 @@ def start_console(stream: DataFrame, every: str | None = None, mode: str = "appe
     return start_batches(stream, show, scratch_folder(stream.sparkSession, "console"), every, mode)
 
 
-def start_snapshots(
-    totals: DataFrame,
-    path: str,
+def start_totals(
+    stream: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    table: OutputTable,
     every: str | None = None,
-    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     view: str | None = None,
 ) -> StreamingQuery:
-    """Keep a running aggregate complete and readable in an output table and, if one is named, in a view.
+    """Keep the sums of what ``count`` gives for each batch readable in a table and, if one is named, in a view.
 
-    Spark's memory sink would gather the whole result in one process; these snapshots are written by the executors.
+    ``count`` returns keys and, last, a number. A batch writes only its own counts, which readers add up; one batch in
+    ``SUM_UP_EVERY`` writes the totals, so that readers never have many parts to add.
     """
-    table = OutputTable(totals.sparkSession, path)
-    table.create(shape(totals).schema)
+    if not table.exists():
+        table.create(count(stream).schema)
 
     def refresh_view() -> None:
         if view:
             table.read().createOrReplaceTempView(view)
 
-    def publish(batch: DataFrame, _: int) -> None:
-        table.replace(shape(batch))
+    def add(batch: DataFrame, number: int) -> None:
+        if table.commits(number):
+            replay(batch)
+        elif number % SUM_UP_EVERY:
+            table.add_counts(count(batch), number)
+        else:
+            table.snapshot(summed(count(batch).union(table.read())), number)
         refresh_view()
 
     refresh_view()
-    return start_batches(totals, publish, path, every, mode="complete")
+    return start_batches(stream, add, table.path, every, mode="update")
+
+
+def replay(batch: DataFrame) -> None:
+    """Run a batch that was written before a stop, so that Spark saves the state of the stream's operators."""
+    batch.write.save(format="noop", mode="append")
 
 
 def wait(query: StreamingQuery, seconds: float | None = None) -> None:

@@ -1,11 +1,10 @@
 """Jobs that judge a message by those that arrived before it.
 
 Spark's per-key state would send all of a hot key's messages through one task. These jobs treat each micro-batch as a
-table instead and carry their state in a small table: state n is made from state n - 1 and batch n. The source must
-deliver batches in arrival order; the order inside a batch doesn't matter.
+table instead and keep what they must remember in a small table of numbered parts. The source must deliver batches in
+arrival order; the order inside a batch doesn't matter.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -23,54 +22,53 @@ from wardwatch.streaming.runner import start_batches
 
 RESEND_SPAN = timedelta(hours=1)
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-def _start_with_memory(stream: DataFrame, emit: Step, remember: Step, path: str, every: str | None) -> StreamingQuery:
-    """Join each batch with the remembered rows, marked by ``is_new``; append what ``emit`` gives and keep the rest."""
-    spark = stream.sparkSession
-    output, memory = OutputTable(spark, path), OutputTable(spark, f"{path}/_checkpoint/memory")
-    output.create(emit(spark.createDataFrame([], stream.schema).limit(0).withColumn("is_new", F.lit(True))).schema)
-    memory.create(stream.schema)
-
-    def step(batch: DataFrame, number: int) -> None:
-        earlier = memory.read_commit(number - 1).withColumn("is_new", F.lit(False))
-        with cached(batch.withColumn("is_new", F.lit(True)).union(earlier)) as rows:
-            output.append(emit(rows), number)
-            memory.replace(remember(rows).select(*stream.columns), number)
-
-    return start_batches(stream, step, path, every)
-
 
 def _first_copies(messages: DataFrame) -> DataFrame:
     """The new messages whose payload hadn't come in the hour before.
 
     Within a clock hour only a payload's first copy can qualify, so copies collapse per hour before the shuffle.
     """
-    hours = messages.groupBy("payload", hour_start(F.col("arrived_at")).alias("hour")).agg(
-        F.min(F.struct("is_new", *ARRIVAL_ORDER)).alias("first"), F.max("arrived_at").alias("last_arrival")
+    hours = messages.groupBy("digest", hour_start(F.col("arrived_at")).alias("hour")).agg(
+        F.min(F.struct("is_new", *ARRIVAL_ORDER, "payload")).alias("first"), F.max("arrived_at").alias("last_arrival")
     )
-    silence = F.col("first.arrived_at") - F.lag("last_arrival").over(Window.partitionBy("payload").orderBy("hour"))
+    silence = F.col("first.arrived_at") - F.lag("last_arrival").over(Window.partitionBy("digest").orderBy("hour"))
     return (
         hours.withColumn("is_resend", F.coalesce(silence <= F.lit(RESEND_SPAN), F.lit(False)))
         .where(F.col("first.is_new") & ~F.col("is_resend"))
-        .select("first.message_id", "first.arrived_at", "payload")
+        .select("first.message_id", "first.arrived_at", "first.payload")
     )
 
 
-def _last_copies(messages: DataFrame) -> DataFrame:
-    """The last copy of each payload that a future message could still repeat."""
-    newest = messages.agg(F.max("arrived_at")).scalar()
-    recent = messages.where(F.col("arrived_at") >= newest - F.lit(RESEND_SPAN))
-    return recent.groupBy("payload").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).select("payload", "last.*")
+def _last_expired(seen: OutputTable, number: int, horizon: str) -> int:
+    """The last batch before ``number`` up to which everything arrived before ``horizon``."""
+    expired = seen.notes(number - 1).get("expired", 0)
+    while expired < number - 1 and seen.notes(expired + 1)["newest"] < horizon:
+        expired += 1
+    return expired
 
 
 def start_dropping_resends(messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append to a cleaned feed every message whose exact payload didn't arrive in the hour before it.
 
-    Every batch reads and writes the last hour's payloads, so give a busy feed minutes between batches, not seconds.
+    Each batch records the SHA-256 digests of its own payloads, and reads only those of the last hour's batches.
     """
-    return _start_with_memory(without_nulls(messages, "payload"), _first_copies, _last_copies, path, every)
+    spark = messages.sparkSession
+    stream = without_nulls(messages, "payload").withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    output, seen = OutputTable(spark, path), OutputTable(spark, f"{path}/_checkpoint/digests")
+    output.create(messages.select("message_id", "arrived_at", "payload").schema)
+    seen.create(stream.select("digest", "arrived_at").schema)
+
+    def step(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            span = F.min("arrived_at") - F.lit(RESEND_SPAN), F.max("arrived_at")
+            horizon, newest = (time or "" for time in batch.agg(*[time.cast("string") for time in span]).first())
+            expired = _last_expired(seen, number, horizon)
+            both = batch.unionByName(seen.read_after(expired, up_to=number - 1), allowMissingColumns=True)
+            output.append(_first_copies(both.withColumn("is_new", F.col("payload").isNotNull())), number)
+            digests = batch.groupBy("digest").agg(F.max("arrived_at").alias("arrived_at"))
+            seen.append(digests, number, newest=newest, expired=expired)
+
+    return start_batches(stream, step, path, every)
 
 
 def _gaps(events: DataFrame) -> DataFrame:
@@ -96,4 +94,15 @@ def _last_events(events: DataFrame) -> DataFrame:
 
 def start_time_since_previous(messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append to a feature table each event's gap to the one of its type and place that arrived before it."""
-    return _start_with_memory(timed_events(messages, *SERIES, strings_only=True), _gaps, _last_events, path, every)
+    spark, events = messages.sparkSession, timed_events(messages, *SERIES, strings_only=True)
+    output, memory = OutputTable(spark, path), OutputTable(spark, f"{path}/_checkpoint/memory")
+    memory.create(events.schema)
+    output.create(_gaps(memory.read_commit(0).withColumn("is_new", F.lit(True))).schema)
+
+    def step(batch: DataFrame, number: int) -> None:
+        earlier = memory.read_commit(number - 1).withColumn("is_new", F.lit(False))
+        with cached(batch.withColumn("is_new", F.lit(True)).union(earlier)) as rows:
+            output.append(_gaps(rows), number)
+            memory.snapshot(_last_events(rows).select(*events.columns), number)
+
+    return start_batches(events, step, path, every)

@@ -15,7 +15,7 @@ from wardwatch.models.scoring import score
 from wardwatch.reports.trends import sliding_counts
 from wardwatch.schema import CATEGORY_COLUMNS, EVENT_COLUMNS
 from wardwatch.sources.outputs import OutputTable
-from wardwatch.streaming.runner import start_batches
+from wardwatch.streaming.runner import replay, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +51,8 @@ def start_window_scoring(messages: DataFrame, model_path: str, path: str, every:
     predictions.create(counts.withColumns(dict.fromkeys(("is_anomaly", "model_version"), F.lit(0))).schema)
 
     def write(windows: DataFrame, number: int) -> None:
-        if predictions.commits(number) or unscored.commits(number):
-            # The batch was written before a stop. It must still run, so that Spark saves the windows' state.
-            windows.write.save(format="noop", mode="append")
+        if predictions.has_batch(number) or unscored.has_batch(number):
+            replay(windows)
         elif live := registry.latest():
             scored = score(live.model, windows.withColumn("event_time", F.col("window_start")))
             verdict = [F.col("prediction").alias("is_anomaly"), F.lit(live.version).alias("model_version")]
