@@ -1,10 +1,12 @@
 """Raw event files and CSV deliveries, read from real files. The damaged lines are made up for the tests."""
 
 from datetime import datetime
-from pathlib import Path
 
 from tests.helpers import frame, rows_of
+from wardwatch.features.splits import with_split
 from wardwatch.ingest import event_files, history_csv
+from wardwatch.operators import counting
+from wardwatch.plans.dashboard import dashboard_reports
 from wardwatch.sources.outputs import OutputTable
 
 TIME = datetime(2025, 1, 2, 3, 4, 5)
@@ -26,8 +28,7 @@ def test_a_second_tally_replaces_the_first(spark, tmp_path, out):
         lines.write_text(text)
         tally = event_files.write_key_counts(spark, str(lines), out)
     assert rows_of(tally) == [("Brill", 1), ("cold", 1)]
-    parts = Path(OutputTable(spark, out).commits()[2].removeprefix("file:")).glob("part-*")
-    assert sorted(line for part in parts for line in part.read_text().splitlines()) == ["Brill\t1", "cold\t1"]
+    assert rows_of(spark.read.text(f"{out}/version=current")) == [("Brill\t1",), ("cold\t1",)]
 
 
 def test_each_csv_line_gets_the_first_status_that_applies(spark):
@@ -68,3 +69,40 @@ def test_csv_files_load_once_with_damaged_lines_in_quarantine(spark, tmp_path, o
     for source in (f"{out}/events", str(delivery)):
         events = history_csv.read_history(spark, source)
         assert rows_of(events, *history_csv.RECORD_COLUMNS) == [("flu", TIME, "Brill", "low", None, 1)]
+
+
+def test_any_text_comes_back_from_a_csv_folder(spark, out):
+    texts = ['a "b", c', "\n", "x\r\ny", "\r", " pad\t", "back\\", '\\"', '"', '""', "#note", "é\x00", "null", "\ufeffx"]
+    texts += [f"{history_csv.HEADER}\n", "long\n" * 20_000]
+    rows = [(number, text, TIME, text, text, text, -1) for number, text in enumerate(texts)]
+    history = frame(spark, [*rows, (-1, *[None] * 6)], "labelled_events")
+    history_csv.export_history(history, out, files=3)
+    found = rows_of(history_csv.read_history(spark, out), *history_csv.RECORD_COLUMNS)
+    assert found == rows_of(history, *history_csv.RECORD_COLUMNS)
+
+
+def test_a_csv_folder_gives_the_same_dashboard_and_splits_in_any_layout(spark, history, out, monkeypatch):
+    monkeypatch.setattr(counting, "COPIES_PER_TASK", 2)
+    history = history.replace("", None).selectExpr("*", "explode(sequence(1, 3)) AS copy").drop("copy")
+    for files in (1, 5):
+        history_csv.export_history(history, f"{out}/{files}", files)
+    one, five = (history_csv.read_history(spark, f"{out}/{files}") for files in (1, 5))
+    assert rows_of(with_split(one)) == rows_of(with_split(five))
+    assert one.select("row_no").distinct().count() == history.count()
+    assert rows_of(dashboard_reports(five)) == rows_of(dashboard_reports(history))
+
+
+def test_no_csv_record_vanishes(spark, tmp_path, out, caplog):
+    records = [f'flu,{TIME},Brill,low,"two\nlines","-1"', "flu,soon,Brill,low,,1", "", f"flu,{TIME},,,,maybe", "flu,cut"]
+    (tmp_path / "windows.csv").write_bytes("\r\n".join([f"\ufeff{history_csv.HEADER}", *records, ""]).encode())
+    (tmp_path / "headless.csv").write_text("cold,,,,,0\n1,2,3,4,5,6,7\n")
+    events = history_csv.import_history(spark, f"{tmp_path}/*.csv", out)
+    assert rows_of(events, "event_type", "event_time", "details", "is_anomaly") == [
+        ("cold", None, None, 0),
+        ("flu", None, None, 1),
+        ("flu", TIME, None, None),
+        ("flu", TIME, "two\nlines", -1),
+    ]
+    assert "{'malformed': 2, 'bad_time': 1, 'bad_label': 1}" in caplog.text
+    quarantined = rows_of(OutputTable(spark, f"{out}/quarantine").read())
+    assert [(text.strip(), copies) for text, copies in quarantined] == [("1,2,3,4,5,6,7", 1), ("flu,cut", 1)]

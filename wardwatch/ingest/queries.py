@@ -1,13 +1,11 @@
 """The ingestion jobs, run on the standard tables of a data folder. Whatever they write goes to the shared folder."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.ingest import event_files, feed, history_csv, publish, store
 from wardwatch.session import scratch_folder
-from wardwatch.sources.database import EVENT_TABLE, DatabaseTable, embedded_database
+from wardwatch.sources.database import EVENT_TABLE, DatabaseTable, session_database
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.sources.tables import read_table
 
@@ -27,6 +25,13 @@ def load_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_csv.load_history(read_table(spark, data_dir, "history_csv_lines"), scratch_folder(spark, "history"))
 
 
+def reload_history_from_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the history as a folder of CSV files and read it back whole."""
+    folder, history = scratch_folder(spark, "history-csv"), read_table(spark, data_dir, "labelled_events")
+    history_csv.export_history(history, f"{folder}/csv", max(4, spark.sparkContext.defaultParallelism))
+    return history_csv.import_history(spark, f"{folder}/csv", f"{folder}/typed").drop("row_no")
+
+
 def decode_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every feed message into a typed event with calendar fields."""
     return feed.decode(read_table(spark, data_dir, "feed_messages"))
@@ -61,14 +66,9 @@ def reconcile_topics_with_store(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def extract_event_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the event store to a database table and extract that as a typed table.
-
-    The database is the one named in ``spark.wardwatch.jdbc.url``; without that setting, an embedded one that only
-    works in local mode.
-    """
+    """Append the event store to a table in the session's database and extract that as a typed table."""
     stored = read_table(spark, data_dir, "stored_events")
-    named_url = spark.conf.get("spark.wardwatch.jdbc.url", None)
-    with nullcontext(named_url) if named_url else embedded_database(spark) as url:
+    with session_database(spark) as url:
         table = DatabaseTable(spark, url, EVENT_TABLE, key="row_id")
         table.create(stored.schema)
         table.append(stored)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wardwatch.operators.ordering import Ordered
 from wardwatch.session import settle
 
+COPIES_PER_TASK = 100_000
+
 
 def count_by(rows: DataFrame, *keys: Column | str, name: str = "event_count") -> DataFrame:
     """The number of rows per combination of keys, leaving out rows with a null key."""
@@ -98,6 +100,15 @@ def full_grid(rows: DataFrame, axes: Mapping[str, str]) -> DataFrame:
     return cells.join(counts, [down, across], "left").select(*axes, *axes.values(), "event_count")
 
 
+def numbered_copies(counts: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row ``count`` times, numbered from 1. Many tasks share the copies of a hot row. The frame is read twice."""
+    total, first = F.col(count), F.col("_first")
+    lots = counts.withColumn("_first", F.explode(F.sequence(F.lit(1), total, F.lit(COPIES_PER_TASK))))
+    hot_lots = lots.where(total > COPIES_PER_TASK).repartition(counts.sparkSession.sparkContext.defaultParallelism)
+    numbers = F.explode(F.sequence(first, F.least(total, first + (COPIES_PER_TASK - 1))))
+    return lots.where(total <= COPIES_PER_TASK).union(hot_lots).withColumn(name, numbers).drop(count, "_first")
+
+
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The non-null values of several columns, one below the other, as ``column_name`` and ``value``."""
     return rows.unpivot(list(keep), list(columns), "column_name", "value").where(F.col("value").isNotNull())
