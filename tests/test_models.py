@@ -6,14 +6,17 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, at, frame, roc_area
-from wardwatch.features.splits import part
+from tests.helpers import assert_same_rows, at, frame, roc_area, rows_of
+from wardwatch.features.splits import part, with_split
 from wardwatch.functions.times import time_literal
-from wardwatch.models import classifiers, forecast, inputs, network, queries, risk
+from wardwatch.models import classifiers, forecast, inputs, network, queries, reconstruction, risk
 from wardwatch.models.registry import ModelRegistry
-from wardwatch.models.scoring import score
+from wardwatch.models.scoring import measure, score
+from wardwatch.operators import lookup
 from wardwatch.schema import CATEGORY_COLUMNS, SEVERITIES
 
 CATEGORIES = list(CATEGORY_COLUMNS)
@@ -63,11 +66,73 @@ def test_known_null_and_unseen_values_are_encoded(spark, encoding, expected):
     np.testing.assert_allclose([row.features.toArray() for row in encoded], expected)
 
 
-def test_a_vocabulary_keeps_the_most_frequent_values(spark, monkeypatch, caplog):
-    monkeypatch.setattr(inputs, "MAX_CATEGORIES", 2)
-    places = frame(spark, [(place,) for place in "abccc"], "place string")
-    assert inputs.vocabularies(places, ["place"]) == {"place": ["c", "a"]}
-    assert "most frequent values of place" in caplog.text
+@pytest.fixture(scope="module")
+def many_places(spark):
+    """Three thousand places with two events each, of which the severe ones are anomalies."""
+    rows = [(n, "flu", at(977 * n), f"place {n // 2}", SEVERITIES[n % 3], None, int(n % 3 == 2)) for n in range(6_000)]
+    return frame(spark, rows, "labelled_events")
+
+
+@pytest.mark.parametrize("encoding", ["indexes", "indicators"])
+def test_each_of_thousands_of_places_is_told_apart(many_places, encoding):
+    encoded = inputs.fit_inputs(many_places, {}, ["event_location"], encoding).transform(many_places)
+    assert encoded.select("features").distinct().count() == 3_000
+
+
+def test_the_forest_and_the_compression_learn_from_thousands_of_places(many_places, out):
+    forest = classifiers.train_anomaly_forest(many_places, trees=10, depth=3)
+    assert inputs.most_categories(forest.model) > 2_800 and forest.report["roc_auc"] > 0.8
+    reconstruction.train_compression(many_places, out)
+    errors = by_row(reconstruction.flag_unusual_events(part(with_split(many_places), "train"), out)).rebuild_error
+    assert errors.min() >= 0 and errors.mean() < 1 - 32 / 3_008
+
+
+def test_a_vocabulary_too_large_to_carry_is_an_error(many_places, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1_000)
+    with pytest.raises(ValueError, match="too many different values"):
+        inputs.vocabularies(many_places, ["event_location"])
+
+
+def test_scaling_counts_every_event_of_a_weighted_row(spark):
+    rows = [("a", 1_700_000_000, 1_000), ("b", 1_700_050_000, 3), ("c", 1_710_000_000, 1)]
+    train = frame(spark, rows, "place string, seconds bigint, weight int")
+    fitted = inputs.fit_inputs(train, {"seconds": "seconds"}, ["place"], scaling="standard", weight="weight")
+    events = np.array([row.features for row in fitted.transform(train).collect() for _ in range(row.weight)])
+    np.testing.assert_allclose([events.mean(axis=0), events.std(axis=0, ddof=1)], [[0] * 4, [1] * 4], atol=1e-5)
+
+
+def test_a_label_that_flips_within_an_hour_is_learned(spark):
+    rows = [(n, "flu", at(n), "Brill", "low", None, int(n >= 1_800)) for n in range(0, 3_600, 3)]
+    events = frame(spark, rows, "labelled_events")
+    assert measure(risk.fit_risk_model(events, risk.RiskSettings(trees=1)), events)["roc_auc"] > 0.99
+
+
+def test_a_fit_depends_neither_on_cores_nor_on_the_layout_of_the_rows(spark, history, monkeypatch):
+    def scores(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return rows_of(classifiers.train_anomaly_forest(history.repartition(cores), trees=5).scores())
+
+    monkeypatch.setattr(classifiers, "FOREST_ROWS_PER_TASK", 50)
+    assert scores(2) == scores(5)
+
+
+def test_the_row_bound_limits_the_fit_but_not_the_scoring(history, labelled):
+    assert inputs.dealt(history, max_rows=200).count() == pytest.approx(200, abs=45)
+    assert_sound_scores(by_row(classifiers.train_anomaly_forest(history, 10, max_rows=200).scores()), labelled, 0.7)
+
+
+def test_the_unfitted_risk_model_works_with_sparks_own_tuning(history, usable):
+    pipeline, events = risk.RiskSettings(trees=2).pipeline(), risk.usable_events(history)
+    grid = ParamGridBuilder().addGrid(pipeline.getStages()[-1].maxDepth, [0, 3]).build()
+    area = BinaryClassificationEvaluator(labelCol="is_anomaly")
+    tuned = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=area, seed=1).fit(events)
+    assert measure(tuned.bestModel, events)["roc_auc"] >= 0.8
+
+
+def test_the_truncated_solver_finds_the_leading_directions_of_a_wide_matrix():
+    strengths = np.append(np.linspace(5, 2, 4), np.linspace(1, 0, 996))
+    found = reconstruction._main_directions(lambda vector: strengths * vector, 1_000, 4)
+    np.testing.assert_allclose(np.abs(found[:4, ::-1]), np.eye(4), atol=1e-5)
 
 
 def test_the_anomaly_forest_scores_equal_events_equally(spark, odd_dir, labelled):
@@ -118,12 +183,11 @@ def test_the_network_keeps_its_earliest_best_pass(spark, odd_dir, labelled):
     assert passes.f1.max() >= 0.6
 
 
-def test_the_network_learns_when_several_tasks_share_the_rows(history, out, monkeypatch):
-    monkeypatch.setattr(network, "EVENTS_PER_LOT", 1_000)
-    monkeypatch.setattr(inputs, "MAX_ROWS_PER_TASK", 2_000)
+def test_the_network_learns_the_same_from_counted_events_in_any_layout(history, out):
     tenfold = history.withColumn("row_no", F.explode(F.sequence(10 * F.col("row_no"), 10 * F.col("row_no") + 9)))
-    report = network.train_network(tenfold, out, epochs=2).report
-    assert max(measures["f1"] for measures in report["epochs"]) >= 0.6
+    first, second = (network.train_network(tenfold.repartition(tasks), f"{out}/{tasks}", epochs=2) for tasks in (1, 5))
+    assert max(measures["f1"] for measures in first.report["epochs"]) >= 0.6
+    assert first.model.stages[-1].weights == second.model.stages[-1].weights
 
 
 def test_rebuild_errors_equal_those_of_a_dense_decomposition(spark, sample_dir):

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from wardwatch.evaluation.metrics import classification_report, error_metrics, labelled
 from wardwatch.features.splits import SEED, THREE_WAY_SEED, THREE_WAY_SHARES, part, with_split
-from wardwatch.functions import draws
 from wardwatch.functions.scales import seasonal_basis_sql, severity_level_sql
 from wardwatch.functions.times import month_start
-from wardwatch.models.inputs import fit_inputs, most_categories, prepare_examples, weighted_cells
+from wardwatch.models.inputs import (
+    MAX_TRAINING_ROWS,
+    dealt,
+    fit_inputs,
+    most_categories,
+    prepare_examples,
+    weighted_cells,
+)
 from wardwatch.models.risk import RISK_INPUTS, usable_events
 from wardwatch.models.scoring import Trained, measure, score
 from wardwatch.operators.counting import without_nulls
 from wardwatch.schema import CATEGORY_COLUMNS, SEVERITIES
 from wardwatch.session import settle
 
-# Equal events are counted in this many separate lots, so that a tree's bootstrap draw never drops them all at once.
-BOOTSTRAP_LOTS = 32
-
 # A forest takes each row through all its trees in every pass, so even a few rows keep a task busy.
 FOREST_ROWS_PER_TASK = 1_000
 
@@ -29,27 +32,31 @@ def rated_events(history: DataFrame) -> DataFrame:
     return labelled(history).where(F.col("severity").isin(*SEVERITIES))
 
 
-def train_anomaly_forest(history: DataFrame, trees: int = 100, depth: int = 5) -> Trained:
-    """A random forest that judges an event by type, location and severity; null and unseen values are one category."""
+def train_anomaly_forest(
+    history: DataFrame, trees: int = 100, depth: int = 5, max_rows: int = MAX_TRAINING_ROWS
+) -> Trained:
+    """A random forest that judges an event by type, location and severity; null and unseen values are one category.
+
+    Each tree draws its own sample from the single train events, or from about ``max_rows`` of them if there are more.
+    """
     rows = with_split(labelled(history).select("row_no", *CATEGORY_COLUMNS, "is_anomaly"))
-    lot = draws.bucket("row_no", BOOTSTRAP_LOTS, SEED, "lot").alias("lot")
-    cells = weighted_cells(rows, "split_name", *CATEGORY_COLUMNS, lot)
-    train = part(cells, "train")
-    inputs = fit_inputs(train, {}, CATEGORY_COLUMNS, "indexes", weight="weight")
+    cells = weighted_cells(rows, "split_name", *CATEGORY_COLUMNS)
+    train = dealt(part(rows, "train").withColumn("weight", F.lit(1)), max_rows, FOREST_ROWS_PER_TASK)
+    inputs = fit_inputs(train, {}, CATEGORY_COLUMNS, "indexes")
     forest = RandomForestClassifier(
         labelCol="is_anomaly",
         weightCol="weight",
         numTrees=trees,
         maxDepth=depth,
         maxBins=most_categories(inputs),
+        cacheNodeIds=True,
         seed=SEED,
     )
     # Spark ML wants at least as many examples as indexes, so the index of unseen values gets one that weighs nothing.
     unseen = history.sparkSession.sql("SELECT 0 AS is_anomaly, 0 AS weight")
-    covered = train.unionByName(unseen, allowMissingColumns=True)
-    examples = prepare_examples(covered, inputs, "weight", rows_per_task=FOREST_ROWS_PER_TASK)
+    examples = prepare_examples(train.unionByName(unseen, allowMissingColumns=True), inputs, "weight")
     model = PipelineModel([*inputs.stages, forest.fit(examples)])
-    return Trained(model, rows, measure(model, part(cells, "test"), "weight"), CATEGORY_COLUMNS)
+    return Trained(model, rows, measure(model, part(cells, "test"), "weight"), cells.select(*CATEGORY_COLUMNS))
 
 
 def train_seasonal_trees(history: DataFrame, most_trees: int = 100) -> Trained:
@@ -70,7 +77,7 @@ def train_seasonal_trees(history: DataFrame, most_trees: int = 100) -> Trained:
         stepSize=0.3,
         checkpointInterval=4,
         seed=THREE_WAY_SEED,
-    ).fit(prepare_examples(fitting, inputs, "weight", "monitors"))
+    ).fit(prepare_examples(dealt(fitting), inputs, "weight", "monitors"))
     model = PipelineModel([*inputs.stages, trees])
     test = settle(score(model, part(cells, "test")).select("is_anomaly", "score", "prediction", "weight"))
     errors = error_metrics(test, weight="weight").where(F.col("basis") == "prediction").drop("basis")
@@ -78,14 +85,16 @@ def train_seasonal_trees(history: DataFrame, most_trees: int = 100) -> Trained:
     return Trained(model, rows, report | {"trees": trees.getNumTrees})
 
 
-def train_perceptron(history: DataFrame) -> Trained:
+def train_perceptron(history: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Trained:
     """A perceptron of 4, 10, 5 and 2 units on the month and the three category indexes.
 
-    The four inputs are standardised, as raw indexes in the dozens would saturate the sigmoid units.
+    The four inputs are standardised, as raw indexes in the dozens would saturate the sigmoid units. Indexes and scaling
+    come from all train events, and the units' weights from about ``max_rows`` of them if there are more.
     """
     rows = with_split(usable_events(history)).withColumn("event_time", month_start(F.col("event_time")))
-    train, test = part(rows, "train"), weighted_cells(part(rows, "test"), *RISK_INPUTS)
-    inputs = fit_inputs(train, {"month_no": "month(event_time)"}, CATEGORY_COLUMNS, "indexes", "standard")
+    cells, numbers = weighted_cells(rows, "split_name", *RISK_INPUTS), {"month_no": "month(event_time)"}
+    inputs = fit_inputs(part(cells, "train"), numbers, CATEGORY_COLUMNS, "indexes", "standard", "weight")
     perceptron = MultilayerPerceptronClassifier(labelCol="is_anomaly", layers=[4, 10, 5, 2], seed=SEED)
-    model = PipelineModel([*inputs.stages, perceptron.fit(prepare_examples(train, inputs))])
-    return Trained(model, rows, measure(model, test, "weight"), RISK_INPUTS)
+    examples = prepare_examples(dealt(part(rows, "train"), max_rows), inputs)
+    model = PipelineModel([*inputs.stages, perceptron.fit(examples)])
+    return Trained(model, rows, measure(model, part(cells, "test"), "weight"), cells.select(*RISK_INPUTS))

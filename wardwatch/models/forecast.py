@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.evaluation.metrics import labelled
 from wardwatch.functions.times import month_start, time_literal
-from wardwatch.models.inputs import fit_inputs, prepare_examples, weighted_cells
+from wardwatch.models.inputs import dealt, fit_inputs, prepare_examples, weighted_cells
 from wardwatch.models.scoring import score
 from wardwatch.operators.counting import without_nulls
 
@@ -36,7 +36,7 @@ def forecast_risk(history: DataFrame, cut_off: datetime = DEFAULT_CUT_OFF) -> Da
     past = cells.where("is_past")
     inputs = fit_inputs(past, SEASON_INPUTS, KEYS, weight="weight")
     regression = LogisticRegression(labelCol="is_anomaly", weightCol="weight", regParam=0.01)
-    model = PipelineModel([*inputs.stages, regression.fit(prepare_examples(past, inputs, "weight"))])
+    model = PipelineModel([*inputs.stages, regression.fit(prepare_examples(dealt(past), inputs, "weight"))])
     later = (
         cells.where(~F.col("is_past"))
         .groupBy("month_start", *KEYS)

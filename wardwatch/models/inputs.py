@@ -1,68 +1,92 @@
 """The pipeline stages that turn raw event columns into a model's ``features``, and the rows that models train on."""
 
-import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Literal, get_args
 
 import numpy as np
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
     MinMaxScaler,
     OneHotEncoder,
     SQLTransformer,
     StandardScaler,
+    StringIndexer,
     StringIndexerModel,
     VectorAssembler,
 )
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.functions import draws
 from wardwatch.operators.categories import value_counts
 from wardwatch.operators.counting import row_weight, stack_columns
-from wardwatch.session import settle
-
-log = logging.getLogger(__name__)
+from wardwatch.operators.lookup import fits_broadcast
+from wardwatch.session import from_records, settle
 
 Encoding = Literal["indicators", "indexes", "rates"]
 Scaling = Literal["standard", "minmax"]
 
-# A model travels to every task, so it knows at most this many values per column. Rarer ones count as unseen.
-MAX_CATEGORIES = 2_000
-
 # A value's anomaly rate is blended with the overall rate as if it had this many more events of average risk.
 RATE_SMOOTHING = 50.0
 
+# The default bound on the labelled events to which a classifier is fitted one by one. All events are still scored.
+MAX_TRAINING_ROWS = 20_000_000
+
 MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK = 250_000
+USUAL_TASKS = 8
 
 # Tells a learner that there are two classes, which saves it a pass and holds even if only one of them occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def vocabularies(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, list[str]]:
-    """Each column's values by falling frequency, ties in code point order."""
-    counts = [value_counts(rows, [column], weight) for column in columns]
-    frequent = [values.orderBy(F.desc("event_count"), "value").limit(MAX_CATEGORIES) for values in counts]
-    known = sorted(reduce(DataFrame.union, frequent).collect(), key=lambda entry: (-entry.event_count, entry.value))
-    vocabulary = {column: [entry.value for entry in known if entry.column_name == column] for column in columns}
-    for column, values in vocabulary.items():
-        if len(values) == MAX_CATEGORIES:
-            log.warning("The model tells apart only the %d most frequent values of %s.", MAX_CATEGORIES, column)
-    return vocabulary
-
-
-def _scaler(scaling: Scaling) -> Estimator:
-    """The stage that gives each input a mean of 0 and a deviation of 1, or the range 0 to 1."""
-    if scaling not in get_args(Scaling):
-        raise ValueError(f"Scaling must be one of {get_args(Scaling)}, got {scaling!r}.")
-    return StandardScaler(withMean=True) if scaling == "standard" else MinMaxScaler()
+    """All values of each column by falling frequency, ties in code point order.
+
+    A model carries them to every task, so it is an error if they measure more than can be broadcast.
+    """
+    counts = settle(value_counts(rows, columns, weight))
+    if not fits_broadcast(counts):
+        raise ValueError(f"The columns {list(columns)} have too many different values for a model to carry.")
+    known = sorted(counts.collect(), key=lambda entry: (-entry.event_count, entry.value))
+    return {column: [entry.value for entry in known if entry.column_name == column] for column in columns}
 
 
 def _adding(expressions: Sequence[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
 
 
+def _forms(categories: Sequence[str], form: str) -> list[str]:
+    return [f"_{column}_{form}" for column in categories]
+
+
+def input_stages(
+    numbers: Mapping[str, str], categories: Sequence[str], indicators: bool = True, scaling: Scaling | None = None
+) -> list[Estimator | Transformer]:
+    """Unfitted stages: raw inputs, an indexer for each category, indicators, the assembler and the scaler.
+
+    The first stage adds each number and category as a column whose name starts with an underscore.
+    """
+    if scaling not in (None, *get_args(Scaling)):
+        raise ValueError(f"Scaling must be one of {get_args(Scaling)}, got {scaling!r}.")
+    indexes, encoded = _forms(categories, "index"), _forms(categories, "encoded" if indicators else "index")
+    # Spark ML rejects the empty string as a category, so every value is given a prefix.
+    raw = {column: f"concat('=', {column})" for column in categories} | dict(numbers)
+    stages = [_adding([f"{sql} AS _{name}" for name, sql in raw.items()])]
+    for column, index in zip(categories, indexes):
+        stages.append(StringIndexer(inputCol=f"_{column}", outputCol=index, handleInvalid="keep"))
+    if indicators:
+        stages.append(OneHotEncoder(inputCols=indexes, outputCols=encoded))
+    assembler = VectorAssembler(inputCols=[*(f"_{name}" for name in numbers), *encoded], handleInvalid="keep")
+    stages.append(assembler.setOutputCol("_unscaled" if scaling else "features"))
+    if scaling:
+        scaler = StandardScaler(withMean=True) if scaling == "standard" else MinMaxScaler()
+        stages.append(scaler.setParams(inputCol="_unscaled", outputCol="features"))
+    return stages
+
+
 def _anomaly_rates(indexed: DataFrame, sizes: Mapping[str, int], weight: str | None) -> list[str]:
     """For each index column, the SQL that looks up its smoothed anomaly rate; ``sizes`` gives the unseen index.
 
@@ -80,10 +104,25 @@ def _anomaly_rates(indexed: DataFrame, sizes: Mapping[str, int], weight: str | N
     lookups = []
     for name, (events, anomalies) in totals.items():
         rates = (anomalies + RATE_SMOOTHING * anomalies.sum() / events.sum()) / (events + RATE_SMOOTHING)
-        lookups.append(f"array({', '.join(f'{rate}D' for rate in rates)})[int({name})]")
+        lookups.append(f"from_json('{rates.tolist()}', 'array<double>')[int({name})]")
     return lookups
 
 
+def _two_rows_like(vectors: DataFrame, weight: str | None) -> DataFrame:
+    """Two vectors with the mean and the deviation of all events. Spark's scaler takes no weights, but it takes these.
+
+    The last digits of a sum depend on the order in which tasks finish, so they are rounded off.
+    """
+    events = row_weight(weight).cast("double")
+    moments = Summarizer.metrics("mean", "variance").summary(F.col("_unscaled"), events)
+    (mean, variance), total, squares = vectors.agg(moments, F.sum(events), F.sum(events * events)).first()
+    half_variance = variance.toArray() * (total - squares / total) / max(total - 1, 1) / 2
+    mean, step = (np.array([float(f"{x:.10g}") for x in values]) for values in (mean.toArray(), half_variance**0.5))
+    rows = [{"inputs": (mean - step).tolist()}, {"inputs": (mean + step).tolist()}]
+    pair = from_records(vectors.sparkSession, rows, "inputs array<double>")
+    return pair.select(array_to_vector(F.col("inputs")).alias("_unscaled"))
+
+
 def fit_inputs(
     train: DataFrame,
     numbers: Mapping[str, str],
@@ -95,31 +134,29 @@ def fit_inputs(
     """Fit the stages that build ``features`` from named SQL expressions and from category columns.
 
     A category becomes an indicator per known value, its index by falling frequency, or its anomaly rate. Null and
-    unseen values get no indicator, the next index or the overall rate, so every row can be scored. Frequencies and
-    rates count a row ``weight`` times; scaling counts it once.
+    unseen values get no indicator, the next index or the overall rate, so every row can be scored. Frequencies, rates
+    and scaling all count a row ``weight`` times.
     """
     vocabulary = vocabularies(train, categories, weight)
     if not any(vocabulary.values()) and train.isEmpty():
         raise ValueError("There are no usable rows to train on.")
-    keys, indexes, encoded = ([f"_{column}_{form}" for column in categories] for form in ("key", "index", "encoded"))
-    # Spark ML rejects the empty string as a category, so every value is given a prefix.
+    raw, *unfitted = input_stages(numbers, categories, encoding == "indicators", scaling)
     labels = [[f"={value}" for value in values] or ["none"] for values in vocabulary.values()]
-    prefixed = [f"concat('=', {column}) AS {key}" for column, key in zip(categories, keys)]
-    stages = [
-        _adding([*prefixed, *(f"{sql} AS _{name}" for name, sql in numbers.items())]),
-        *[StringIndexerModel.from_labels(*column, handleInvalid="keep") for column in zip(labels, keys, indexes)],
-    ]
-    if encoding == "indicators":
-        stages.append(OneHotEncoder(inputCols=indexes, outputCols=encoded))
-    elif encoding == "rates":
-        rates = _anomaly_rates(PipelineModel(stages).transform(train), dict(zip(indexes, map(len, labels))), weight)
+    stages, later = [raw], unfitted[len(labels) :]
+    for known, indexer in zip(labels, unfitted):
+        stages.append(StringIndexerModel.from_labels(known, indexer.getInputCol(), indexer.getOutputCol(), "keep"))
+    if encoding == "rates":
+        sizes, encoded = dict(zip(_forms(categories, "index"), map(len, labels))), _forms(categories, "encoded")
+        rates = _anomaly_rates(PipelineModel(stages).transform(train), sizes, weight)
         stages.append(_adding([f"{sql} AS {name}" for sql, name in zip(rates, encoded)]))
-    else:
-        encoded = indexes
-    assembler = VectorAssembler(inputCols=[*(f"_{name}" for name in numbers), *encoded], handleInvalid="keep")
-    stages.append(assembler.setOutputCol("_unscaled" if scaling else "features"))
-    if scaling:
-        stages.append(_scaler(scaling).setParams(inputCol="_unscaled", outputCol="features"))
+        later[0].setInputCols([*(f"_{name}" for name in numbers), *encoded])
+    if scaling == "standard":
+        *assembling, scaler = later
+        later = [*assembling, scaler.fit(_two_rows_like(_fitted(stages + assembling, train).transform(train), weight))]
+    return _fitted(stages + later, train)
+
+
+def _fitted(stages: list[Estimator | Transformer], train: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
@@ -136,22 +173,24 @@ def weighted_cells(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return settle(rows.groupBy("is_anomaly", *keys).agg(F.count("*").alias("weight")))
 
 
-def _training_tasks(rows: DataFrame, least_rows: int) -> int:
-    """Over how many tasks to spread training rows: all cores if there is work for them, and more if tasks get large."""
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, count // least_rows), count // MAX_ROWS_PER_TASK + 1)
+def dealt(rows: DataFrame, max_rows: int | None = None, rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
+    """Training rows, dealt out to tasks in an order that only their content and their number decide.
 
+    Learners draw at random task by task and pair rows by position. With this order a fit is the same on any cluster,
+    and after a lost executor. Rows must differ, so include their key. Of more than ``max_rows`` rows, about that many
+    are drawn by ``row_no``. ``rows_per_task`` is the least that is worth a task of its own.
+    """
+    count = rows.count()
+    if max_rows and count > max_rows:
+        rows, count = rows.where(draws.uniform("row_no", count, "training") < max_rows / count), max_rows
+    tasks = max(min(USUAL_TASKS, count // rows_per_task), count // MAX_ROWS_PER_TASK + 1)
+    content = F.xxhash64(*rows.columns)
+    return settle(rows.repartition(tasks, content).sortWithinPartitions(content).withMetadata("is_anomaly", _TWO_CLASSES))
 
-def prepare_examples(
-    rows: DataFrame, inputs: PipelineModel, *keep: Column | str, rows_per_task: int = MIN_ROWS_PER_TASK
-) -> DataFrame:
-    """The rows' ``features`` and labels, dealt out evenly in an order set by their content, in the shared folder.
 
-    Learners read their input hundreds of times and pair rows by position. A fixed order makes a fit repeatable and
-    lets it survive a lost executor. Rows must differ, so include their key. ``rows_per_task`` is the least that is
-    worth a task of its own.
+def prepare_examples(rows: DataFrame, inputs: PipelineModel, *keep: str) -> DataFrame:
+    """The ``features`` and labels of rows that are :func:`dealt`.
+
+    Vectors are made as a learner reads them, so that no wide or centred ones are ever stored.
     """
-    content = F.xxhash64(*rows.columns)
-    spread = rows.repartition(_training_tasks(rows, rows_per_task), content).sortWithinPartitions(content)
-    label = F.col("is_anomaly").alias("is_anomaly", metadata=_TWO_CLASSES)
-    return settle(inputs.transform(spread).select("features", label, *keep))
+    return inputs.transform(rows).select("features", "is_anomaly", *keep)

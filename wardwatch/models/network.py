@@ -1,9 +1,10 @@
 """A neural classifier trained pass by pass, keeping the pass with the best F1.
 
-Spark ML's own solver takes one step per pass, far too few for ten passes. Here every task runs mini-batch Adam over
-its share of the rows, and after each pass Spark averages the tasks' weights (McDonald, Hall and Mann 2010,
-"Distributed Training Strategies for the Structured Perceptron"). The weights go into an ordinary Spark ML
-perceptron, so scoring and saving stay in the JVM.
+Spark ML's own solver takes one step per pass, far too few for ten passes. Here the events are dealt into a fixed
+number of shards, and equal events of a shard are counted. One task per shard runs mini-batch Adam over those weighted
+rows, and after each pass Spark averages the tasks' weights (McDonald, Hall and Mann 2010, "Distributed Training
+Strategies for the Structured Perceptron"). The weights go into an ordinary Spark ML perceptron, so scoring and saving
+stay in the JVM.
 """
 
 import logging
@@ -33,25 +34,23 @@ from wardwatch.session import settle
 log = logging.getLogger(__name__)
 
 HIDDEN_UNITS = 32
+SHARDS = 8
 
-# Equal events are stored as one counted row per lot of this many events. Tasks still visit every event once per pass.
-EVENTS_PER_LOT = 20_000
 
-
-def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 64, rate: float = 0.01) -> Callable:
-    """The task that trains on one partition and returns its weights with the number of rows that it saw."""
+def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 8, rate: float = 0.01) -> Callable:
+    """The task that trains on one partition and returns its weights with the number of events that it saw."""
 
     def layers(flat: np.ndarray) -> list[np.ndarray]:
         """Views of both layers' weights and biases, in the order in which Spark ML stores them."""
         first, first_bias, second, second_bias = np.split(flat, [-3 * hidden - 2, -2 * hidden - 2, -2])
         return [first.reshape(-1, hidden), first_bias, second.reshape(hidden, 2), second_bias]
 
-    def gradient(flat: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradient(flat: np.ndarray, inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
         first, first_bias, second, second_bias = layers(flat)
         active = 0.5 + 0.5 * np.tanh(0.5 * (inputs @ first + first_bias))
         logits = active @ second + second_bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        outer = (odds / odds.sum(axis=1, keepdims=True) - np.eye(2)[labels]) / len(labels)
+        outer = (odds / odds.sum(axis=1, keepdims=True) - np.eye(2)[labels]) * shares[:, None]
         inner = (outer @ second.T) * active * (1 - active)
         return np.concatenate([(inputs.T @ inner).ravel(), inner.sum(0), (active.T @ outer).ravel(), outer.sum(0)])
 
@@ -60,11 +59,13 @@ def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 64, r
         shuffler, steps, seen = np.random.default_rng(seed), 0, 0
         for batch in batches:
             inputs = batch["inputs"].flatten().to_numpy().reshape(len(batch), -1)
-            labels = batch["is_anomaly"].to_numpy()
-            events = shuffler.permutation(np.repeat(np.arange(len(batch)), batch["weight"].to_numpy()))
-            seen += len(events)
-            for picked in np.array_split(events, ceil(len(events) / batch_size)):
-                slope = gradient(weights, inputs[picked], labels[picked])
+            labels, events = batch["is_anomaly"].to_numpy(), batch["weight"].to_numpy()
+            # A heavy row is spread over several steps, so that it dominates none of them.
+            portions = np.ceil(np.sqrt(events)).astype(int)
+            visits = shuffler.permutation(np.arange(len(batch)).repeat(portions))
+            shares, seen = events / portions * len(visits) / events.sum() / batch_size, seen + events.sum()
+            for picked in np.array_split(visits, ceil(len(visits) / batch_size)):
+                slope = gradient(weights, inputs[picked], labels[picked], shares[picked])
                 steps += 1
                 drift, noise = 0.9 * drift + 0.1 * slope, 0.999 * noise + 0.001 * slope * slope
                 weights -= rate * (drift / (1 - 0.9**steps)) / (np.sqrt(noise / (1 - 0.999**steps)) + 1e-8)
@@ -75,11 +76,14 @@ def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 64, r
 
 
 def _averaged_pass(examples: DataFrame, weights: np.ndarray, epoch: int) -> np.ndarray:
-    """The weights after one pass: the mean of all tasks' weights, each counted by the rows that it saw."""
+    """The weights after one pass: the mean of all tasks' weights, each counted by the events that it saw.
+
+    They are summed as decimals, so the order in which tasks finish changes no digit.
+    """
     averaged = (
         examples.mapInArrow(_one_pass(weights, SEED + epoch, HIDDEN_UNITS), "place bigint, weight double, seen bigint")
         .groupBy("place")
-        .agg(F.sum(F.col("weight") * F.col("seen")) / F.sum("seen"))
+        .agg(F.sum((F.col("weight") * F.col("seen")).cast("decimal(38, 12)")).cast("double") / F.sum("seen"))
     )
     return np.array([weight for _, weight in sorted(averaged.collect())])
 
@@ -91,22 +95,22 @@ def _as_perceptron(weights: np.ndarray, sample: DataFrame, width: int) -> Multil
     ).fit(sample)
 
 
-def train_network(history: DataFrame, model_path: str, epochs: int = 10) -> Trained:
+def train_network(history: DataFrame, model_path: str, epochs: int = 10, shards: int = SHARDS) -> Trained:
     """Train on 80% of the history, test after every pass, save whenever F1 improves, and load the best at the end.
 
     The report has ``used_rows``, ``best_epoch`` and each pass's measures under ``epochs``.
     """
     registry = ModelRegistry(history.sparkSession, model_path)
     rows = with_split(rated_events(history).select("row_no", *CATEGORY_COLUMNS, "is_anomaly"))
-    train, used_rows = part(rows, "train"), rows.count()
-    lot = draws.bucket("row_no", ceil(used_rows / EVENTS_PER_LOT), SEED, "lot").alias("lot")
-    train_cells = weighted_cells(train, *CATEGORY_COLUMNS, lot)
+    shard = draws.bucket("row_no", shards, SEED, "shard").alias("shard")
+    cells = weighted_cells(rows, "split_name", *CATEGORY_COLUMNS, shard)
+    train_cells, used_rows = part(cells, "train"), cells.agg(F.sum("weight")).first()[0]
     numbers = {"severity_level": severity_level_sql(lowest=0)}
     inputs = fit_inputs(train_cells, numbers, ["event_type", "event_location"], scaling="standard", weight="weight")
-    prepared = prepare_examples(train_cells, inputs, "weight")
+    by_shard = settle(train_cells.repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64(*cells.columns)))
+    prepared = prepare_examples(by_shard, inputs, "weight")
     examples = prepared.select(vector_to_array("features", "float32").alias("inputs"), "is_anomaly", "weight")
-    test_cells = weighted_cells(part(rows, "test"), *CATEGORY_COLUMNS)
-    test = settle(inputs.transform(test_cells).select("features", "is_anomaly", "weight"))
+    test = prepare_examples(part(cells, "test"), inputs, "weight")
     sample, width = settle(prepared.limit(1)), inputs.stages[-1].mean.size
     weights = np.random.default_rng(SEED).normal(0, width**-0.5, (width + 3) * HIDDEN_UNITS + 2)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.features.splits import with_split
-from wardwatch.models import classifiers, clustering, forecast, network, reconstruction, risk
+from wardwatch.features.splits import part, with_split
+from wardwatch.models import classifiers, clustering, diagnostics, forecast, network, reconstruction, risk
 from wardwatch.models.registry import ModelRegistry
 from wardwatch.models.retraining import Retrainer
 from wardwatch.models.scoring import deploy_and_compare, score_stored_events
@@ -40,6 +40,19 @@ def tune_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_risk_model_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every event with a forest and with boosted trees that never saw it, on the same three folds."""
+    return diagnostics.compare_kinds(read_table(spark, data_dir, "labelled_events")).scores
+
+
+def explain_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the risk model's inputs by the ROC area that is lost on test events when each is permuted."""
+    events = with_split(risk.usable_events(read_table(spark, data_dir, "labelled_events")))
+    model = risk.fit_risk_model(part(events, "train"), encoding="indicators")
+    ranking = diagnostics.rank_inputs(model, part(events, "test"), scratch_folder(spark, "input-ranking"))
+    return ranking.select("input_name", F.lit(events.count()).cast("bigint").alias("used_rows"), *ranking.columns[1:])
+
+
 def train_risk_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save a small perceptron, and score the history."""
     trained = classifiers.train_perceptron(read_table(spark, data_dir, "labelled_events"))

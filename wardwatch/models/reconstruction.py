@@ -2,7 +2,7 @@
 
 An event's inputs are four calendar numbers and an indicator per category value. The compression is principal component
 analysis, the linear autoencoder with the least squared error. It follows from the inputs' covariance, which Spark sums
-up in one pass instead of a hundred epochs. At most seven inputs of an event aren't zero, and tasks touch only those.
+up in one pass instead of a hundred epochs. At most seven inputs of an event aren't zero, and only those are touched.
 """
 
 import logging
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.evaluation.metrics import classification_report, labelled
 from wardwatch.evaluation.thresholds import ALARM_SHARE
-from wardwatch.features.splits import part, with_split
+from wardwatch.features.splits import SEED, part, with_split
 from wardwatch.models.inputs import vocabularies
 from wardwatch.operators.counting import without_nulls
 from wardwatch.operators.quantiles import exact_quantile
@@ -31,6 +31,11 @@ log = logging.getLogger(__name__)
 # Years count from 2000, which changes no standardised value and keeps sums of squares small.
 CALENDAR_INPUTS = ("hour(event_time)", "day(event_time)", "month(event_time)", "year(event_time) - 2000")
 
+# The sums of products and a basis of ``KRYLOV_STEPS`` blocks are held by one process; more than this is an error.
+MAX_INPUTS = 50_000
+MAX_PRODUCTS = 4_000_000
+KRYLOV_STEPS = 12
+
 
 def _input_columns() -> list[Column]:
     return [*map(F.expr, CALENDAR_INPUTS), *map(F.col, CATEGORY_COLUMNS)]
@@ -45,31 +50,49 @@ def _sparse_reader(vocabulary: dict[str, list[str]]) -> Callable:
         found = [(np.full(len(column), place), column.to_numpy()) for place, column in enumerate(columns[:numbers])]
         for start, values, column in zip(starts, vocabulary.values(), columns[numbers:]):
             index = pc.index_in(column, pa.array(values, column.type)).fill_null(-1).to_numpy()
-            found.append((start + index, index >= 0))
+            found.append((start + index.astype(np.int64), index >= 0))
         return [(places, values.astype(float)) for places, values in found]
 
     return entries
 
 
-def _moments(train: DataFrame, vocabulary: dict[str, list[str]]) -> np.ndarray:
-    """The sums of the products of any two inputs, with a constant 1 as the last input."""
+def _moments(train: DataFrame, vocabulary: dict[str, list[str]], width: int) -> tuple[np.ndarray, ...]:
+    """Row, column and value of each sum of two inputs' products that isn't zero. Input ``width`` is a constant 1."""
     entries = _sparse_reader(vocabulary)
-    width = len(CALENDAR_INPUTS) + sum(map(len, vocabulary.values())) + 1
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(width * width)
         for batch in batches:
-            inputs = [*entries(batch.columns), (np.full(len(batch), width - 1), np.ones(len(batch)))]
+            inputs = [*entries(batch.columns), (np.full(len(batch), width), np.ones(len(batch)))]
             for (row, first), (column, second) in combinations_with_replacement(inputs, 2):
-                np.add.at(sums, row * width + column, first * second)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "total": sums[cells]})
+                products = pa.table({"cell": row * (width + 1) + column, "total": first * second})
+                yield from products.group_by("cell", use_threads=False).aggregate([("total", "sum")]).to_batches()
+
+    by_batch = train.select(*_input_columns()).mapInArrow(sum_products, "cell bigint, total_sum double")
+    sums = settle(by_batch.groupBy("cell").agg(F.sum("total_sum").alias("total")).where("total <> 0"))
+    if width > MAX_INPUTS or sums.count() > MAX_PRODUCTS:
+        raise ValueError("The categories have too many values, or pairs of values, to be compressed.")
+    cells, totals = (column.to_numpy() for column in sums.toArrow().sort_by("cell").columns)
+    rows, columns = np.divmod(cells, width + 1)
+    mirrored = rows != columns
+    return np.append(rows, columns[mirrored]), np.append(columns, rows[mirrored]), np.append(totals, totals[mirrored])
+
 
-    by_task = train.select(*_input_columns()).mapInArrow(sum_products, "cell bigint, total double")
-    cells, totals = by_task.groupBy("cell").sum("total").toArrow().columns
-    upper = np.zeros((width, width))
-    upper.flat[cells.to_numpy()] = totals.to_numpy()
-    return upper + np.triu(upper, 1).T
+def _main_directions(multiply: Callable[[np.ndarray], np.ndarray], width: int, size: int) -> np.ndarray:
+    """The ``size`` leading eigenvectors of a symmetric matrix that is known only by its product with a vector.
+
+    They are sought in the space that repeated products span (Musco and Musco 2015, "Randomized Block Krylov Methods").
+    Up to ``KRYLOV_STEPS * size`` inputs, that is the whole space and the result is exact.
+    """
+    draw = np.random.default_rng(SEED)
+    basis = images = np.empty((width, 0))
+    block = np.zeros((width, size))
+    while (missing := min(width, KRYLOV_STEPS * size) - basis.shape[1]) > 0:
+        block = (block + 1e-9 * draw.normal(size=block.shape))[:, :missing]
+        for _ in range(2):
+            block = np.linalg.qr(block - basis @ (basis.T @ block)).Q
+        basis, block = np.hstack([basis, block]), np.column_stack([multiply(vector) for vector in block.T])
+        images = np.hstack([images, block])
+    return basis @ np.linalg.eigh(basis.T @ images).eigenvectors[:, -size:]
 
 
 @dataclass(frozen=True)
@@ -84,15 +107,24 @@ class Compression:
     @classmethod
     def fit(cls, train: DataFrame, vocabulary: dict[str, list[str]], size: int) -> "Compression":
         """Standardise the inputs and find their ``size`` main components. A constant input is only centred."""
-        moments = _moments(train, vocabulary)
-        count, sums, products = moments[-1, -1], moments[-1, :-1], moments[:-1, :-1]
+        width = len(CALENDAR_INPUTS) + sum(map(len, vocabulary.values()))
+        rows, columns, totals = _moments(train, vocabulary, width)
+
+        def row_sums(factors: np.ndarray) -> np.ndarray:
+            return np.bincount(rows, totals * factors, width + 1)
+
+        *sums, count = row_sums(columns == width)
         if not count:
             raise ValueError("There are no usable rows to train on.")
-        mean = sums / count
-        covariance = (products - np.outer(sums, mean)) / max(count - 1, 1)
-        scale = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1))
-        weakest_first = np.linalg.eigh(covariance / np.outer(scale, scale)).eigenvectors
-        return cls(vocabulary, mean.tolist(), scale.tolist(), weakest_first[:, -size:].tolist())
+        mean, freedom = np.array(sums) / count, max(count - 1, 1)
+        variance = (row_sums(columns == rows)[:-1] - sums * mean) / freedom
+        scale = np.sqrt(np.where(variance > 0, variance, 1))
+
+        def correlate(vector: np.ndarray) -> np.ndarray:
+            unscaled = np.append(vector / scale, 0)
+            return (row_sums(unscaled[columns])[:-1] - count * mean * (mean @ unscaled[:-1])) / freedom / scale
+
+        return cls(vocabulary, mean.tolist(), scale.tolist(), _main_directions(correlate, width, size).tolist())
 
     def rebuild_error(self) -> Column:
         """The mean squared difference between an event's standardised inputs and their rebuilt values.

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.evaluation.promotion import beats
-from wardwatch.features.splits import part, with_split
+from wardwatch.features.splits import SEED, part, with_split
+from wardwatch.functions import draws
 from wardwatch.functions.times import hour_start, time_literal
 from wardwatch.ingest.feed import decode_outcomes
 from wardwatch.models.registry import ModelRegistry
@@ -33,14 +34,17 @@ DECISION_SCHEMA = (
 class Retrainer:
     """Keeps the models, the collected outcomes and the record of decisions of one retraining job in ``folder``.
 
-    Decision 0 deploys a model of the history alone. Every later one belongs to a clock hour in which outcomes
-    arrived. All are tested on the same fifth of the history, and a stopped job goes on after its last decision.
+    Decision 0 deploys a model of the history alone, or adopts one that a search saved in the subfolder ``models``.
+    Every later one belongs to a clock hour in which outcomes arrived. All are tested on the same fifth of the history,
+    which is read only for the first, and a stopped job goes on after its last decision.
     """
 
     def __init__(self, history: DataFrame, folder: str, settings: RiskSettings = BOOSTED):
         self._spark = history.sparkSession
         self._history = with_split(usable_events(history))
         self._settings = settings
+        self._adopted = {}
+        self._saved = OutputTable(self._spark, f"{folder}/history", partition_by=["split_name"])
         self._outcomes = OutputTable(self._spark, f"{folder}/outcomes")
         self._decisions = Output(self._spark, f"{folder}/decisions")
         self.registry = ModelRegistry(self._spark, f"{folder}/models")
@@ -60,11 +64,13 @@ class Retrainer:
     def deploy_first_model(self) -> None:
         """Make decision 0, unless a model is live already."""
         if not self.registry.last_number():
+            self._save_history()
             model, facts = self._challenger(None)
             self._decide(model, {"round_no": 0, **facts})
 
     def retrain(self, until: datetime | None = None) -> None:
         """Make every decision that is due: for all collected hours, or for those that end by ``until`` (UTC)."""
+        self._save_history()
         self._record_last_promotion()
         for group in batched(self._due(until), FITS_AT_ONCE):
             challengers = run_together(self._spark, self._challenger, [hour for _, hour in group])
@@ -88,19 +94,48 @@ class Retrainer:
             hours = hours.where(F.col("hour_start") <= time_literal(until - timedelta(hours=1)))
         return due + list(enumerate(sorted(hour for (hour,) in hours.collect()), last + 1))
 
+    def _save_history(self) -> None:
+        """Read the history once: keep the train events that the row bound allows, and count equal test events."""
+        if not self._saved.exists():
+            train = part(self._history, "train")
+            share = min(1.0, self._settings.max_rows / max(1, train.count()))
+            test = part(self._history, "test").groupBy("split_name", *RISK_INPUTS, "is_anomaly").count()
+            self._saved.replace(_drawn(train, share).unionByName(test, allowMissingColumns=True), share=share)
+
     def _challenger(self, hour: datetime | None) -> tuple[PipelineModel, dict]:
-        train, outcomes_used = part(self._history, "train").drop("split_name"), 0
+        """A model like the live one. Outcomes are drawn at the same rate as the history, which keeps their weight."""
+        train, outcomes_used = part(self._saved.read(), "train").drop("split_name", "count"), 0
         if hour:
             known = self._outcomes.read().where(F.col("is_usable") & (F.col("hour_start") <= time_literal(hour)))
-            train, outcomes_used = train.union(known.select(*train.columns)), known.count()
-        model = fit_risk_model(train, self._settings)
+            train = train.union(_drawn(known, self._saved.current_notes()["share"]).select(*train.columns))
+            outcomes_used = known.count()
+        settings = self._settings.following(self._live_notes())
+        model = fit_risk_model(train, settings)
         facts = {"hour_start": hour and hour.isoformat(), "outcomes_used": outcomes_used}
-        return model, facts | measure(model, part(self._history, "test"))
+        inherited = {} if settings == self._settings else {"recipe": settings.recipe()}
+        return model, facts | inherited | self._measured(model)
+
+    def _measured(self, model: PipelineModel) -> dict:
+        return measure(model, part(self._saved.read(), "test"), "count")
+
+    def _live_notes(self) -> dict:
+        live_version = self.registry.last_number()
+        return self.registry.notes(live_version) if live_version else {}
+
+    def _live_decision(self) -> dict:
+        """How the live model got there. One that another job deployed is measured here and stands as decision 0."""
+        if "round_no" in (notes := self._live_notes()):
+            return notes
+        live = self.registry.latest()
+        if self._adopted.get("live_version") != live.version:
+            facts = {"round_no": 0, "hour_start": None, "outcomes_used": 0, "promoted": True}
+            self._adopted = facts | {"live_version": live.version} | self._measured(live.model)
+        return self._adopted
 
     def _decide(self, model: PipelineModel, facts: dict) -> None:
         live_version = self.registry.last_number()
         is_measured = facts["roc_auc"] is not None
-        promoted = not live_version or (is_measured and beats(facts, self.registry.notes(live_version)))
+        promoted = not live_version or (is_measured and beats(facts, self._live_decision()))
         decision = facts | {"promoted": promoted, "live_version": live_version + promoted}
         if promoted:
             self.registry.deploy(model, **decision)
@@ -109,8 +144,12 @@ class Retrainer:
 
     def _record_last_promotion(self) -> None:
         """A job that stopped between deploying a model and recording that finds the decision in the model's notes."""
-        if live_version := self.registry.last_number():
-            self._record(self.registry.notes(live_version))
+        if self.registry.last_number():
+            self._record(self._live_decision())
 
     def _record(self, decision: dict) -> None:
         self._decisions.record(decision["round_no"], **decision)
+
+
+def _drawn(events: DataFrame, share: float) -> DataFrame:
+    return events.where(draws.uniform("row_no", SEED, "retraining") < share)

@@ -1,7 +1,6 @@
 """Applying a fitted classifier and measuring it on held-out rows."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
@@ -26,13 +25,13 @@ log = logging.getLogger(__name__)
 class Trained:
     """What a training job gives back: the model, the rows it used with their ``split_name``, and its measures.
 
-    ``discrete_inputs`` names all of the model's input columns if these take only few values.
+    If the model's inputs take only few values, ``combinations`` holds all that occur in the rows.
     """
 
     model: PipelineModel
     rows: DataFrame
     report: dict
-    discrete_inputs: Sequence[str] = ()
+    combinations: DataFrame | None = None
 
     def save(self, model_path: str, load_back: bool = False) -> "Trained":
         """Deploy the model as the folder's latest version, with the report as its notes.
@@ -46,9 +45,9 @@ class Trained:
 
     def scores(self) -> DataFrame:
         """Every used row's set, label, score and prediction. Each combination of discrete inputs is scored once."""
-        if self.discrete_inputs:
-            combinations = settle(score(self.model, self.rows.select(*self.discrete_inputs).distinct()))
-            scored = attach(self.rows, combinations, self.discrete_inputs, "row_no")
+        if self.combinations is not None:
+            known = settle(score(self.model, self.combinations.distinct()))
+            scored = attach(self.rows, known, self.combinations.columns, "row_no")
         else:
             scored = score(self.model, self.rows)
         return scored.select("row_no", "split_name", "is_anomaly", "score", "prediction")
