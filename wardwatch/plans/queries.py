@@ -4,10 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwatch.plans import backfill, daily, dashboard, exploration, quality
-from wardwatch.session import scratch_folder
+from wardwatch.models.classifiers import train_anomaly_forest
+from wardwatch.models.registry import ModelRegistry
+from wardwatch.models.risk import fit_risk_model
+from wardwatch.plans import backfill, daily, dashboard, exploration, predictions, quality
+from wardwatch.session import run_together, scratch_folder
 from wardwatch.sources.messages import stream_table
 from wardwatch.sources.tables import read_table
+from wardwatch.streaming import serving
+from wardwatch.streaming.runner import wait
 
 
 def build_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +20,23 @@ def build_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.build_dashboard(read_table(spark, data_dir, "labelled_events"), scratch_folder(spark, "dashboard"))
 
 
+def report_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the feed with the anomaly and the risk model, and build the three reports over what they wrote."""
+    history, folder = read_table(spark, data_dir, "labelled_events"), scratch_folder(spark, "predictions")
+    feed = stream_table(spark, data_dir, "feed_messages")
+
+    def score_messages() -> None:
+        train_anomaly_forest(history).save(f"{folder}/anomaly-models")
+        wait(serving.start_anomaly_scoring(feed, f"{folder}/anomaly-models", f"{folder}/messages", rows_shown=0))
+
+    def score_windows() -> None:
+        ModelRegistry(spark, f"{folder}/risk-models").deploy(fit_risk_model(history))
+        wait(serving.start_window_scoring(feed, f"{folder}/risk-models", f"{folder}/windows"))
+
+    run_together(spark, lambda job: job(), [score_messages, score_windows])
+    return predictions.report_predictions(history, f"{folder}/messages", f"{folder}/windows", f"{folder}/reports")
+
+
 def explore_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explore the event store's distributions over type, place, severity and time."""
     return exploration.explore(read_table(spark, data_dir, "stored_events"), scratch_folder(spark, "exploration"))

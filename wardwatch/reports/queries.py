@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.ingest.store import typed_events
 from wardwatch.operators.counting import full_grid
-from wardwatch.reports import correlations, distributions, frequencies, outbreaks, summaries, trends
+from wardwatch.reports import correlations, distributions, drift, frequencies, outbreaks, summaries, trends
 from wardwatch.schema import CATEGORY_COLUMNS, EVENT_COLUMNS
 from wardwatch.session import settle
 from wardwatch.sources.tables import read_table
@@ -164,3 +164,9 @@ def category_code_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank features by their correlation with the anomaly label."""
     return correlations.label_correlations(read_table(spark, data_dir, "labelled_events"))
+
+
+def feed_drift_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show day by day how far the feed's types, places and severities depart from those of the history."""
+    history, feed = read_table(spark, data_dir, "labelled_events"), read_table(spark, data_dir, "feed_messages")
+    return drift.category_drift(history, feed)
