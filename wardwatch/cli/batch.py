@@ -1,4 +1,4 @@
-"""Commands for the batch jobs. A ``history`` is Parquet files, the output of another job, or ``.csv`` files."""
+"""Commands for the batch jobs. A ``history`` is Parquet files, the output of another job, or CSV files."""
 
 import inspect
 from datetime import date
@@ -10,8 +10,9 @@ from wardwatch.features import codes, gaps, splits
 from wardwatch.ingest import event_files, history_csv, publish, store
 from wardwatch.ingest.feed import quarantine_dead_letters
 from wardwatch.ingest.history_csv import read_history
-from wardwatch.plans import backfill, daily, dashboard, exploration, quality
+from wardwatch.plans import backfill, daily, dashboard, exploration, predictions, quality
 from wardwatch.sources.database import EVENT_TABLE, DatabaseTable
+from wardwatch.sources.keyless import KeylessEventTable
 from wardwatch.sources.messages import read_messages
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.sources.tables import read_as
@@ -37,11 +38,16 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 def show(spark: SparkSession, output: str, rows: int = 20) -> None:
     """Print the schema and the first rows of a job's output, even while the job runs."""
     table = OutputTable(spark, output)
-    current = table.read() if table.commits() else spark.read.parquet(output)
+    current = table.read() if table.exists() else spark.read.parquet(output)
     current.printSchema()
     current.show(rows)
 
 
+def export(spark: SparkSession, output: str, target: str) -> None:
+    """Copy what any job's output holds now to TARGET/version=current as plain Parquet, replacing an earlier copy."""
+    OutputTable(spark, target).replace(OutputTable(spark, output).read())
+
+
 def count_keys(spark: SparkSession, files: str, output: str) -> None:
     """Tally the event types and locations in raw text files, as lines of key, tab and count."""
     event_files.write_key_counts(spark, files, output)
@@ -52,6 +58,23 @@ def load_history(spark: SparkSession, files: str, output: str) -> None:
     history_csv.load_history(history_csv.read_csv_lines(spark, files), output)
 
 
+def export_history(spark: SparkSession, history: str, folder: str, files: int | None = None) -> None:
+    """Write the history into a new folder of CSV files."""
+    history_csv.export_history(read_history(spark, history), folder, files)
+
+
+def import_history(spark: SparkSession, files: str, output: str) -> None:
+    """Read a CSV file or folder whole into OUTPUT/events, and records without six fields into OUTPUT/quarantine."""
+    history_csv.import_history(spark, files, output)
+
+
+def extract_keyless_events(
+    spark: SparkSession, jdbc_url: str, output: str, table: str = EVENT_TABLE, connections: int = 8
+) -> None:
+    """Copy a database's five-column event table without a key into a typed table."""
+    store.extract_events(KeylessEventTable(spark, jdbc_url, table, connections=connections), output)
+
+
 def extract_events(
     spark: SparkSession, jdbc_url: str, output: str, table: str = EVENT_TABLE, key: str = "row_id", connections: int = 8
 ) -> None:
@@ -84,6 +107,11 @@ def build_dashboard(spark: SparkSession, history: str, output: str) -> None:
     dashboard.build_dashboard(read_history(spark, history), output)
 
 
+def report_predictions(spark: SparkSession, history: str, scored_feed: str, scored_windows: str, output: str) -> None:
+    """Write the three reports over the outputs of score-feed and score-windows."""
+    predictions.report_predictions(read_history(spark, history), scored_feed, scored_windows, output)
+
+
 def write_report(spark: SparkSession, history: str, report: str) -> None:
     """Write the daily report of events per type."""
     backfill.write_daily_report(read_history(spark, history), report)

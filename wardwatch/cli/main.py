@@ -3,23 +3,29 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from types import UnionType
-from typing import Literal, get_args, get_origin
+from types import ModuleType, UnionType
+from typing import Literal, Union, get_args, get_origin
 
 from wardwatch.catalog import public_functions
 from wardwatch.cli import batch, models, streams
 from wardwatch.plans.quality import QualityError
 from wardwatch.session import build_session
 
-JOBS = {name.replace("_", "-"): job for name, job in public_functions(batch, models, streams).items()}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The modules' public functions by the names of their commands."""
+    return {name.replace("_", "-"): job for name, job in public_functions(*modules).items()}
+
+
+JOBS = jobs_of(batch, models, streams)
 
 
 def _reading(annotation: type) -> dict:
     """The ``argparse`` settings that read a value of the annotated type."""
     origin, arguments = get_origin(annotation), get_args(annotation)
-    if origin is UnionType:
+    if origin in (UnionType, Union):
         return _reading(arguments[0])
     if origin is Sequence:
         return {"nargs": "+", **_reading(arguments[0])}
@@ -41,23 +47,23 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(option, default=parameter.default, help=hint, **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "wardwatch") -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("wardwatch", description="Health-event ingestion, reports and risk models.")
+    parser = argparse.ArgumentParser(program, description="Runs one job on Spark; each has its own --help.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "wardwatch") -> None:
     """Run one job. A closed quality gate ends the process with status 1, which stops a scheduler's later steps."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs, program).parse_args(argv))
     name = arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardwatch").setLevel(logging.INFO)
     try:
-        JOBS[name](build_session(f"wardwatch {name}"), **arguments)
+        jobs[name](build_session(f"{program} {name}"), **arguments)
     except QualityError as closed:
         raise SystemExit(str(closed)) from closed

@@ -1,7 +1,8 @@
 """Commands for the streaming jobs.
 
 A job works off what has arrived and ends, unless ``every`` gives the pause between its batches, such as
-``"10 seconds"``. Then it runs until it is stopped, or for ``seconds``.
+``"10 seconds"``. Then it runs until it is stopped, or for ``seconds``. A source such as
+``FOLDER?maxBytesPerTrigger=10g`` is worked off in batches of bounded size.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import SparkSession
 from wardwatch.ingest.feed import decode
 from wardwatch.ingest.history_csv import read_history
 from wardwatch.schema import CATEGORY_TOPICS
-from wardwatch.sources.database import table_sink
+from wardwatch.sources.database import EVENT_TABLE, table_sink
+from wardwatch.sources.keyless import KeylessEventTable
 from wardwatch.sources.messages import read_messages, topic_sink
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.streaming import counts, routing, sequences, serving
@@ -57,6 +59,20 @@ def load_feed(
     wait(routing.start_loader(read_messages(spark, feed), *sinks, folder, every), seconds)
 
 
+def append_feed(
+    spark: SparkSession,
+    feed: str,
+    jdbc_url: str,
+    folder: str,
+    table: str = EVENT_TABLE,
+    every: Every = None,
+    seconds: Seconds = None,
+) -> None:
+    """Append complete events to a five-column database table without a key, and all others to FOLDER/quarantine."""
+    sinks = KeylessEventTable(spark, jdbc_url, table, job=folder), OutputTable(spark, f"{folder}/quarantine")
+    wait(routing.start_keyless_loader(read_messages(spark, feed), *sinks, folder, every), seconds)
+
+
 def drop_resends(spark: SparkSession, feed: str, output: str, every: Every = None, seconds: Seconds = None) -> None:
     """Write a cleaned feed without senders' retries."""
     wait(sequences.start_dropping_resends(read_messages(spark, feed), output, every), seconds)
