@@ -165,7 +165,8 @@ def test_the_search_for_resends_forgets_batches_older_than_an_hour(spark, inbox,
         inbox.deliver([(number, at(60 * minutes), f"text {number}")])
     wait(sequences.start_dropping_resends(inbox.stream(), out))
     digests = OutputTable(spark, f"{out}/_checkpoint/digests")
-    assert [(digests.notes(n)["expired"], digests.read_commit(n).count()) for n in (2, 3, 4)] == [(0, 1), (1, 1), (3, 1)]
+    assert [digests.notes(number)["expired"] for number in (2, 3, 4)] == [0, 1, 3]
+    assert [digests.read_commit(number).count() for number in (2, 3, 4)] == [1, 1, 1]
 
 
 def test_events_before_1970_are_not_late(spark, inbox, out):

@@ -72,8 +72,8 @@ def test_csv_files_load_once_with_damaged_lines_in_quarantine(spark, tmp_path, o
 
 
 def test_any_text_comes_back_from_a_csv_folder(spark, out):
-    texts = ['a "b", c', "\n", "x\r\ny", "\r", " pad\t", "back\\", '\\"', '"', '""', "#note", "é\x00", "null", "\ufeffx"]
-    texts += [f"{history_csv.HEADER}\n", "long\n" * 20_000]
+    texts = ['a "b", c', "\n", "x\r\ny", "\r", " pad\t", "back\\", '\\"', '"', '""', "#note", "é\x00"]
+    texts += ["null", "\ufeffx", f"{history_csv.HEADER}\n", "long\n" * 20_000]
     rows = [(number, text, TIME, text, text, text, -1) for number, text in enumerate(texts)]
     history = frame(spark, [*rows, (-1, *[None] * 6)], "labelled_events")
     history_csv.export_history(history, out, files=3)
@@ -93,7 +93,8 @@ def test_a_csv_folder_gives_the_same_dashboard_and_splits_in_any_layout(spark, h
 
 
 def test_no_csv_record_vanishes(spark, tmp_path, out, caplog):
-    records = [f'flu,{TIME},Brill,low,"two\nlines","-1"', "flu,soon,Brill,low,,1", "", f"flu,{TIME},,,,maybe", "flu,cut"]
+    records = [f'flu,{TIME},Brill,low,"two\nlines","-1"', "flu,soon,Brill,low,,1", ""]
+    records += [f"flu,{TIME},,,,maybe", "flu,cut"]
     (tmp_path / "windows.csv").write_bytes("\r\n".join([f"\ufeff{history_csv.HEADER}", *records, ""]).encode())
     (tmp_path / "headless.csv").write_text("cold,,,,,0\n1,2,3,4,5,6,7\n")
     events = history_csv.import_history(spark, f"{tmp_path}/*.csv", out)

@@ -66,7 +66,8 @@ def _with_donor(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Permute some columns among all rows: in a ring of random order, each row gets those of the next as ``donor``."""
     rows = rows.withColumn("draw", draws.uniform("row_no", SEED, "permutation"))
     first = rows.agg(F.min_by(F.struct(*columns), F.struct("draw", "row_no"))).scalar()
-    return Ordered(rows, ["draw", "row_no"]).with_next("donor", *columns).withColumn("donor", F.coalesce("donor", first))
+    chain = Ordered(rows, ["draw", "row_no"]).with_next("donor", *columns)
+    return chain.withColumn("donor", F.coalesce("donor", first))
 
 
 def rank_inputs(model: PipelineModel, test: DataFrame, report_path: str) -> DataFrame:

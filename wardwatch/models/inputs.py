@@ -185,7 +185,8 @@ def dealt(rows: DataFrame, max_rows: int | None = None, rows_per_task: int = MIN
         rows, count = rows.where(draws.uniform("row_no", count, "training") < max_rows / count), max_rows
     tasks = max(min(USUAL_TASKS, count // rows_per_task), count // MAX_ROWS_PER_TASK + 1)
     content = F.xxhash64(*rows.columns)
-    return settle(rows.repartition(tasks, content).sortWithinPartitions(content).withMetadata("is_anomaly", _TWO_CLASSES))
+    spread = rows.repartition(tasks, content).sortWithinPartitions(content)
+    return settle(spread.withMetadata("is_anomaly", _TWO_CLASSES))
 
 
 def prepare_examples(rows: DataFrame, inputs: PipelineModel, *keep: str) -> DataFrame:

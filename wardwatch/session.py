@@ -4,6 +4,7 @@ import io
 import json
 import logging
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +21,7 @@ from wardwatch.sources.folders import Folders
 LIBRARY_ARCHIVE = "wardwatch-code.zip"
 
 log = logging.getLogger(__name__)
+_shipping = threading.Lock()
 
 
 def build_session(name: str = "wardwatch") -> SparkSession:
@@ -68,15 +70,16 @@ def settle_as_table(frame: DataFrame, purpose: str) -> DataFrame:
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, whether or not it is installed there."""
     package = Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'code')}/{LIBRARY_ARCHIVE}"
-    Folders(spark, path).write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{scratch_folder(spark, 'code')}/{LIBRARY_ARCHIVE}"
+        Folders(spark, path).write_bytes(path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
 
 
 @contextmanager

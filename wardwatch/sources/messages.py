@@ -79,7 +79,8 @@ def read_messages(
         folder, slash, name = address.rpartition("/")
         address = f"{folder}{slash}{{{name}}}"
     # The last two columns are the folder levels of a topic sink; plain files may lack them.
-    stream = spark.readStream.schema(f"{MESSAGE_SCHEMA}, commit string, topic string").options(**bounds).parquet(address)
+    reader = spark.readStream.schema(f"{MESSAGE_SCHEMA}, commit string, topic string")
+    stream = reader.options(**bounds).parquet(address)
     return (stream.where(F.col("topic").isin(*topics)) if topics else stream).drop("commit", "topic")
 
 
