@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 from wardwatch.session import ship_library
 
 SLICE_BYTES = 2**20
+TRANSFER_BYTES = 2**22
 
 # An odd multiplier with well-mixed bits (2**64 over the golden ratio); the base of all polynomial hashes here.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -37,12 +38,23 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -
             yield batch[part]
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and, unless the session sets its own, bound the Arrow batches.
+
+    Spark's default suits short rows. With documents it fills every worker with several copies of 64 MB.
+    """
+    ship_library(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, TRANSFER_BYTES)
+
+
 def per_text(work: Callable, returns: str, texts: Column, *more: Column, limit: int = SLICE_BYTES) -> Column:
     """A column computed by ``work``, which gets Arrow arrays and returns one value for each row.
 
     ``texts`` holds byte strings or lists and no null; each call gets about ``limit`` of their elements.
     """
-    ship_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -57,7 +69,7 @@ def per_text(work: Callable, returns: str, texts: Column, *more: Column, limit:
 
 def per_task(frame: DataFrame, work: Callable, schema: str) -> DataFrame:
     """The rows made by ``work``, which gets a task's record batches and yields the columns of ``schema`` in order."""
-    ship_library(frame.sparkSession)
+    _prepare_workers(frame.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches):
