@@ -57,7 +57,8 @@ def test_scores_equal_those_of_plain_naive_bayes(spark, model):
 
 
 def test_only_letterless_and_foreign_texts_are_rejected(spark, model):
-    texts = [None, "", "12 !?", "съешь ещё этих булок", prose(90, 6, "de"), f"{prose(91, 50)} {prose(92, 90_000, 'fr')}"]
+    mostly_french = f"{prose(91, 50)} {prose(92, 90_000, 'fr')}"
+    texts = [None, "", "12 !?", "съешь ещё этих булок", prose(90, 6, "de"), mostly_french]
     docs = documents(spark, texts)
     rows = by_id(language.identify_languages(docs, model))
     assert [row[-2:] for row in rows[:3]] == [("und", 0.0)] * 3

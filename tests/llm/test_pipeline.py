@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.helpers import arrow_table, assert_same_rows, frame, rows_of
+from tests.helpers import arrow_table, assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, by_id, documents, library_encoding, prose
 from wardwatch.llm import queries
 from wardwatch.llm.byte_bpe import decode_documents, encode_documents
@@ -43,7 +43,7 @@ OPERATORS = {
     "token counts": lambda docs: count_tokens(docs, queries.WORD_TOKENIZER),
     "languages": lambda docs: identify_languages(docs, fit_language_model(docs)),
     "fingerprints": fingerprint_documents,
-    "leaks": lambda docs: flag_contamination(docs, frame(docs.sparkSession, [(None, ITEM)], "item_id int, text string")),
+    "leaks": lambda docs: flag_contamination(docs, docs.selectExpr("doc_id AS item_id", "text")),
     "passages": remove_repeated_passages,
     "shards": lambda docs: assign_shards(docs, fit_shard_tree(docs, ["n_chars", "lang"], target_bytes=2000)),
     "encoding": lambda docs: decode_documents(encode_documents(docs, queries.BYTE_RANKS), queries.BYTE_RANKS),

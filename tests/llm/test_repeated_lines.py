@@ -15,7 +15,8 @@ FOOTER = "Subscribe to our made-up newsletter"
 
 def pages() -> list:
     draw = random.Random(3)
-    lines = [prose(seed, 4) for seed in range(150)] + ["", "short", "é" * 19, "é" * 20, "É" * 20, f" {FOOTER.upper()}\r"]
+    lines = [prose(seed, 4) for seed in range(150)]
+    lines += ["", "short", "é" * 19, "é" * 20, "É" * 20, f" {FOOTER.upper()}\r"]
     texts = ["\n".join([*draw.choices(lines, k=4), *draw.choices(lines[-6:]), FOOTER]) for _ in range(90)]
     return [*texts, *ODD_TEXTS, "\n".join([FOOTER, prose(1, 9)] * 20_000), f"{FOOTER}\n{FOOTER}\n"]
 

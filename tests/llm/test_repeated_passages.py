@@ -23,9 +23,8 @@ def assert_plain_result(spark, texts, size):
 @given(st.lists(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=50).map(bytes), min_size=1, max_size=5))
 def test_suffix_arrays_equal_a_plain_sort(texts):
     offsets = np.cumsum([0, *map(len, texts)])
-    expected = [
-        offset + place for text, offset in zip(texts, offsets) for place in sorted(range(len(text)), key=lambda n: text[n:])
-    ]
+    suffixes = [(offset, text[n:], offset + n) for text, offset in zip(texts, offsets) for n in range(len(text))]
+    expected = [place for *_, place in sorted(suffixes)]
     assert sort_suffixes(np.frombuffer(b"".join(texts), np.uint8), offsets).tolist() == expected
 
 
@@ -41,7 +40,8 @@ def test_long_passages_are_found_at_their_exact_edges_even_when_hot(spark, eithe
     across_documents = [passage[1000:1200], passage[1200:1400], f"#{passage[1000:1400]}"]
     crowd = [f"{prose(seed, 9)}{shared}{prose(seed + 999, 9)}" for seed in range(10, 110) for shared in (hot, almost)]
     within_one = f"{prose(4, 80, 'fr')} | {prose(5, 20_000)} {prose(4, 80, 'fr')}"
-    assert_plain_result(spark, [*ODD_TEXTS, *edges, *across_documents, *crowd, *[hot] * 50, within_one, "z" * 40_000], 400)
+    texts = [*ODD_TEXTS, *edges, *across_documents, *crowd, *[hot] * 50, within_one, "z" * 40_000]
+    assert_plain_result(spark, texts, 400)
 
 
 def test_every_row_is_a_document_whatever_its_id(spark):

@@ -176,7 +176,7 @@ GRANTS = _ranked(
     ("public-domain", "public domain", r"this (?:work|file|code|text|image|book) is in the public domain"),
     ("us-government-work", "government", r"is a work of the (?:u s|us|united states) (?:federal )?government"),
     ("proprietary", "confidential", r"proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "strictly prohibited", r"unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){0,12}strictly prohibited"),
+    ("proprietary", "unauthori", r"unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){0,12}strictly prohibited"),
     ("no-reproduction", "may be reproduced", r"no part of this (?:[^ ]+ ){1,3}may be reproduced"),
     ("no-reproduction", "may not be published", r"may not be published broadcast rewritten or redistributed"),
     ("no-reproduction", "not be", r"(?:may|must) not be (?:copied|reproduced|republished) (?:[^ ]+ ){0,12}without"),

@@ -103,7 +103,8 @@ def _shared_segments(texts: DataFrame, min_bytes: int, choices: int) -> DataFram
     wanted = attach(outlines, shared, ["anchor"], "key").dropna(subset="group_size")
     origin, item = F.struct("key", "offset"), F.struct("start", "end", "anchor", "group_size")
     listed = with_items(texts, origin, wanted.select(origin.alias("key"), item.alias("item")), "wanted", 48)
-    return per_task(listed.where(F.size("wanted") > 0), _cut, f"{_ORIGIN}, text binary, anchor bigint, group_size bigint")
+    schema = f"{_ORIGIN}, text binary, anchor bigint, group_size bigint"
+    return per_task(listed.where(F.size("wanted") > 0), _cut, schema)
 
 
 def _picks(data: np.ndarray, min_bytes: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
