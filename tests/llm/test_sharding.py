@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,8 +56,9 @@ def test_a_hot_group_is_split_and_small_groups_stay_together(spark, tmp_path):
     spread = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
     assert spread.pop(texts[0]) >= 3 and set(spread.values()) == {1}
     write_shards(docs, tree, str(tmp_path / "shards"))
-    written = spark.read.parquet(str(tmp_path / "shards"))
-    assert rows_of(written, "doc_id", "shard") == rows_of(placed, "doc_id", "shard") and len(written.inputFiles()) == 8
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    written = [(file.parent.name, doc_id) for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert written == [(f"shard={shard}", doc_id) for shard, _, doc_id in rows_of(placed, "shard", "slot", "doc_id")]
 
 
 def test_odd_values_and_repeated_rows_each_get_one_slot(spark):

@@ -94,6 +94,6 @@ def shard(
     dimensions: Sequence[str] = ("lang", "source", "n_chars"),
     target_bytes: int = 2**30,
 ) -> None:
-    """Write the documents as files of about TARGET_BYTES of text, each alike in the given dimensions."""
+    """Write the documents as shards of about TARGET_BYTES of text, each alike in the given dimensions."""
     corpus = spark.read.parquet(docs)
     sharding.write_shards(corpus, sharding.fit_shard_tree(corpus, dimensions, target_bytes), output)

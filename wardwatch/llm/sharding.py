@@ -104,10 +104,10 @@ def assign_shards(docs: DataFrame, tree: ShardTree, columns: Sequence[Column | s
 
 
 def write_shards(docs: DataFrame, tree: ShardTree, path: str) -> None:
-    """Write one Parquet file for each shard into ``path/shard=N``, in the order of the slots. The path must be new."""
+    """Write each shard into the new folder ``path/shard=N``. Its files, sorted by name, hold its slots in order."""
     name = spare_name(docs, "_text_hash")
-    placed = docs.withColumns({"shard": tree.shard(), name: F.xxhash64("text")}).repartition("shard")
-    placed.sortWithinPartitions("shard", "doc_id", name).drop(name).write.partitionBy("shard").parquet(path)
+    placed = docs.withColumns({"shard": tree.shard(), name: F.xxhash64("text")})
+    placed.orderBy("shard", "doc_id", name).drop(name).write.partitionBy("shard").parquet(path)
 
 
 def _point(docs: DataFrame, dimensions: Sequence[Column | str]) -> Column:
