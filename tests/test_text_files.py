@@ -107,3 +107,11 @@ def test_no_csv_record_vanishes(spark, tmp_path, out, caplog):
     assert "{'malformed': 2, 'bad_time': 1, 'bad_label': 1}" in caplog.text
     quarantined = rows_of(OutputTable(spark, f"{out}/quarantine").read())
     assert [(text.strip(), copies) for text, copies in quarantined] == [("1,2,3,4,5,6,7", 1), ("flu,cut", 1)]
+
+
+def test_delivered_lines_get_the_same_ids_however_they_are_divided_into_files(spark, tmp_path):
+    for name, text in {"whole.csv": "a\nb\na\na\n", "part-1.csv": "a\n", "part-2.csv": "a\nb\na\n"}.items():
+        (tmp_path / name).write_text(text)
+    whole, parts = (history_csv.read_csv_lines(spark, f"{tmp_path}/{name}*") for name in ("whole", "part"))
+    assert rows_of(whole, "line_id", "line_text") == rows_of(parts, "line_id", "line_text")
+    assert len(set(rows_of(whole, "line_id"))) == 4

@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 HIDDEN_UNITS = 32
 SHARDS = 8
 
+# All weights pass through the session after each pass, so a wider network is an error.
+MAX_INPUTS = 50_000
+
 
 def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 8, rate: float = 0.01) -> Callable:
     """The task that trains on one partition and returns its weights with the number of events that it saw."""
@@ -85,7 +88,7 @@ def _averaged_pass(examples: DataFrame, weights: np.ndarray, epoch: int) -> np.n
         .groupBy("place")
         .agg(F.sum((F.col("weight") * F.col("seen")).cast("decimal(38, 12)")).cast("double") / F.sum("seen"))
     )
-    return np.array([weight for _, weight in sorted(averaged.collect())])
+    return averaged.toArrow().sort_by("place").column(1).to_numpy()
 
 
 def _as_perceptron(weights: np.ndarray, sample: DataFrame, width: int) -> MultilayerPerceptronClassificationModel:
@@ -107,11 +110,13 @@ def train_network(history: DataFrame, model_path: str, epochs: int = 10, shards:
     train_cells, used_rows = part(cells, "train"), cells.agg(F.sum("weight")).first()[0]
     numbers = {"severity_level": severity_level_sql(lowest=0)}
     inputs = fit_inputs(train_cells, numbers, ["event_type", "event_location"], scaling="standard", weight="weight")
+    if (width := inputs.stages[-1].mean.size) > MAX_INPUTS:
+        raise ValueError(f"The categories have too many values for a network: {width} inputs.")
     by_shard = settle(train_cells.repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64(*cells.columns)))
     prepared = prepare_examples(by_shard, inputs, "weight")
     examples = prepared.select(vector_to_array("features", "float32").alias("inputs"), "is_anomaly", "weight")
     test = prepare_examples(part(cells, "test"), inputs, "weight")
-    sample, width = settle(prepared.limit(1)), inputs.stages[-1].mean.size
+    sample = settle(prepared.limit(1))
     weights = np.random.default_rng(SEED).normal(0, width**-0.5, (width + 3) * HIDDEN_UNITS + 2)
 
     passes, best = [], None
