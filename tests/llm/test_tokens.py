@@ -66,27 +66,29 @@ def test_the_sample_corpus_is_counted_without_a_shuffle(spark, sample_dir, sampl
 
 def test_texts_are_cut_into_words_and_marks():
     pretokens, offsets = cut_pretokens(as_bytes(["One,  two.\nIt's ", "", "x"]))
-    assert pretokens.to_pylist() == [b"One", b", ", b" two", b".", b"\nIt's ", b"x"]
-    assert offsets.tolist() == [0, 5, 5, 6]
+    assert pretokens.to_pylist() == [b"One", b", ", b" two", b".", b"\n", b"It's ", b"x"]
+    assert offsets.tolist() == [0, 6, 6, 7]
 
 
 def test_a_worker_cache_keeps_what_is_used_and_forgets_the_rest():
     computed = []
     cache = WorkerCache(lambda keys: computed.extend(keys) or list(map(len, keys)), size=2)
     for keys in ([b"a", b"bb"], [b"a", b"ccc"], [b"a", b"dddd"], [b"bb"]):
-        assert cache.values_of(keys) == list(map(len, keys))
+        assert cache.values_of(pa.array(keys), pa.int8()).to_pylist() == list(map(len, keys))
     assert computed == [b"a", b"bb", b"ccc", b"dddd", b"bb"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, name):
-    rows, library = by_id(decode_documents(encode_documents(documents(spark, TEXTS), name), name)), library_encoding(name)
+    library = library_encoding(name)
+    rows = by_id(decode_documents(encode_documents(documents(spark, TEXTS), name), name))
     assert [row.token_ids for row in rows] == [library.encode_ordinary(text or "") for text in TEXTS]
     assert [bytes(row.decoded) for row in rows] == [(text or "").encode() for text in TEXTS]
 
 
 def test_tricky_texts_and_all_assigned_characters_are_encoded_as_by_the_library():
-    encoder, library = TreeEncoder(parse_ranks(read_vocabulary(queries.BYTE_RANKS))), library_encoding(queries.BYTE_RANKS)
+    encoder = TreeEncoder(parse_ranks(read_vocabulary(queries.BYTE_RANKS)))
+    library = library_encoding(queries.BYTE_RANKS)
 
     def agrees(texts):
         assert encoder.encode(as_bytes(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
@@ -97,7 +99,9 @@ def test_tricky_texts_and_all_assigned_characters_are_encoded_as_by_the_library(
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", min_size=6, max_size=60))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", min_size=6, max_size=60)
+)
 def test_a_join_at_any_place_gives_the_whole_encoding_under_any_ranks(merged, text):
     tokens = [bytes([byte]) for byte in range(256)] + [token.encode() for token in merged]
     ranks, data = {token: rank for rank, token in enumerate(tokens)}, text.encode()

@@ -29,7 +29,7 @@ from wardwatch.llm.pretokens import MAX_CACHED_BYTES, WorkerCache, cut_pretokens
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 300_000
 REMEMBERED_PARTS = 2**16
 DECODING_FANOUT = 64
 
@@ -59,9 +59,7 @@ class TreeEncoder:
         """The list of token ids of each text."""
         can_cut = self._pattern.pattern == SPLIT_PATTERN
         pretokens, offsets = cut_pretokens(texts) if can_cut else (texts, np.arange(len(texts) + 1))
-        distinct = pretokens.dictionary_encode()
-        packed = pa.array(self._cache.values_of(distinct.dictionary.to_pylist()), pa.large_binary())
-        ids, ends = flat_bytes(packed.take(distinct.indices))
+        ids, ends = flat_bytes(self._cache.values_of(pretokens, pa.large_binary()))
         return pa.ListArray.from_arrays(ends[offsets] // 4, ids.view(np.int32))
 
     def _packed_ids(self, text: bytes) -> bytes:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -33,8 +34,9 @@ def cut_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pre-tokens of the texts in a row, and the offsets at which each text's begin and the last one's end.
 
     Cuts are made only where the usual BPE split patterns cut whatever the context: before the blank that precedes a
-    visible character, and between an ASCII letter and a punctuation mark. No table of Unicode classes is involved.
-    What stays joined, such as ``don't``, is split by the tokenizer's own pattern when it is first encoded.
+    visible character, after it unless it is a space, and between an ASCII letter and a punctuation mark. No table of
+    Unicode classes is involved. What stays joined, such as ``don't``, is split by the tokenizer's own pattern when it
+    is first encoded.
     """
     data, offsets = flat_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
@@ -42,6 +44,7 @@ def cut_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: len(pairs)] = pairs & 1
     is_cut[1:-1] |= pairs & 4 != 0
+    is_cut[1:-1] |= (pairs & 1).view(bool) & (data[:-1] != ord(" "))
     is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
@@ -56,16 +59,18 @@ class WorkerCache:
         self._size = size
         self._young, self._old = {}, {}
 
-    def values_of(self, keys: list[bytes]) -> list:
+    def values_of(self, pretokens: pa.Array, kind: pa.DataType) -> pa.Array:
+        """The value of each pre-token. Python sees each distinct one once."""
+        distinct = pretokens.dictionary_encode()
+        keys = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._young) >= self._size:
             self._young, self._old = {}, self._young
-        young = self._young
-        values = list(map(young.get, keys))
-        absent = [place for place, value in enumerate(values) if value is None]
-        for place in absent:
-            values[place] = self._old.pop(keys[place], None)
-        new = [place for place in absent if values[place] is None]
-        for place, value in zip(new, self._compute([keys[place] for place in new])):
-            values[place] = value
-        young.update((keys[place], values[place]) for place in absent if len(keys[place]) <= MAX_CACHED_BYTES)
-        return values
+        absent = list(filterfalse(self._young.__contains__, keys))
+        new = list(filterfalse(self._old.__contains__, absent))
+        self._old.update(zip(new, self._compute(new)))
+        self._young.update(zip(absent, map(self._old.pop, absent)))
+        values = list(map(self._young.__getitem__, keys))
+        for key in new:
+            if len(key) > MAX_CACHED_BYTES:
+                del self._young[key]
+        return pa.array(values, kind).take(distinct.indices)

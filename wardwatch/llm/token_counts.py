@@ -101,8 +101,7 @@ class TokenCounter:
         pretokens, offsets = cut_pretokens(texts) if self.takes_pretokens else (texts, np.arange(len(texts) + 1))
         lengths = table.lengths_of(pretokens)
         missed = np.flatnonzero(lengths < 0)
-        misses = pretokens.take(missed).dictionary_encode()
-        lengths[missed] = np.array(self._cache.values_of(misses.dictionary.to_pylist()))[misses.indices.to_numpy()]
+        lengths[missed] = self._cache.values_of(pretokens.take(missed), pa.int64())
         return np.diff(np.append(0, lengths.cumsum())[offsets])
 
 
