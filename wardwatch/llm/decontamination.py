@@ -18,20 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.batches import (
-    HASH_BASE,
-    byte_strings,
-    flat_bytes,
-    folded_code_points,
-    per_task,
-    powers,
-    scrambled,
-    small_batches,
-)
+from wardwatch.llm.batches import HASH_BASE, folded_code_points, per_task, powers, scrambled, small_batches
 from wardwatch.llm.documents import ROW_KEY_BYTES, join_by_key, row_key, spare_name, utf8, with_items
-from wardwatch.operators.lookup import fits_broadcast
+from wardwatch.operators import lookup
 from wardwatch.session import settle
 
+MAX_WINDOW = 32
 MAX_BITMAP_WORDS = 2**23
 TEXT_BYTES_AT_ONCE = 2**18
 
@@ -54,6 +46,8 @@ class OverlapRule:
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
 
     def __post_init__(self):
+        if self.window > MAX_WINDOW:
+            raise ValueError(f"A window has at most {MAX_WINDOW} words.")
         if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
             raise ValueError("A mask consists of 0 and 1, and begins and ends with 1.")
         placements = [
@@ -82,7 +76,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     searched once and reported under the smallest of their ids, so a common template adds no pairs.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("key"), utf8().alias("text"))
-    schema = "seed bigint, {0}_word bigint, {0}_words bigint, {0}_context binary".format
+    schema = "seed bigint, {0}_word bigint, {0}_words bigint, {0}_context array<bigint>".format
     item_seeds = per_task(items, lambda batches: _seeds(batches, rule, None), f"item_id bigint, {schema('item')}")
     needed = F.least("item_words", F.lit(rule.window - rule.substitutions)).alias("needed")
     wanted = settle(
@@ -90,15 +84,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
         .agg(F.min(F.struct("item_id", "item_word")).alias("first"))
         .select("seed", "item_context", "needed", "first.*")
     )
-    bitmap = _bitmap_of(wanted)
+    seed_count = wanted.count()
+    bitmap = _bitmap_of(wanted, seed_count)
     texts = docs.select(row_key().alias("key"), utf8().alias("text"))
     offered = per_task(texts, lambda batches: _seeds(batches, rule, bitmap), f"{_KEY}, {schema('doc')}")
-    # A benchmark too large to broadcast is joined by shuffle, in a stage of its own so that Spark splits hot seeds.
-    hits = offered.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("merge"), "seed")
-    spans = f"{_KEY}, item_id bigint, shift bigint, first_word bigint, last_word bigint"
+    # Nothing after the join needs a seed's hits together, so Spark may split hot seeds if it has to shuffle them.
+    is_small = seed_count * (ROW_KEY_BYTES + rule.context.nbytes) <= lookup.BROADCAST_BYTES
+    hits = offered.join(F.broadcast(wanted) if is_small else wanted.hint("merge"), "seed")
     return (
-        per_task(hits, lambda batches: (_verified(batch, rule) for batch in batches), spans)
-        .groupBy("key", "item_id", "shift")
+        _verified(hits, rule)
+        .groupBy("key", "item_id", (F.col("doc_word") - F.col("item_word")).alias("shift"))
         .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
         .drop("shift")
     )
@@ -146,13 +141,13 @@ def _seeds(batches: Iterable[pa.RecordBatch], rule: OverlapRule, bitmap: Broadca
             if len(starts):
                 first, end, around = offsets[rows], offsets[rows + 1], starts[:, None] + rule.context
                 context = words.take(around, mode="clip") * ((around >= first[:, None]) & (around < end[:, None]))
-                packed = byte_strings(context.view(np.uint8).ravel(), np.arange(len(starts) + 1) * context[0].nbytes)
-                yield batch["key"].take(rows), seeds[starts].view(np.int64), starts - first, end - first, packed
+                lists = pa.FixedSizeListArray.from_arrays(context.view(np.int64).ravel(), len(rule.context))
+                yield batch["key"].take(rows), seeds[starts].view(np.int64), starts - first, end - first, lists
 
 
-def _bitmap_of(wanted: DataFrame) -> Broadcast:
+def _bitmap_of(wanted: DataFrame, seed_count: int) -> Broadcast:
     """A Bloom filter of the seeds. The upper half of a seed picks a word, and its lowest bits pick bits in that."""
-    size = min(MAX_BITMAP_WORDS, 2 << wanted.count().bit_length())
+    size = min(MAX_BITMAP_WORDS, 2 << seed_count.bit_length())
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * turn}) & 63))" for turn in range(_BITS_PER_SEED))
     word = F.shiftright("seed", 32).bitwiseAND(size - 1).cast("int").alias("word")
     filled = wanted.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
@@ -170,17 +165,16 @@ def _passing(seeds: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return places
 
 
-def _verified(hits: pa.RecordBatch, rule: OverlapRule) -> tuple:
-    """The hits with a window in which enough words agree, and the span of the agreeing words in all such windows."""
-    width = len(rule.context)
-    mine, theirs = (flat_bytes(hits[f"{side}_context"])[0].view("<u8").reshape(-1, width) for side in ("doc", "item"))
-    agrees = (mine == theirs) & (mine != 0)
-    counted, needed = np.zeros_like(agrees), hits["needed"].to_numpy()
-    for start in range(width - rule.window + 1):
-        window = agrees[:, start : start + rule.window]
-        counted[:, start : start + rule.window] |= window & (window.sum(axis=1) >= needed)[:, None]
-    rows = np.flatnonzero(counted.any(axis=1))
-    hits, counted = hits.take(rows), counted[rows]
-    word = hits["doc_word"].to_numpy()
-    first, last = rule.context[counted.argmax(axis=1)], rule.context[::-1][counted[:, ::-1].argmax(axis=1)]
-    return hits["key"], hits["item_id"], word - hits["item_word"].to_numpy(), word + first, word + last
+def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row for each window around a hit in which enough words agree, with the first and the last that do."""
+    width, mine, theirs = len(rule.context), F.col("doc_context"), F.col("item_context")
+    agreeing = sum(F.shiftleft(((mine[at] == theirs[at]) & (mine[at] != 0)).cast("bigint"), at) for at in range(width))
+    windows = [2**rule.window - 1 << start for start in range(width - rule.window + 1)]
+    bits, origin = F.col("agreeing").bitwiseAND(F.col("window")), F.col("doc_word") + int(rule.context[0])
+    return (
+        hits.withColumn("agreeing", agreeing)
+        .withColumn("window", F.explode(F.lit(windows)))
+        .where(F.bit_count(bits) >= F.col("needed"))
+        .withColumn("first_word", origin + F.bit_count(bits.bitwiseAND(-bits) - 1))
+        .withColumn("last_word", origin + F.length(F.bin(bits)) - 1)
+    )
