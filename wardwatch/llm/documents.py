@@ -47,10 +47,10 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 def join_by_key(docs: DataFrame, key: Column, table: DataFrame, table_bytes: int, how: str) -> DataFrame:
     """Join on the table's column ``key``. The texts stay where they are if the table is small enough to broadcast."""
-    name = spare_name(docs, "_key")
-    table = table.withColumnRenamed("key", name)
+    mine, theirs = spare_name(docs, "_key"), spare_name(docs, "_table_key")
+    table = table.withColumnRenamed("key", theirs)
     table = F.broadcast(table) if table_bytes <= lookup.BROADCAST_BYTES else table.hint("merge")
-    return docs.join(table, key == F.col(name), how).drop(name)
+    return docs.withColumn(mine, key).join(table, F.col(mine) == F.col(theirs), how).drop(mine, theirs)
 
 
 def with_items(docs: DataFrame, key: Column, items: DataFrame, name: str, item_bytes: int) -> DataFrame:
