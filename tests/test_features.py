@@ -56,9 +56,9 @@ def test_a_sample_is_independent_of_the_split_with_the_same_seed(spark):
 def test_saved_gaps_are_reused_until_the_history_changes(spark, tmp_path, out):
     events = [(number, "flu", at(number**2), "Brill", "low", None, 0) for number in range(3)]
     path = table_path(write_tables(tmp_path, {"labelled_events": events[:2]}), "labelled_events")
-    for _ in range(2):
-        assert rows_of(gaps.cached_time_to_next(spark, path, out), "row_no", "gap_micros") == [(0, 1_000_000), (1, 0)]
-    assert OutputTable(spark, out).last_number() == 1
+    first_files = gaps.cached_time_to_next(spark, path, out).inputFiles()
+    assert rows_of(gaps.cached_time_to_next(spark, path, out), "row_no", "gap_micros") == [(0, 1_000_000), (1, 0)]
+    assert OutputTable(spark, out).read().inputFiles() == first_files
 
     write_tables(tmp_path, {"labelled_events": events})
     assert rows_of(gaps.cached_time_to_next(spark, path, out), "row_no", "gap_micros")[1:] == [(1, 3_000_000), (2, 0)]
