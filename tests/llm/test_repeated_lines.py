@@ -33,7 +33,7 @@ def test_the_lines_of_a_plain_count_are_removed(spark, either_join, keep, choose
 @pytest.mark.parametrize("limit", ["MAX_TWICE_WORDS", "MAX_USEFUL_HASHES"])
 def test_an_overfull_filter_changes_no_result(spark, monkeypatch, limit):
     monkeypatch.setattr(bloom, limit, 1)
-    rows = by_id(remove_repeated_lines(documents(spark, pages()), keep="last"))
+    rows = by_id(remove_repeated_lines(documents(spark, pages()), keep="last", expected_lines=1))
     assert [row.text or "" for row in rows] == plain_line_removal(pages())
 
 

@@ -51,6 +51,12 @@ def test_likeness_follows_the_shared_part(spark):
     assert [row[1] for row in by_id(scored)] == [1.0, 1.0, 0.0, 0.0, pytest.approx(1 / 3, abs=0.05)]
 
 
+def test_texts_without_spaces_are_compared_character_by_character(spark):
+    text = "".join(chr(0x4E00 + 7 * place) for place in range(600))
+    pair = frame(spark, [(text[:400], text[200:])], "a string, b string")
+    assert 0.25 < pair.select(winnowing.likeness(winnowing.winnow("a"), winnowing.winnow("b"))).first()[0] < 0.4
+
+
 def test_fingerprints_need_neither_python_nor_a_shuffle(spark):
     docs = spark.range(5).selectExpr("id AS doc_id", "string(id) AS text")
     plan = winnowing.fingerprint_documents(docs)._jdf.queryExecution().executedPlan().toString()

@@ -32,6 +32,7 @@ def remove_repeated_lines(
     min_documents: int = MIN_DOCUMENTS,
     keep: Literal["first", "last"] = "first",
     with_counts: bool = True,
+    expected_lines: int | None = None,
 ) -> DataFrame:
     """Take repeated lines out of ``text``; ``with_counts`` adds ``n_lines`` (before) and ``n_dropped``.
 
@@ -39,12 +40,14 @@ def remove_repeated_lines(
     least ``min_chars`` code points and is found under at least ``min_documents`` ids stays, however often, only under
     the first or last of them. Rows with the same id count as one document. Rows without an id add to no count and
     keep no repeated line. A null or empty text is one empty line and stays as it is; no row is removed.
+
+    ``expected_lines`` sizes the filters and saves the scan that counts the lines. A wrong guess costs only speed.
     """
     if min_documents < 2:
         raise ValueError("A line must be in at least two documents to count as repeated.")
     choose = {"first": F.min, "last": F.max}[keep]
     texts = docs.select(row_key().alias("key"), utf8().alias("text"))
-    line_count = docs.agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
+    line_count = expected_lines or docs.agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
 
     def hashes_of(batch: pa.Array) -> np.ndarray:
         return _hashes(line for text in batch.to_pylist() for line in _line_numbers(text, min_chars))

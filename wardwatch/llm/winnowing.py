@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 GRAM_WORDS = 5
 WINDOW = 8
 
+# The Chinese and Japanese blocks of Unicode, which are written without spaces.
+_UNSPACED = r"\u2E80-\u9FFF"
+
 _POSITION_BITS = 31
 _POSITIONS = 2**_POSITION_BITS - 1
 
@@ -39,9 +42,10 @@ def winnow(text: Column | str, gram_words: int = GRAM_WORDS, window: int = WINDO
 
 
 def word_hashes(text: Column | str) -> Column:
-    """The hash of each lower-case word. Words lie between ASCII white space and punctuation."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    """The hash of each lower-case word: what lies between ASCII blanks and punctuation, or one unspaced character."""
+    word = F.lit(rf"[^\s\p{{Punct}}{_UNSPACED}]+|[{_UNSPACED}]")
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), word, 0)
+    return F.transform(words, lambda found: F.xxhash64(found))
 
 
 def gram_hashes(words: Column, size: int) -> Column:
