@@ -101,10 +101,9 @@ def _shared_segments(texts: DataFrame, min_bytes: int, choices: int) -> DataFram
     shared = outlines.groupBy("anchor").agg(F.count("*").alias("group_size"), F.sum("picks").alias("places"))
     shared = settle(shared.where(F.col("places") > 1).drop("places"))
     wanted = attach(outlines, shared, ["anchor"], "key").dropna(subset="group_size")
-    origin, item = F.struct("key", "offset"), F.struct("start", "end", "anchor", "group_size")
-    listed = with_items(texts, origin, wanted.select(origin.alias("key"), item.alias("item")), "wanted", 48)
-    schema = f"{_ORIGIN}, text binary, anchor bigint, group_size bigint"
-    return per_task(listed.where(F.size("wanted") > 0), _cut, schema)
+    lists = F.collect_set(F.struct("start", "end", "anchor", "group_size")).alias("wanted")
+    listed = texts.join(wanted.groupBy("key", "offset").agg(lists).hint("merge"), ["key", "offset"])
+    return per_task(listed, _cut, f"{_ORIGIN}, text binary, anchor bigint, group_size bigint")
 
 
 def _picks(data: np.ndarray, min_bytes: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
