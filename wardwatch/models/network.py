@@ -67,17 +67,30 @@ def _one_pass(start: np.ndarray, seed: int, hidden: int, batch_size: int = 8, ra
             portions = np.ceil(np.sqrt(events)).astype(int)
             visits = shuffler.permutation(np.arange(len(batch)).repeat(portions))
             shares, seen = events / portions * len(visits) / events.sum() / batch_size, seen + events.sum()
-            for picked in np.array_split(visits, ceil(len(visits) / batch_size)):
+            # Steps shrink towards the end, so that the tasks come to rest before their weights are averaged.
+            rates = np.linspace(rate, 0, ceil(len(visits) / batch_size), endpoint=False)
+            for picked, step_size in zip(np.array_split(visits, len(rates)), rates):
                 slope = gradient(weights, inputs[picked], labels[picked], shares[picked])
                 steps += 1
                 drift, noise = 0.9 * drift + 0.1 * slope, 0.999 * noise + 0.001 * slope * slope
-                weights -= rate * (drift / (1 - 0.9**steps)) / (np.sqrt(noise / (1 - 0.999**steps)) + 1e-8)
+                weights -= step_size * (drift / (1 - 0.9**steps)) / (np.sqrt(noise / (1 - 0.999**steps)) + 1e-8)
         places = np.arange(weights.size)
         yield pa.record_batch({"place": places, "weight": weights, "seen": np.full_like(places, seen)})
 
     return train
 
 
+def _first_weights(train_cells: DataFrame, width: int) -> np.ndarray:
+    """Start at the overall odds of an anomaly, with each hidden unit voting for or against one.
+
+    The units then take the same roles in all shards, which is what makes their weights fit for averaging.
+    """
+    events = dict(train_cells.groupBy("is_anomaly").sum("weight").collect())
+    hidden = np.random.default_rng(SEED).normal(0, width**-0.5, (width + 1) * HIDDEN_UNITS)
+    votes = np.resize([0.5, -0.5, -0.5, 0.5], 2 * HIDDEN_UNITS)
+    return np.concatenate([hidden, votes, [0, np.log(events.get(1, 1) / events.get(0, 1))]])
+
+
 def _averaged_pass(examples: DataFrame, weights: np.ndarray, epoch: int) -> np.ndarray:
     """The weights after one pass: the mean of all tasks' weights, each counted by the events that it saw.
 
@@ -117,7 +130,7 @@ def train_network(history: DataFrame, model_path: str, epochs: int = 10, shards:
     examples = prepared.select(vector_to_array("features", "float32").alias("inputs"), "is_anomaly", "weight")
     test = prepare_examples(part(cells, "test"), inputs, "weight")
     sample = settle(prepared.limit(1))
-    weights = np.random.default_rng(SEED).normal(0, width**-0.5, (width + 3) * HIDDEN_UNITS + 2)
+    weights = _first_weights(train_cells, width)
 
     passes, best = [], None
     for epoch in range(1, epochs + 1):
