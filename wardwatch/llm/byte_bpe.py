@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.llm.batches import flat_bytes, per_text, ranges
-from wardwatch.llm.documents import utf8
+from wardwatch.llm.documents import utf8, with_fields
 from wardwatch.llm.pretokens import MAX_CACHED_BYTES, WorkerCache, cut_pretokens, read_vocabulary
 
 # The split pattern of the public 50k byte-level vocabularies.
@@ -127,13 +127,29 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     return docs.withColumn("token_ids", per_text(encode, "array<int>", utf8(), limit=2**21))
 
 
+def round_trip_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``token_ids`` and what they are ``decoded`` to. One worker does both, where two steps would need two."""
+    rank_file = docs.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(rank_file.value, pattern).encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids, _tokens(rank_file.value))], ["token_ids", "decoded"])
+
+    return with_fields(docs, per_text(there_and_back, "token_ids array<int>, decoded binary", utf8()))
+
+
 def decode_documents(docs: DataFrame, ranks_path: str, token_ids: Column | str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that a list of ids stands for. It is null for a null list or an unknown id."""
-    by_rank = {rank: token for token, rank in parse_ranks(read_vocabulary(ranks_path)).items()}
-    tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    rank_file = docs.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))
     lists = F.coalesce(token_ids, F.array(F.lit(-1)))
-    return docs.withColumn("decoded", per_text(lambda ids: decode(ids, shared.value), "binary", lists))
+    return docs.withColumn("decoded", per_text(lambda ids: decode(ids, _tokens(rank_file.value)), "binary", lists))
+
+
+@lru_cache(maxsize=1)
+def _tokens(rank_file: bytes) -> pa.Array:
+    """The bytes of each id, and one more entry that is null."""
+    by_rank = {rank: token for token, rank in parse_ranks(rank_file).items()}
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
 
 
 def decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:

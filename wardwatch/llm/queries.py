@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm import sharding
-from wardwatch.llm.byte_bpe import decode_documents, encode_documents
+from wardwatch.llm.byte_bpe import round_trip_documents
 from wardwatch.llm.decontamination import flag_contamination
 from wardwatch.llm.documents import read_benchmark, read_documents, utf8
 from wardwatch.llm.language import fit_language_model, identify_languages
@@ -116,7 +116,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of the bytes that those ids decode to."""
-    return decode_documents(encode_documents(read_documents(spark, data_dir), BYTE_RANKS), BYTE_RANKS).select(
+    return round_trip_documents(read_documents(spark, data_dir), BYTE_RANKS).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
