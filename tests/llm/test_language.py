@@ -40,6 +40,13 @@ def test_sparse_counts_equal_a_plain_count_whatever_shares_the_batch():
     assert found == list(map(plain_buckets, texts))
 
 
+def test_a_text_of_several_megabytes_is_counted_whole():
+    text, found = f"{prose(1, 500, 'fr')}\n", Counter()
+    for _, _, buckets, counts in language.sparse_counts(pa.array([text.encode() * 700]), 4):
+        found.update(dict(zip(buckets.tolist(), counts.tolist())))
+    assert found == {bucket: 700 * count for bucket, count in plain_buckets(text).items()}
+
+
 def test_scores_equal_those_of_plain_naive_bayes(spark, model):
     totals = {lang: Counter() for lang in model.languages}
     for text, lang in zip(TRAINING, LANGS):

@@ -77,7 +77,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     library = library_encoding(queries.BYTE_RANKS)
     expected = [*CLEAN[:3], f"{CLEAN[3]}\n{FOOTER}", CLEAN[3]]
     rows = by_id(corpus_pipeline.run(spark, corpus_dir))
-    assert [row.doc_id for row in rows] == [0, 1, 2, 3, 6]
+    assert [row.doc_id for row in rows] == [0, 1, 2, 3, 6] and all(row.decodes_exactly for row in rows)
     assert [(row.token_ids, row.n_chars) for row in rows] == [(library.encode_ordinary(t), len(t)) for t in expected]
 
 

@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over texts inside tasks, a bounded number of bytes at a time."""
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -38,6 +39,15 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -
             yield batch[part]
 
 
+def stretches(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The batch itself, or, if it is a single long text, that text in parts of about ``limit`` bytes, cut at blanks."""
+    if len(texts) != 1 or texts.nbytes <= limit:
+        yield texts
+        return
+    for part in re.finditer(rb"(?s).{1,%d}\S*" % limit, texts[0].as_py()):
+        yield pa.array([part[0]], pa.binary())
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Ship the code and, unless the session sets its own, bound the Arrow batches.
 

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.batches import HASH_BASE, folded_code_points, per_task, powers, scrambled, small_batches
+from wardwatch.llm.batches import HASH_BASE, folded_code_points, per_task, powers, scrambled, small_batches, stretches
 from wardwatch.llm.documents import ROW_KEY_BYTES, join_by_key, row_key, spare_name, utf8, with_items
 from wardwatch.operators import lookup
 from wardwatch.session import settle
@@ -118,6 +118,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of the texts, and the offsets at which each text's begin and the last one's end."""
+    hashes, offsets = zip(*map(_polynomial_hashes, stretches(texts, TEXT_BYTES_AT_ONCE)))
+    return np.concatenate(hashes), sum(offsets)
+
+
+def _polynomial_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes, offsets = folded_code_points(texts, keep_digits=True)
     stands_alone = codes - np.uint32(_UNSPACED.start) < len(_UNSPACED)
     starts = 1 + np.flatnonzero((codes[1:] != 0) & ((codes[:-1] == 0) | stands_alone[:-1] | stands_alone[1:]))

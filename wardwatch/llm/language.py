@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm.batches import folded_code_points, per_task, per_text, run_lengths, run_starts, small_batches
+from wardwatch.llm.batches import (
+    folded_code_points,
+    per_task,
+    per_text,
+    run_lengths,
+    run_starts,
+    small_batches,
+    stretches,
+)
 from wardwatch.llm.documents import utf8, with_fields
 
 UNDETERMINED = "und"
@@ -60,6 +68,11 @@ def sparse_counts(texts: pa.Array, longest_gram: int) -> Iterator[tuple[np.ndarr
 
     A long text has entries in several blocks, which add up.
     """
+    for stretch in stretches(texts):
+        yield from _blocks(stretch, longest_gram)
+
+
+def _blocks(texts: pa.Array, longest_gram: int) -> Iterator[tuple[np.ndarray, ...]]:
     codes, offsets = folded_code_points(texts, keep_digits=False)
     places = np.flatnonzero((codes[:-1] | codes[1:]) != 0)
     codes, offsets = np.append(codes[places], np.zeros(longest_gram, np.uint32)), places.searchsorted(offsets)
