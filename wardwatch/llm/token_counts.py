@@ -10,7 +10,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from wardwatch.llm.batches import HASH_BASE, flat_bytes, per_task, per_text, small_batches
+from wardwatch.llm.batches import HASH_BASE, flat_bytes, per_task, per_text
 from wardwatch.llm.documents import utf8
 from wardwatch.llm.pretokens import WorkerCache, cut_pretokens, read_vocabulary
 
@@ -27,8 +27,7 @@ SLOT_BITS = 19
 TABLE_ENTRIES = 2**17
 KEY_BYTES = 15
 CACHE_ENTRIES = 300_000
-SAMPLE_TASKS = 8
-SAMPLE_SLICES = 4
+SAMPLE_DOCUMENTS = 10_000
 
 # Normalisers and split patterns, as tokenizer files write them, under which no token crosses a pre-token's cut.
 _LOCAL_NORMALIZERS = [
@@ -128,15 +127,16 @@ def _respects_cuts(settings: dict) -> bool:
     )
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Add ``n_tokens``, as the tokenizers library (``.json``) or sentencepiece (``.model``) counts the whole text.
 
     No begin or end token is added, and nothing is truncated or padded. The strings of special tokens inside a text
     count as the library has it by default. Null and empty texts have 0 tokens, and each row is counted on its own.
+    The broadcast table is filled from the first ``sample_documents`` rows.
     """
     vocabulary = read_vocabulary(tokenizer_path), tokenizer_path.endswith(".model")
     counter = TokenCounter(*vocabulary)
-    frequent = _frequent_pretokens(docs) if counter.takes_pretokens else pa.array([], pa.binary())
+    frequent = _frequent_pretokens(docs, sample_documents) if counter.takes_pretokens else pa.array([], pa.binary())
     table = LengthTable(frequent, counter.encoded_lengths(frequent.to_pylist()))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table))
 
@@ -146,23 +146,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.withColumn("n_tokens", per_text(count, "bigint", utf8()))
 
 
-def _frequent_pretokens(docs: DataFrame) -> pa.Array:
-    """The most frequent short pre-tokens in the first few megabytes of ``SAMPLE_TASKS`` stretches of the corpus."""
-    stretches = docs.select(utf8().alias("text")).coalesce(SAMPLE_TASKS)
-    return _most_frequent(per_task(stretches, _sample, "pretoken binary, uses bigint").toArrow(), TABLE_ENTRIES)[0]
+def _frequent_pretokens(docs: DataFrame, sample_documents: int) -> pa.Array:
+    """At most ``TABLE_ENTRIES`` short pre-tokens by falling frequency. The scan stops when the sample is full."""
+    sample = docs.select(utf8().alias("text")).coalesce(1).limit(sample_documents)
+    return per_task(sample, _most_frequent, "pretoken binary").toArrow()["pretoken"].combine_chunks()
 
 
-def _sample(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _most_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     tallies = []
-    for batch in islice(small_batches(batches), SAMPLE_SLICES):
+    for batch in batches:
         pretokens, _ = cut_pretokens(batch["text"])
         short = pretokens.filter(pc.less_equal(pc.binary_length(pretokens), KEY_BYTES))
         tallies.append(pa.table(short.value_counts().flatten(), ["pretoken", "uses"]))
-    if tallies:
-        yield _most_frequent(pa.concat_tables(tallies), TABLE_ENTRIES // 2)
-
-
-def _most_frequent(tallies: pa.Table, count: int) -> list[pa.Array]:
-    totals = tallies.group_by("pretoken", use_threads=False).aggregate([("uses", "sum")])
-    top = totals.sort_by([("uses_sum", "descending")])[:count]
-    return [top[name].combine_chunks() for name in ("pretoken", "uses_sum")]
+        totals = pa.concat_tables(tallies).group_by("pretoken", use_threads=False).aggregate([("uses", "sum")])
+        tallies = [totals.rename_columns({"uses_sum": "uses"}).sort_by([("uses", "descending")])[: 2 * TABLE_ENTRIES]]
+    for tally in tallies:
+        yield [tally["pretoken"][:TABLE_ENTRIES].combine_chunks()]
