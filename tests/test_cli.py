@@ -8,6 +8,7 @@ from tests.helpers import assert_matches_sql, at, payload, rows_of
 from wardwatch.catalog import QUERIES
 from wardwatch.cli.main import JOBS, build_parser, main
 from wardwatch.models.registry import ModelRegistry
+from wardwatch.sources.database import embedded_database
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.sources.tables import table_path
 
@@ -76,3 +77,27 @@ def test_the_grid_is_taken_from_the_arguments(spark, odd_dir, out):
     main(["train-risk-model", table_path(odd_dir, "labelled_events"), out, *grid.split()])
     best = ModelRegistry(spark, out).notes(1)["best"]
     assert best == {"maxDepth": 2, "maxBins": 16, "impurity": "entropy", "numTrees": 3}
+
+
+def test_the_scoring_commands_feed_the_prediction_reports(spark, odd_dir, risk_model, inbox, out):
+    history, models = table_path(odd_dir, "labelled_events"), f"{out}/models"
+    ModelRegistry(spark, models).deploy(risk_model)
+    inbox.deliver([(seconds, at(0), payload(seconds, Location="Newtown")) for seconds in (0, 600)])
+    main(["score-feed", inbox.path, models, f"{out}/feed"])
+    main(["score-windows", inbox.path, models, f"{out}/windows"])
+    for _ in range(2):
+        main(["report-predictions", history, f"{out}/feed", f"{out}/windows", f"{out}/reports"])
+    reports = spark.read.parquet(f"{out}/reports/version=current").where("key_1 = 'Newtown'")
+    assert rows_of(reports, "report", "key_2", "row_count") == [
+        ("past_outbreaks", "2025-03-01", 2),
+        ("predicted_anomalies", "vaccination", 2),
+        ("predicted_outbreaks", "low", 2),
+    ]
+
+
+def test_the_feed_goes_into_a_table_without_a_key_and_comes_out_typed(spark, inbox, out):
+    inbox.deliver([(number, at(0), payload()) for number in range(2)])
+    with embedded_database(spark) as url:
+        main(["append-feed", inbox.path, url, f"{out}/loader"])
+        main(["extract-keyless-events", url, f"{out}/events"])
+    assert rows_of(OutputTable(spark, f"{out}/events").read(), "event_time", "severity_level") == [(at(0), 1)] * 2
