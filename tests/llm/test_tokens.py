@@ -12,10 +12,10 @@ from tokenizers import Tokenizer
 
 from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, library_encoding, prose, vocabulary_path
-from wardwatch.llm import queries
+from wardwatch.llm import queries, token_counts
 from wardwatch.llm.byte_bpe import TreeEncoder, decode_documents, encode_documents, parse_ranks
 from wardwatch.llm.pretokens import WorkerCache, cut_pretokens, read_vocabulary
-from wardwatch.llm.token_counts import LengthTable, TokenCounter, count_tokens
+from wardwatch.llm.token_counts import LengthTable, TokenCounter, count_tokens, frequent_pretokens
 
 TEXTS = [*ODD_TEXTS, prose(1), prose(2, lang="fr"), prose(3, 150_000, "de"), "ha" * 40_000]
 FRAGMENTS = [*" \n\t\r 　\x1c\x85.,!'sSt1é́Σ日\x00", "  ", "the", "'re", "<|endoftext|>"]
@@ -64,6 +64,15 @@ def test_the_sample_corpus_is_counted_without_a_shuffle(spark, sample_dir, sampl
     assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("fanout", [2, 32])
+def test_frequent_pretokens_come_from_the_whole_corpus(spark, monkeypatch, fanout):
+    monkeypatch.setattr(token_counts, "MERGE_FANOUT", fanout)
+    text = "concat(id, ' always', if(id < 12000, ' early', ' late'), ' longerthananyslotis') AS text"
+    docs = spark.range(30_000, numPartitions=5).selectExpr(text)
+    assert frequent_pretokens(docs).to_pylist() == [b" always", b" late", b" early"]
+    assert frequent_pretokens(docs.limit(1)).to_pylist() == frequent_pretokens(docs.limit(0)).to_pylist() == []
+
+
 def test_texts_are_cut_into_words_and_marks():
     pretokens, offsets = cut_pretokens(as_bytes(["One,  two.\nIt's ", "", "x"]))
     assert pretokens.to_pylist() == [b"One", b", ", b" two", b".", b"\n", b"It's ", b"x"]

@@ -1,4 +1,4 @@
-"""Exact token counts without a shuffle, by looking pre-tokens up in two tiers.
+"""Exact token counts that move no text between tasks, by looking pre-tokens up in two tiers.
 
 A text has as many tokens as its pre-tokens together. The first tier is a broadcast hash table of fixed size with the
 token counts of frequent pre-tokens, probed for a whole batch at once. What it misses goes to a cache in each Python
@@ -7,6 +7,7 @@ decides the speed and never a count.
 """
 
 import json
+import math
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -27,7 +28,9 @@ SLOT_BITS = 19
 TABLE_ENTRIES = 2**17
 KEY_BYTES = 15
 CACHE_ENTRIES = 300_000
-SAMPLE_DOCUMENTS = 10_000
+MERGE_FANOUT = 32
+
+_TALLY = "pretoken array<binary>, uses array<bigint>"
 
 # Normalisers and split patterns, as tokenizer files write them, under which no token crosses a pre-token's cut.
 _LOCAL_NORMALIZERS = [
@@ -127,16 +130,16 @@ def _respects_cuts(settings: dict) -> bool:
     )
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``, as the tokenizers library (``.json``) or sentencepiece (``.model``) counts the whole text.
 
     No begin or end token is added, and nothing is truncated or padded. The strings of special tokens inside a text
     count as the library has it by default. Null and empty texts have 0 tokens, and each row is counted on its own.
-    The broadcast table is filled from the first ``sample_documents`` rows.
+    A first scan of all texts chooses the pre-tokens of the broadcast table.
     """
     vocabulary = read_vocabulary(tokenizer_path), tokenizer_path.endswith(".model")
     counter = TokenCounter(*vocabulary)
-    frequent = _frequent_pretokens(docs, sample_documents) if counter.takes_pretokens else pa.array([], pa.binary())
+    frequent = frequent_pretokens(docs) if counter.takes_pretokens else pa.array([], pa.binary())
     table = LengthTable(frequent, counter.encoded_lengths(frequent.to_pylist()))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table))
 
@@ -146,19 +149,36 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, sample_documents: int = S
     return docs.withColumn("n_tokens", per_text(count, "bigint", utf8()))
 
 
-def _frequent_pretokens(docs: DataFrame, sample_documents: int) -> pa.Array:
-    """At most ``TABLE_ENTRIES`` short pre-tokens by falling frequency. The scan stops when the sample is full."""
-    sample = docs.select(utf8().alias("text")).coalesce(1).limit(sample_documents)
-    return per_task(sample, _most_frequent, "pretoken binary").toArrow()["pretoken"].combine_chunks()
+def frequent_pretokens(docs: DataFrame) -> pa.Array:
+    """At most ``TABLE_ENTRIES`` short pre-tokens that recur in the corpus, by falling frequency.
+
+    Each task sums up all its texts in one tally of bounded size, and the tallies are merged in a tree. A pre-token that
+    is rare wherever it occurs falls out of them and is left to the second tier.
+    """
+    tallies = per_task(docs.select(utf8().alias("text")), lambda batches: _summed(map(_uses_in_texts, batches)), _TALLY)
+    tasks = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    while tasks > 1:
+        tasks = math.ceil(tasks / MERGE_FANOUT)
+        tallies = per_task(tallies.repartition(tasks), lambda batches: _summed(map(_uses_in_tallies, batches)), _TALLY)
+    return tallies.select("pretoken").toArrow()["pretoken"].combine_chunks().flatten()
+
+
+def _uses_in_texts(batch: pa.RecordBatch) -> list[pa.Array]:
+    pretokens, _ = cut_pretokens(batch["text"])
+    return pretokens.filter(pc.less_equal(pc.binary_length(pretokens), KEY_BYTES)).value_counts().flatten()
+
+
+def _uses_in_tallies(batch: pa.RecordBatch) -> list[pa.Array]:
+    return [column.flatten() for column in batch.columns]
 
 
-def _most_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+def _summed(counts: Iterable[list[pa.Array]]) -> Iterator[list[pa.Array]]:
+    """One row that lists the most used of the pre-tokens and their uses; none if nothing was counted."""
     tallies = []
-    for batch in batches:
-        pretokens, _ = cut_pretokens(batch["text"])
-        short = pretokens.filter(pc.less_equal(pc.binary_length(pretokens), KEY_BYTES))
-        tallies.append(pa.table(short.value_counts().flatten(), ["pretoken", "uses"]))
+    for columns in counts:
+        tallies.append(pa.table(columns, ["pretoken", "uses"]))
         totals = pa.concat_tables(tallies).group_by("pretoken", use_threads=False).aggregate([("uses", "sum")])
         tallies = [totals.rename_columns({"uses_sum": "uses"}).sort_by([("uses", "descending")])[: 2 * TABLE_ENTRIES]]
     for tally in tallies:
-        yield [tally["pretoken"][:TABLE_ENTRIES].combine_chunks()]
+        top = tally[:TABLE_ENTRIES].filter(pc.field("uses") > 1)
+        yield [pa.ListArray.from_arrays([0, len(top)], top[name].combine_chunks()) for name in ("pretoken", "uses")]
