@@ -48,6 +48,12 @@ def test_a_long_chain_becomes_one_component(spark, either_join):
     assert rows_of(component_roots(links)) == [(node, 0) for node in range(1, 60)]
 
 
+def test_many_passes_leave_a_true_size_estimate(spark):
+    roots = component_roots(spark.range(1, 300).selectExpr("id AS node", "id - 1 AS root"))
+    assert rows_of(roots) == [(node, 0) for node in range(1, 300)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().simpleString().endswith(("KiB", ".0 B"))
+
+
 def test_odd_and_long_texts_get_the_plain_fingerprints_and_groups(spark):
     long = prose(1, 40_000)
     texts = [*ODD_TEXTS, long, f"{long} and one more", "TWO \t words"]

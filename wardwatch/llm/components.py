@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.operators.lookup import attach, fits_broadcast
-from wardwatch.session import settle
+from wardwatch.session import settle, settle_as_table
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -34,10 +34,12 @@ def component_roots(links: DataFrame) -> DataFrame:
         seen = attach(links, parents, ["node"], "root", small)
         seen = attach(seen, parents.toDF("root", "next_root"), ["root"], "node", small)
         ends = F.when(root == parent, node).otherwise(parent), F.coalesce("next_root", "root")
-        moved = settle(
+        # A checkpoint would keep Spark's size estimate, which these joins cube in every pass until planning stalls.
+        moved = settle_as_table(
             seen.where(ends[0] != ends[1])
             .groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-            .agg(F.bool_or((ends[0] != node) | (ends[1] != root)).alias("has_moved"))
+            .agg(F.bool_or((ends[0] != node) | (ends[1] != root)).alias("has_moved")),
+            "links",
         )
         links = moved.drop("has_moved")
         if not moved.agg(F.bool_or("has_moved")).first()[0]:
