@@ -102,6 +102,17 @@ def test_an_operator_takes_awkward_rows_and_empty_tables(awkward, name):
     assert empty.dtypes == result.dtypes and empty.collect() == []
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_result_survives_the_loss_of_all_shuffle_files_and_cached_blocks(spark, name):
+    result = OPERATORS[name](documents(spark, [*TEXTS[1:4], *TEXTS[5:], CLEAN[3]]))
+    expected = by_id(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for number in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(number, True)
+    assert by_id(result) == expected
+
+
 @pytest.mark.parametrize("query", [queries.license_report, queries.repeated_line_report])
 def test_a_report_matches_its_plain_sql(spark, sample_dir, tmp_path, query):
     texts = [*TEXTS, *ODD_TEXTS, f"not licensed {FOOTER} cc by nc sa"]
