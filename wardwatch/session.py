@@ -61,7 +61,10 @@ def settle(frame: DataFrame) -> DataFrame:
 
 
 def settle_as_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`settle`, but as Parquet: smaller, and readers skip the columns and rows that they don't need."""
+    """Like :func:`settle`, but as Parquet: smaller, and readers skip the columns and rows that they don't need.
+
+    Spark then plans with the table's true size, not the estimate of the plan that made it. Use this in loops of joins.
+    """
     path = scratch_folder(frame.sparkSession, purpose)
     frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
