@@ -2,6 +2,7 @@ import hashlib
 import sys
 import unicodedata
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, library_encoding, prose, vocabulary_path
-from wardwatch.llm import queries, token_counts
+from wardwatch.llm import byte_bpe, queries, token_counts
 from wardwatch.llm.byte_bpe import TreeEncoder, decode_documents, encode_documents, parse_ranks
 from wardwatch.llm.pretokens import WorkerCache, cut_pretokens, read_vocabulary
 from wardwatch.llm.token_counts import LengthTable, TokenCounter, count_tokens, frequent_pretokens
@@ -113,11 +114,23 @@ def test_tricky_texts_and_all_assigned_characters_are_encoded_as_by_the_library(
 )
 def test_a_join_at_any_place_gives_the_whole_encoding_under_any_ranks(merged, text):
     tokens = [bytes([byte]) for byte in range(256)] + [token.encode() for token in merged]
-    ranks, data = {token: rank for rank, token in enumerate(tokens)}, text.encode()
+    ranks = {token: rank for rank, token in enumerate(tokens)}
     library = tiktoken.Encoding("made up", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    encoder, expected = TreeEncoder(ranks), tuple(tokens[rank] for rank in library.encode_ordinary(text))
-    for seam in range(1, len(data)):
-        assert encoder.join(encoder.reduce(data[:seam]), encoder.reduce(data[seam:])) == expected
+    encoder, copies = TreeEncoder(ranks), len(text) - 1
+    data, starts = np.frombuffer(text.encode() * copies, np.uint8), np.arange(copies) * len(text)
+    ids, seams, ends = encoder.byte_ids[data], starts + np.arange(1, len(text)), starts + len(text)
+    encoder.reduce(data, ids, np.append(starts, seams), np.append(seams, ends))
+    encoder.join(data, ids, starts, seams, ends)
+    assert ids[ids != byte_bpe.INSIDE].tolist() == library.encode_ordinary(text) * copies
+
+
+@pytest.mark.parametrize("short_window, at_once", [(0, 2**17), (5, 100), (10**6, 1000)])
+def test_ids_do_not_depend_on_how_the_work_is_divided(monkeypatch, short_window, at_once):
+    monkeypatch.setattr(byte_bpe, "SHORT_WINDOW", short_window)
+    monkeypatch.setattr(byte_bpe, "REDUCED_AT_ONCE", at_once)
+    texts = [*ODD_TEXTS[1:], prose(1, 300, "fr"), prose(2, 300).replace(" ", "")]
+    encoded = TreeEncoder(parse_ranks(read_vocabulary(queries.BYTE_RANKS))).encode(as_bytes(texts))
+    assert encoded.to_pylist() == list(map(library_encoding(queries.BYTE_RANKS).encode_ordinary, texts))
 
 
 def test_another_split_pattern_is_applied_to_whole_texts():

@@ -5,35 +5,38 @@ A sequence of tokens is what BPE makes of its bytes exactly if every two neighbo
 window around the seam again. If that leaves the window's outermost tokens as they were, every pair of neighbours comes
 from one of three valid encodings, and nothing outside can change; otherwise the window doubles.
 
-A pre-token is encoded by joining the encodings of its halves, recursively. Halves and windows recur far more often
-than whole words, so workers remember them. No token crosses from one pre-token to the next, so above them a join is
-a plain concatenation, as it is everywhere in decoding.
+A pre-token is encoded by joining the encodings of its halves, recursively. Workers remember the results, and all new
+pre-tokens of a batch climb their trees side by side, so that NumPy does each level's joins at once. No token crosses
+from one pre-token to the next, so above them a join is a plain concatenation, as it is everywhere in decoding.
 """
 
 import base64
-from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.batches import flat_bytes, per_text, ranges
+from wardwatch.llm.batches import byte_strings, flat_bytes, per_text, ranges, slices
 from wardwatch.llm.documents import utf8, with_fields
-from wardwatch.llm.pretokens import MAX_CACHED_BYTES, WorkerCache, cut_pretokens, read_vocabulary
+from wardwatch.llm.pretokens import WorkerCache, cut_pretokens, read_vocabulary
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CACHE_ENTRIES = 300_000
-REMEMBERED_PARTS = 2**16
+REDUCED_AT_ONCE = 2**17
+SHORT_WINDOW = 64
 DECODING_FANOUT = 64
 
-type Tokens = tuple[bytes, ...]
+INSIDE = -1
+_NO_TOKEN = 2**31 - 1
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -46,14 +49,24 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class TreeEncoder:
-    """Encodes texts with one vocabulary, remembering a bounded number of pre-tokens, halves and windows."""
+    """Encodes texts with one vocabulary, remembering a bounded number of pre-tokens.
+
+    An encoding is held as ``ids``, one for each byte of ``data``: that of the token which starts there, or ``INSIDE``.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
         self._pattern = regex.compile(pattern)
-        self._short_window = lru_cache(REMEMBERED_PARTS)(self.merge)
-        self._short_half = lru_cache(REMEMBERED_PARTS)(self.reduce)
-        self._cache = WorkerCache(lambda pretokens: list(map(self._packed_ids, pretokens)), CACHE_ENTRIES)
+        self._cache = WorkerCache(self._packed_ids, CACHE_ENTRIES)
+        pairs = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[cut:] in ranks and token[:cut] in ranks
+        }
+        self._pairs, self._pair_ranks = pd.Index(list(pairs), np.int64), np.array([*pairs.values(), _NO_TOKEN])
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._byte_pair_ranks = self._rank_together(self.byte_ids.repeat(256), np.tile(self.byte_ids, 256))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
@@ -62,35 +75,78 @@ class TreeEncoder:
         ids, ends = flat_bytes(self._cache.values_of(pretokens, pa.large_binary()))
         return pa.ListArray.from_arrays(ends[offsets] // 4, ids.view(np.int32))
 
-    def _packed_ids(self, text: bytes) -> bytes:
-        ids, ranks = array("i"), self._ranks
-        for match in map(str.encode, self._pattern.findall(text.decode(errors="replace"))):
-            ids.extend(map(ranks.get, (match,) if match in ranks else self.reduce(match)))
-        return ids.tobytes()
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The tokens of one or more bytes, as the join of their halves' tokens."""
-        if len(data) == 1:
-            return (data,)
-        half = self._short_half if len(data) <= MAX_CACHED_BYTES else self.reduce
-        middle = len(data) // 2
-        return self.join(half(data[:middle]), half(data[middle:]))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The tokens of two byte strings together, given the tokens of each."""
-        back = ahead = 1
-        while True:
-            data = b"".join(left[-back:] + right[:ahead])
-            window = self._short_window(data) if len(data) <= MAX_CACHED_BYTES else self.merge(data)
-            left_is_stable = back >= len(left) or window[0] == left[-back]
-            right_is_stable = ahead >= len(right) or window[-1] == right[ahead - 1]
-            if left_is_stable and right_is_stable:
-                return left[:-back] + window + right[ahead:]
-            back *= 1 if left_is_stable else 2
-            ahead *= 1 if right_is_stable else 2
-
-    def merge(self, data: bytes) -> Tokens:
-        """The tokens of a window: merge the neighbours that make the token of lowest rank, leftmost first."""
+    def _packed_ids(self, texts: list[bytes]) -> list[bytes]:
+        """The token ids of each text, four bytes apiece. A match that is a token itself is never split."""
+        matches = [self._pattern.findall(text.decode(errors="replace")) for text in texts]
+        pieces = list(map(str.encode, chain.from_iterable(matches)))
+        data, offsets = flat_bytes(pa.array(pieces, pa.large_binary()))
+        whole = np.fromiter(map(self._ranks.get, pieces, repeat(_NO_TOKEN)), np.int32, len(pieces))
+        sizes, is_split = np.diff(offsets), whole == _NO_TOKEN
+        ids = np.where(is_split.repeat(sizes), self.byte_ids[data], INSIDE)
+        ids[offsets[:-1][~is_split]] = whole[~is_split]
+        for lot in slices(sizes, REDUCED_AT_ONCE):
+            span = slice(offsets[lot.start], offsets[lot.stop])
+            starts = offsets[lot][is_split[lot]] - span.start
+            self.reduce(data[span], ids[span], starts, starts + sizes[lot][is_split[lot]])
+        cuts = np.flatnonzero(ids != INSIDE)
+        bounds = cuts.searchsorted(offsets[np.cumsum([0, *map(len, matches)])])
+        return byte_strings(ids[cuts].view(np.uint8), 4 * bounds).to_numpy(zero_copy_only=False).tolist()
+
+    def reduce(self, data: np.ndarray, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Turn disjoint ranges of ``ids`` from single bytes into tokens, each as the join of its halves' tokens."""
+        has_halves = ends - starts > 1
+        if has_halves.any():
+            starts, ends = starts[has_halves], ends[has_halves]
+            seams = (starts + ends) // 2
+            self.reduce(data, ids, np.append(starts, seams), np.append(seams, ends))
+            self.join(data, ids, starts, seams, ends)
+
+    def join(self, data: np.ndarray, ids: np.ndarray, starts: np.ndarray, seams: np.ndarray, ends: np.ndarray) -> None:
+        """Give each range the tokens of all its bytes, where ``ids`` holds those of either side of its seam."""
+        cuts = np.append(np.flatnonzero(ids != INSIDE), len(ids))
+        at_seam = cuts.searchsorted(seams)
+        back = ahead = np.ones(len(seams), np.int64)
+        while len(at_seam):
+            left = np.maximum(cuts.take(at_seam - back, mode="clip"), starts)
+            right = np.minimum(cuts.take(at_seam + ahead, mode="clip"), ends)
+            last = np.minimum(cuts.take(at_seam + ahead - 1, mode="clip"), right - 1)
+            sizes = right - left
+            places, firsts = ranges(left, sizes), sizes.cumsum() - sizes
+            windows = self._merge(data[places], firsts, firsts + sizes)
+            left_moved = (left > starts) & (windows[firsts] != ids[left])
+            right_moved = (right < ends) & (windows[firsts + last - left] != ids[last])
+            moved = left_moved | right_moved
+            ids[places] = np.where(moved.repeat(sizes), ids[places], windows)
+            back, ahead, again = back << left_moved, ahead << right_moved, np.flatnonzero(moved)
+            starts, at_seam, ends, back, ahead = (values[again] for values in (starts, at_seam, ends, back, ahead))
+
+    def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Encode windows that lie in a row. In each step, each merges its pair of lowest rank, the leftmost first."""
+        ids, places = self.byte_ids[data], np.arange(len(data))
+        end_of, start_before = places + 1, np.arange(-1, len(data))
+        offers = self._byte_pair_ranks[data.astype(np.intp) << 8 | np.roll(data, -1)] << 32 | places
+        offers[ends - 1] = no_offer = _NO_TOKEN << 32
+        is_long = ends - starts > SHORT_WINDOW
+        for window in map(slice, starts[is_long], ends[is_long]):
+            ids[window], offers[window] = self._merge_long(data[window].tobytes()), no_offer
+        # A finished window has no offers left, so it may count as part of the one before it.
+        while len(unfinished := np.flatnonzero((best := np.minimum.reduceat(offers, starts)) < no_offer)):
+            starts, ends, best = starts[unfinished], ends[unfinished], best[unfinished]
+            rank, first = best >> 32, best & 2**32 - 1
+            second = end_of[first]
+            end_of[first] = after = end_of[second]
+            ids[first], ids[second], offers[first], offers[second] = rank, INSIDE, no_offer, no_offer
+            start_before[after] = first
+            renewed = np.append(start_before[first[first > starts]], first[after < ends])
+            offers[renewed] = self._rank_together(ids[renewed], ids[end_of[renewed]]) << 32 | renewed
+        return ids
+
+    def _rank_together(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the token that each two make together, or ``_NO_TOKEN``."""
+        return self._pair_ranks[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
+
+    def _merge_long(self, data: bytes) -> list[int]:
+        """The same merges from a heap, because a step for each would take time in the square of the window's size."""
         rank_of, size = self._ranks.get, len(data)
         end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
         offers = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2], -1)) >= 0]
@@ -104,7 +160,7 @@ class TreeEncoder:
                 heappush(offers, (rank, start_before[start], start, end))
             if end < size and (rank := rank_of(data[start : end_of[end]], -1)) >= 0:
                 heappush(offers, (rank, start, end, end_of[end]))
-        return tuple([data[start:end] for start, end in zip(range(size), end_of) if end])
+        return [rank_of(data[start:end]) if end else INSIDE for start, end in zip(range(size), end_of)]
 
 
 @lru_cache(maxsize=1)
