@@ -133,6 +133,14 @@ def test_ids_do_not_depend_on_how_the_work_is_divided(monkeypatch, short_window,
     assert encoded.to_pylist() == list(map(library_encoding(queries.BYTE_RANKS).encode_ordinary, texts))
 
 
+def test_a_long_run_of_one_letter_costs_work_in_proportion_to_its_length(monkeypatch):
+    encoder, text, merged = TreeEncoder(parse_ranks(read_vocabulary(queries.BYTE_RANKS))), "a" * 37_501, []
+    merge_long = encoder._merge_long
+    monkeypatch.setattr(encoder, "_merge_long", lambda data: merged.append(len(data)) or merge_long(data))
+    assert encoder.encode(as_bytes([text])).to_pylist() == [library_encoding(queries.BYTE_RANKS).encode_ordinary(text)]
+    assert 0 < sum(merged) < 5 * len(text)
+
+
 def test_another_split_pattern_is_applied_to_whole_texts():
     pattern, text = r"[^.]+|\.", "One two, three. Four"
     encoded = TreeEncoder(parse_ranks(read_vocabulary(queries.BYTE_RANKS)), pattern).encode(as_bytes([text]))

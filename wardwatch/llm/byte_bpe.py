@@ -11,7 +11,7 @@ from one pre-token to the next, so above them a join is a plain concatenation, a
 """
 
 import base64
-from functools import lru_cache
+from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, repeat
 
@@ -126,9 +126,10 @@ class TreeEncoder:
         end_of, start_before = places + 1, np.arange(-1, len(data))
         offers = self._byte_pair_ranks[data.astype(np.intp) << 8 | np.roll(data, -1)] << 32 | places
         offers[ends - 1] = no_offer = _NO_TOKEN << 32
-        is_long = ends - starts > SHORT_WINDOW
+        # Long windows mostly come from runs of one character, so most of them are equal.
+        is_long, merge_long = ends - starts > SHORT_WINDOW, cache(self._merge_long)
         for window in map(slice, starts[is_long], ends[is_long]):
-            ids[window], offers[window] = self._merge_long(data[window].tobytes()), no_offer
+            ids[window], offers[window] = merge_long(data[window].tobytes()), no_offer
         # A finished window has no offers left, so it may count as part of the one before it.
         while len(unfinished := np.flatnonzero((best := np.minimum.reduceat(offers, starts)) < no_offer)):
             starts, ends, best = starts[unfinished], ends[unfinished], best[unfinished]
