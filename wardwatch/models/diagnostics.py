@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from wardwatch.evaluation.roc import roc_and_accuracy
 from wardwatch.features.splits import SEED
 from wardwatch.functions import draws
-from wardwatch.models.risk import BOOSTED, FOREST, RiskSettings, fit_risk_model, usable_events, with_fold
+from wardwatch.models.risk import (
+    BOOSTED,
+    FITS_AT_ONCE,
+    FOREST,
+    RiskSettings,
+    fit_risk_model,
+    room_for_fits,
+    usable_events,
+    with_fold,
+)
 from wardwatch.models.scoring import score
 from wardwatch.operators.ordering import Ordered
 from wardwatch.schema import CATEGORY_COLUMNS
@@ -51,7 +60,8 @@ def compare_kinds(history: DataFrame, kinds: Sequence[RiskSettings] = (FOREST, B
         return scored.select(kind, "row_no", fold_no, "is_anomaly", "score")
 
     trials, keys = product(kinds, range(folds)), ["model_kind", "fold_no"]
-    scores = settle(reduce(DataFrame.union, run_together(history.sparkSession, held_out_scores, trials)))
+    at_once = min(FITS_AT_ONCE, room_for_fits(events.where(F.col("fold") != 0), "indicators"))
+    scores = settle(reduce(DataFrame.union, run_together(history.sparkSession, held_out_scores, trials, at_once)))
     by_fold = settle(roc_and_accuracy(scores, keys))
     averages = by_fold.groupBy("model_kind").agg(F.avg("roc_auc"), F.avg("accuracy")).collect()
     means = {kind: {"roc_auc": area, "accuracy": accuracy} for kind, area, accuracy in sorted(averages)}

@@ -98,7 +98,7 @@ class Retrainer:
         """Read the history once: keep the train events that the row bound allows, and count equal test events."""
         if not self._saved.exists():
             train = part(self._history, "train")
-            share = min(1.0, self._settings.max_rows / max(1, train.count()))
+            share = min(1.0, self._settings.max_rows / max(1, train.count())) if self._settings.max_rows else 1.0
             test = part(self._history, "test").groupBy("split_name", *RISK_INPUTS, "is_anomaly").count()
             self._saved.replace(_drawn(train, share).unionByName(test, allowMissingColumns=True), share=share)
 
