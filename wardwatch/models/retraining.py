@@ -14,7 +14,7 @@ from wardwatch.functions import draws
 from wardwatch.functions.times import hour_start, time_literal
 from wardwatch.ingest.feed import decode_outcomes
 from wardwatch.models.registry import ModelRegistry
-from wardwatch.models.risk import BOOSTED, RISK_INPUTS, RiskSettings, fit_risk_model, usable_events
+from wardwatch.models.risk import BOOSTED, RISK_INPUTS, RiskSettings, fit_risk_model, room_for_fits, usable_events
 from wardwatch.models.scoring import measure
 from wardwatch.session import from_records, run_together
 from wardwatch.sources.outputs import Output, OutputTable
@@ -22,7 +22,7 @@ from wardwatch.streaming.runner import start_batches, wait
 
 log = logging.getLogger(__name__)
 
-# Hours that are due together, as after an outage, are fitted this many at a time and then judged in order.
+# Hours that are due together, as after an outage, are fitted at most this many at a time and then judged in order.
 FITS_AT_ONCE = 4
 
 DECISION_SCHEMA = (
@@ -73,7 +73,8 @@ class Retrainer:
         self._save_history()
         self._record_last_promotion()
         for group in batched(self._due(until), FITS_AT_ONCE):
-            challengers = run_together(self._spark, self._challenger, [hour for _, hour in group])
+            at_once = room_for_fits(part(self._saved.read(), "train"))
+            challengers = run_together(self._spark, self._challenger, [hour for _, hour in group], at_once)
             for (number, _), (model, facts) in zip(group, challengers):
                 self._decide(model, {"round_no": number, **facts})
 
