@@ -99,7 +99,8 @@ def deploy_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy a forest and then boosted trees, and show that each scores the same after loading."""
     events = risk.usable_events(read_table(spark, data_dir, "labelled_events"))
     registry = ModelRegistry(spark, scratch_folder(spark, "risk-models"))
-    models = run_together(spark, lambda settings: risk.fit_risk_model(events, settings), [risk.FOREST, risk.BOOSTED])
+    kinds, at_once = [risk.FOREST, risk.BOOSTED], risk.room_for_fits(events)
+    models = run_together(spark, lambda settings: risk.fit_risk_model(events, settings), kinds, at_once)
     first, second = (deploy_and_compare(registry, model, events) for model in models)
     return first.union(second)
 
