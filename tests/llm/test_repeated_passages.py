@@ -50,6 +50,18 @@ def test_every_row_is_a_document_whatever_its_id(spark):
     assert sorted(bytes(row.kept_bytes) for row in rows) == [b""] * 4 + [two.encode()]
 
 
+@pytest.mark.parametrize(("own", "expected"), [(None, "256"), ("1000", "1000")])
+def test_texts_are_scanned_in_small_batches_unless_the_session_sets_its_own(spark, out, own, expected):
+    session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    if own:
+        session.conf.set(setting, own)
+    texts = [prose(seed % 550, 90) for seed in range(600)]
+    documents(spark, texts).coalesce(1).write.parquet(out)
+    rows = by_id(remove_repeated_passages(session.read.parquet(out)))
+    assert session.conf.get(setting) == expected
+    assert [list(map(tuple, row.removed_spans)) for row in rows] == plain_passage_spans(texts, 400)
+
+
 def test_the_sample_corpus_loses_what_a_plain_count_says(spark, sample_dir, sample_texts):
     spans = plain_passage_spans(sample_texts, 400)
     expected = [(len(text.encode()), sum(b - a for a, b in some), len(some)) for text, some in zip(sample_texts, spans)]
