@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime, timedelta
 from itertools import batched
+from threading import Semaphore
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -14,7 +15,15 @@ from wardwatch.functions import draws
 from wardwatch.functions.times import hour_start, time_literal
 from wardwatch.ingest.feed import decode_outcomes
 from wardwatch.models.registry import ModelRegistry
-from wardwatch.models.risk import BOOSTED, RISK_INPUTS, RiskSettings, fit_risk_model, room_for_fits, usable_events
+from wardwatch.models.risk import (
+    BOOSTED,
+    RISK_INPUTS,
+    Prepared,
+    RiskSettings,
+    fit_risk_model,
+    room_for_fits,
+    usable_events,
+)
 from wardwatch.models.scoring import measure
 from wardwatch.session import from_records, run_together
 from wardwatch.sources.outputs import Output, OutputTable
@@ -65,7 +74,7 @@ class Retrainer:
         """Make decision 0, unless a model is live already."""
         if not self.registry.last_number():
             self._save_history()
-            model, facts = self._challenger(None)
+            [(model, facts)] = self._challengers([None])
             self._decide(model, {"round_no": 0, **facts})
 
     def retrain(self, until: datetime | None = None) -> None:
@@ -73,8 +82,7 @@ class Retrainer:
         self._save_history()
         self._record_last_promotion()
         for group in batched(self._due(until), FITS_AT_ONCE):
-            at_once = room_for_fits(part(self._saved.read(), "train"))
-            challengers = run_together(self._spark, self._challenger, [hour for _, hour in group], at_once)
+            challengers = self._challengers([hour for _, hour in group])
             for (number, _), (model, facts) in zip(group, challengers):
                 self._decide(model, {"round_no": number, **facts})
 
@@ -103,18 +111,33 @@ class Retrainer:
             test = part(self._history, "test").groupBy("split_name", *RISK_INPUTS, "is_anomaly").count()
             self._saved.replace(_drawn(train, share).unionByName(test, allowMissingColumns=True), share=share)
 
-    def _challenger(self, hour: datetime | None) -> tuple[PipelineModel, dict]:
-        """A model like the live one. Outcomes are drawn at the same rate as the history, which keeps their weight."""
-        train, outcomes_used = part(self._saved.read(), "train").drop("split_name", "count"), 0
-        if hour:
-            known = self._outcomes.read().where(F.col("is_usable") & (F.col("hour_start") <= time_literal(hour)))
-            train = train.union(_drawn(known, self._saved.current_notes()["share"]).select(*train.columns))
-            outcomes_used = known.count()
+    def _challengers(self, hours: list[datetime | None]) -> list[tuple[PipelineModel, dict]]:
+        """A model like the live one for each hour.
+
+        Only growing the trees keeps examples in memory, so only that takes turns. Preparing and measuring don't wait.
+        """
         settings = self._settings.following(self._live_notes())
-        model = fit_risk_model(train, settings)
-        facts = {"hour_start": hour and hour.isoformat(), "outcomes_used": outcomes_used}
         inherited = {} if settings == self._settings else {"recipe": settings.recipe()}
-        return model, facts | inherited | self._measured(model)
+        events, outcomes_used = zip(*map(self._train_events, hours))
+        usable = map(usable_events, events)
+        prepared = run_together(self._spark, lambda train: Prepared(*settings.prepare(train, "rates")), usable)
+        turn = Semaphore(room_for_fits(max(prepared, key=Prepared.count).examples) if len(hours) > 1 else 1)
+
+        def challenger(n: int) -> tuple[PipelineModel, dict]:
+            with turn:
+                model = fit_risk_model(prepared[n], settings)
+            facts = {"hour_start": hours[n] and hours[n].isoformat(), "outcomes_used": outcomes_used[n]}
+            return model, facts | inherited | self._measured(model)
+
+        return run_together(self._spark, challenger, range(len(hours)))
+
+    def _train_events(self, hour: datetime | None) -> tuple[DataFrame, int]:
+        """An hour's events and number of outcomes. These are drawn at the history's rate, which keeps their weight."""
+        train = part(self._saved.read(), "train").drop("split_name", "count")
+        if not hour:
+            return train, 0
+        known = self._outcomes.read().where(F.col("is_usable") & (F.col("hour_start") <= time_literal(hour)))
+        return train.union(_drawn(known, self._saved.current_notes()["share"]).select(*train.columns)), known.count()
 
     def _measured(self, model: PipelineModel) -> dict:
         return measure(model, part(self._saved.read(), "test"), "count")
