@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_passage_spans, p
 from wardwatch.llm import queries
 from wardwatch.llm.repeated_passages import remove_repeated_passages
 from wardwatch.llm.suffix_array import sort_suffixes
+from wardwatch.sources.tables import table_path
 
 
 def assert_plain_result(spark, texts, size):
@@ -66,3 +67,14 @@ def test_the_sample_corpus_loses_what_a_plain_count_says(spark, sample_dir, samp
     spans = plain_passage_spans(sample_texts, 400)
     expected = [(len(text.encode()), sum(b - a for a, b in some), len(some)) for text, some in zip(sample_texts, spans)]
     assert [row[1:4] for row in by_id(queries.repeated_passage_report(spark, sample_dir))] == expected
+
+
+def test_the_report_flags_exactly_the_documents_that_lose_bytes(spark, out):
+    shared, too_short, twice = prose(1, 99)[:400], prose(2, 99)[:399], prose(3, 99)[:400]
+    repeating = [f"<{shared}>", f"({shared})", f"{twice}|{twice}"]
+    untouched = [f"<{too_short}>", f"({too_short})", prose(4, 2_000, "fr"), "", None]
+    documents(spark, repeating + untouched).write.parquet(table_path(out, "documents"))
+    report = queries.repeated_passage_report(spark, out)
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    expected = [(400, True), (400, True), (800, True), *[(0, False)] * len(untouched)]
+    assert [(row.n_removed, row.has_repeats) for row in by_id(report)] == expected
