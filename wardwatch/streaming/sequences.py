Group each batch once when dropping resent messages

Symptom: stream_drop_resent_messages shuffled 170 MB to clean a 20 MB feed of 612,000 messages.
Evidence: Each batch was regrouped three times: by digest and hour (71 MB), by digest to compare the hours (73 MB), and by digest again to remember its payloads (26 MB).
Fix: Collapse copies per hour in each task, shuffle them once by payload, and take both the cleaned feed and the digests from that result; a second shuffle runs only when earlier batches left digests to compare with.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 295 -> 271 s, shuffle 1.73 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.77 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 951 -> 894 s, shuffle 10.38 -> 3.26 GB, spill 3.84 -> 0.00 GB, read 27.85 -> 15.82 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 282 -> 285 s, shuffle 1.73 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.74 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -7,7 +7,7 @@ arrival order; the order inside a batch doesn't matter.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,22 +23,55 @@ from wardwatch.streaming.runner import start_batches
 RESEND_SPAN = timedelta(hours=1)
 
 
-def _first_copies(messages: DataFrame) -> DataFrame:
-    """The new messages whose payload hadn't come in the hour before.
+def _digest() -> Column:
+    return F.unhex(F.sha2("payload", 256)).alias("digest")
 
-    Within a clock hour only a payload's first copy can qualify, so copies collapse per hour before the shuffle.
+
+def _arrival() -> Column:
+    """``arrived_at``, or a time before all others where it is null: a session window would drop such a message."""
+    return F.coalesce("arrived_at", F.lit("0000-01-01").cast("timestamp_ntz"))
+
+
+def _is_resend_of(earlier_arrival: Column) -> Column:
+    return F.coalesce(_arrival() - earlier_arrival <= F.lit(RESEND_SPAN), F.lit(False))
+
+
+def _hourly_copies(batch: DataFrame) -> DataFrame:
+    """Each payload's first copy in each clock hour, judged within the batch. ``is_last`` marks its last hour.
+
+    Within a clock hour only a payload's first copy can qualify, so copies collapse per hour before the shuffle. The
+    hour is a session window because Spark shuffles those by key alone, so comparing hours takes no second shuffle.
     """
-    hours = messages.groupBy("digest", hour_start(F.col("arrived_at")).alias("hour")).agg(
-        F.min(F.struct("is_new", *ARRIVAL_ORDER, "payload")).alias("first"), F.max("arrived_at").alias("last_arrival")
+    # Payloads begin alike, so they sort faster behind their hash.
+    key = [F.hash("payload").alias("hash"), "payload"]
+    hours = batch.groupBy(*key, F.session_window(hour_start(_arrival()), "1 second").alias("hour")).agg(
+        F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.max("arrived_at").alias("last_arrival")
     )
-    silence = F.col("first.arrived_at") - F.lag("last_arrival").over(Window.partitionBy("digest").orderBy("hour"))
-    return (
-        hours.withColumn("is_resend", F.coalesce(silence <= F.lit(RESEND_SPAN), F.lit(False)))
-        .where(F.col("first.is_new") & ~F.col("is_resend"))
-        .select("first.message_id", "first.arrived_at", "first.payload")
+    by_hour = Window.partitionBy("hash", "payload").orderBy("hour")
+    return hours.select("*", "first.*").select(
+        *ARRIVAL_ORDER,
+        "payload",
+        _digest(),
+        "last_arrival",
+        _is_resend_of(F.lag("last_arrival").over(by_hour)).alias("is_resend"),
+        F.lead("last_arrival").over(by_hour).isNull().alias("is_last"),
     )
 
 
+def _first_copies(hours: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new messages whose payload hadn't come in the hour before, in their batch or among ``earlier`` digests."""
+    firsts = hours.where(~F.col("is_resend"))
+    if earlier.inputFiles():
+        is_new = F.col("payload").isNotNull()
+        up_to_hour = Window.partitionBy("digest").orderBy(hour_start(_arrival()))
+        firsts = (
+            firsts.unionByName(earlier, allowMissingColumns=True)
+            .withColumn("last_seen", F.max(F.when(~is_new, _arrival())).over(up_to_hour))
+            .where(is_new & ~_is_resend_of(F.col("last_seen")))
+        )
+    return firsts.select("message_id", "arrived_at", "payload")
+
+
 def _last_expired(seen: OutputTable, number: int, horizon: str) -> int:
     """The last batch before ``number`` up to which everything arrived before ``horizon``."""
     expired = seen.notes(number - 1).get("expired", 0)
@@ -53,19 +86,20 @@ def start_dropping_resends(messages: DataFrame, path: str, every: str | None = N
     Each batch records the SHA-256 digests of its own payloads, and reads only those of the last hour's batches.
     """
     spark = messages.sparkSession
-    stream = without_nulls(messages, "payload").withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    stream = without_nulls(messages, "payload")
     output, seen = OutputTable(spark, path), OutputTable(spark, f"{path}/_checkpoint/digests")
     output.create(messages.select("message_id", "arrived_at", "payload").schema)
-    seen.create(stream.select("digest", "arrived_at").schema)
+    seen.create(stream.select(_digest(), "arrived_at").schema)
 
     def step(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            span = F.min("arrived_at") - F.lit(RESEND_SPAN), F.max("arrived_at")
-            horizon, newest = (time or "" for time in batch.agg(*[time.cast("string") for time in span]).first())
+        with cached(_hourly_copies(batch)) as hours:
+            # Spark doesn't merge a cached frame's small partitions, and each would become a file.
+            hours = hours.coalesce(max(batch.rdd.getNumPartitions(), 1))
+            span = F.min("arrived_at") - F.lit(RESEND_SPAN), F.max("last_arrival")
+            horizon, newest = (time or "" for time in hours.agg(*[time.cast("string") for time in span]).first())
             expired = _last_expired(seen, number, horizon)
-            both = batch.unionByName(seen.read_after(expired, up_to=number - 1), allowMissingColumns=True)
-            output.append(_first_copies(both.withColumn("is_new", F.col("payload").isNotNull())), number)
-            digests = batch.groupBy("digest").agg(F.max("arrived_at").alias("arrived_at"))
+            output.append(_first_copies(hours, seen.read_after(expired, up_to=number - 1)), number)
+            digests = hours.where("is_last").select("digest", F.col("last_arrival").alias("arrived_at"))
             seen.append(digests, number, newest=newest, expired=expired)
 
     return start_batches(stream, step, path, every)
