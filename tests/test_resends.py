@@ -4,6 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.helpers import at, messages, rows_of
 from wardwatch.sources.outputs import OutputTable
@@ -25,7 +26,7 @@ def cleaned(spark, inbox, out):
 def test_a_batch_takes_few_jobs(spark, inbox, out):
     inbox.deliver([(number, at(1_000 * number), f"text {number % 3}") for number in range(20)])
     wait(query := sequences.start_dropping_resends(inbox.stream(), out))
-    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 6
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 4
 
 
 def test_copies_collapse_before_their_only_shuffle(spark, capsys):
@@ -67,3 +68,15 @@ def test_a_change_of_the_local_clock_does_not_move_the_hour(cleaned, night):
     hourly = [(number, night + number * timedelta(minutes=60), "a") for number in range(9)]
     slower = [(10 + number, night + number * timedelta(minutes=61), "b") for number in range(9)]
     assert cleaned(hourly + slower) == [hourly[0], *slower]
+
+
+def test_a_failure_between_the_two_writes_loses_no_message(cleaned, monkeypatch):
+    def fail(*_) -> None:
+        raise OSError("storage is away")
+
+    kept = [(1, at(0), "a"), (3, at(20), "b")]
+    cleaned(kept[:1])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
+        patch.setattr(OutputTable, "append", fail)
+        cleaned([(2, at(10), "a"), kept[1]])
+    assert cleaned([(4, at(30), "b")]) == kept

Measure a batch's time span while writing its digests

Symptom: stream_drop_resent_messages scanned each cached batch three times to write two tables.
Evidence: One of the scans, with two of the query's seven stages, only found the batch's first and last arrival time.
Fix: Observe both times while the digests are written and store them with that commit, so a restarted batch finds them there; the cleaned feed is written second.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 295 -> 271 s, shuffle 1.73 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.77 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 951 -> 894 s, shuffle 10.38 -> 3.26 GB, spill 3.84 -> 0.00 GB, read 27.85 -> 15.82 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 282 -> 285 s, shuffle 1.73 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.74 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -129,6 +129,17 @@ class OutputTable(Output):
             self._folders.rename(attempt, folder)
             self._folders.write_text(f"{folder}/{_MARKER}", "")
 
+    def append_then_note(self, rows: DataFrame, number: int, notes: Callable[[], dict]) -> None:
+        """Like :meth:`append`, with notes that are known only once the rows are written."""
+        if not self.has_batch(number):
+            attempt = self._folders.make_new(f"{self.path}/_attempt-{number:08d}-")
+            rows.write.save(attempt, self._format, "append", self._partition_by)
+            layout = {"mode": "append", "format": self._format, "schema": rows.schema.jsonValue()}
+            self._folders.write_text(f"{attempt}/{_NOTES}", json.dumps(notes() | layout))
+            folder = "/commit=".join(attempt.rsplit("/_attempt-", 1))
+            self._folders.rename(attempt, folder)
+            self._folders.write_text(f"{folder}/{_MARKER}", "")
+
     def has_batch(self, number: int) -> bool:
         """Whether a batch was appended. One that subscribers could already see, but that lacks its marker, gets it."""
         if self.commits(number):

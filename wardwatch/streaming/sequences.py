@@ -7,7 +7,7 @@ arrival order; the order inside a batch doesn't matter.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -80,6 +80,24 @@ def _last_expired(seen: OutputTable, number: int, horizon: str) -> int:
     return expired
 
 
+def _remember(hours: DataFrame, seen: OutputTable, number: int) -> None:
+    """Record when each payload last arrived. The same pass measures the batch's time span for the notes."""
+    span = Observation()
+    horizon, newest = F.min("arrived_at") - F.lit(RESEND_SPAN), F.max("last_arrival")
+    digests = (
+        hours.drop("message_id", "payload")
+        .observe(span, horizon.cast("string").alias("horizon"), newest.cast("string").alias("newest"))
+        .where("is_last")
+        .select("digest", F.col("last_arrival").alias("arrived_at"))
+    )
+
+    def notes() -> dict:
+        times = span.get
+        return {"newest": times["newest"] or "", "expired": _last_expired(seen, number, times["horizon"] or "")}
+
+    seen.append_then_note(digests, number, notes)
+
+
 def start_dropping_resends(messages: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append to a cleaned feed every message whose exact payload didn't arrive in the hour before it.
 
@@ -95,12 +113,9 @@ def start_dropping_resends(messages: DataFrame, path: str, every: str | None = N
         with cached(_hourly_copies(batch)) as hours:
             # Spark doesn't merge a cached frame's small partitions, and each would become a file.
             hours = hours.coalesce(max(batch.rdd.getNumPartitions(), 1))
-            span = F.min("arrived_at") - F.lit(RESEND_SPAN), F.max("last_arrival")
-            horizon, newest = (time or "" for time in hours.agg(*[time.cast("string") for time in span]).first())
-            expired = _last_expired(seen, number, horizon)
-            output.append(_first_copies(hours, seen.read_after(expired, up_to=number - 1)), number)
-            digests = hours.where("is_last").select("digest", F.col("last_arrival").alias("arrived_at"))
-            seen.append(digests, number, newest=newest, expired=expired)
+            _remember(hours, seen, number)
+            earlier = seen.read_after(seen.notes(number)["expired"], up_to=number - 1)
+            output.append(_first_copies(hours, earlier), number)
 
     return start_batches(stream, step, path, every)
 
