@@ -1,12 +1,14 @@
 """The search for resends judges odd messages rightly and does each batch's work once. All payloads are made up."""
 
 import re
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import at, messages, rows_of
+from wardwatch.session import cached
 from wardwatch.sources.outputs import OutputTable
 from wardwatch.streaming import sequences
 from wardwatch.streaming.runner import wait
@@ -29,6 +31,22 @@ def test_a_batch_takes_few_jobs(spark, inbox, out):
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 4
 
 
+def test_a_small_batch_gets_few_partitions_and_later_shuffles_keep_theirs(spark, cleaned, monkeypatch):
+    setting, found = "spark.sql.shuffle.partitions", []
+    usual = spark.conf.get(setting)
+
+    @contextmanager
+    def watched(frame):
+        with cached(frame):
+            outside = spark.conf.get(setting)
+            yield frame
+            found.append((frame.select("digest").rdd.getNumPartitions(), outside, frame.sparkSession.conf.get(setting)))
+
+    monkeypatch.setattr(sequences, "cached", watched)
+    cleaned([(number, at(number), f"text {number}") for number in range(50)])
+    assert found == [(2, usual, usual)]
+
+
 def test_copies_collapse_before_their_only_shuffle(spark, capsys):
     sequences._hourly_copies(messages(spark, ["same"] * 3)).explain("formatted")
     plan = capsys.readouterr().out

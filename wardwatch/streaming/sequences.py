Size the resend filter's shuffle to its batch

Symptom: stream_drop_resent_messages ran a task for every configured shuffle partition, however small the batch.
Evidence: Spark merges no partitions under a cache, so 61,200 messages read by one task were judged by 12.
Fix: Give the cached shuffle two partitions for each input split, up to the configured number; other shuffles and the caller's session keep their setting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 295 -> 271 s, shuffle 1.73 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.77 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 951 -> 894 s, shuffle 10.38 -> 3.26 GB, spill 3.84 -> 0.00 GB, read 27.85 -> 15.82 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 282 -> 285 s, shuffle 1.73 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.74 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -5,6 +5,8 @@ table instead and keep what they must remember in a small table of numbered part
 arrival order; the order inside a batch doesn't matter.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -58,6 +60,21 @@ def _hourly_copies(batch: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _cached_hours(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch's hourly copies in as many partitions as its size calls for: Spark merges none under a cache.
+
+    Two for each input split leave a task less to sort after the shuffle than before it. The setting belongs to the
+    stream's own copy of the session.
+    """
+    conf, splits = batch.sparkSession.conf, max(batch.rdd.getNumPartitions(), 1)
+    most = int(conf.get("spark.sql.shuffle.partitions"))
+    conf.set("spark.sql.shuffle.partitions", min(2 * splits, most))
+    with cached(_hourly_copies(batch)) as hours:
+        conf.set("spark.sql.shuffle.partitions", most)
+        yield hours.coalesce(splits)
+
+
 def _first_copies(hours: DataFrame, earlier: DataFrame) -> DataFrame:
     """The new messages whose payload hadn't come in the hour before, in their batch or among ``earlier`` digests."""
     firsts = hours.where(~F.col("is_resend"))
@@ -110,9 +127,7 @@ def start_dropping_resends(messages: DataFrame, path: str, every: str | None = N
     seen.create(stream.select(_digest(), "arrived_at").schema)
 
     def step(batch: DataFrame, number: int) -> None:
-        with cached(_hourly_copies(batch)) as hours:
-            # Spark doesn't merge a cached frame's small partitions, and each would become a file.
-            hours = hours.coalesce(max(batch.rdd.getNumPartitions(), 1))
+        with _cached_hours(batch) as hours:
             _remember(hours, seen, number)
             earlier = seen.read_after(seen.notes(number)["expired"], up_to=number - 1)
             output.append(_first_copies(hours, earlier), number)
